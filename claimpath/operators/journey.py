@@ -161,10 +161,12 @@ def assemble(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig) -> DataF
     lookups = Lookups(src, cfg)
     for stage in STAGES:
         spine = lookups.attach(spine, stage)
-    bounds = src.claims.select("svc_dt")
+    # One scalar subquery (a single-column scan) yields both bounds.
+    spine = spine.withColumn("_bounds", fact_date_bounds(src.claims).select(
+        F.struct("min_fact_date", "max_fact_date")).scalar())
     flat = spine.select(
-        bounds.select(F.min("svc_dt").cast("timestamp_ntz")).scalar().alias("min_fact_date"),
-        bounds.select(F.max("svc_dt").cast("timestamp_ntz")).scalar().alias("max_fact_date"),
+        F.col("_bounds.min_fact_date").alias("min_fact_date"),
+        F.col("_bounds.max_fact_date").alias("max_fact_date"),
         F.col("patient_id"), rx["pharmacy_id"].alias("pharmacy_id"),
         rx["provider_id"].alias("provider_id"), F.col(prod), rx["ndc_cd"].alias("ndc_cd"),
         *_stage_fields("rx"), *_stage_fields("appr"), *_stage_fields("fill"),
