@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def small_enough_all(frames: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
+    """For each named frame, whether it has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even on a
-    dimension that turns out to be large.
+    One job counts at most ``max_rows + 1`` rows of each frame, so the check
+    stays cheap even when a frame turns out to be large.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    if not frames:
+        return {}
+    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("_frame"))
+             for name, df in frames.items()]
+    counts = dict(reduce(DataFrame.unionByName, parts).groupBy("_frame").count().collect())
+    return {name: counts.get(name, 0) <= max_rows for name in frames}
+
+
+def small_enough(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return small_enough_all({"df": df}, max_rows)["df"]
 
 
-def sized(df: DataFrame, max_rows: int) -> DataFrame:
+def sized(df: DataFrame, max_rows: int, small: bool | None = None) -> DataFrame:
     """``df`` marked for broadcast when it is proven small, else unchanged.
 
     An unmarked side is joined with a shuffle (sort-merge or shuffled hash),
     which has no size limit; adaptive execution may still pick a broadcast
-    at run time from the measured size.
+    at run time from the measured size.  ``small`` passes a check already
+    made.
     """
-    return F.broadcast(df) if small_enough(df, max_rows) else df
+    if small is None:
+        small = small_enough(df, max_rows)
+    return F.broadcast(df) if small else df

@@ -25,12 +25,13 @@ def basket_products(products: DataFrame, cfg: JourneyConfig,
 
 
 def basket_claims(src: ClaimSources, cfg: JourneyConfig,
-                  values: tuple[str, ...] | None = None) -> DataFrame:
+                  values: tuple[str, ...] | None = None, small: bool | None = None) -> DataFrame:
     """Claims of the basket with a known status and a present final flag.
 
     Every claim column is kept unchanged and the product column of the
     matched product is appended.  Repeated claim rows stay repeated.  The
-    product side is broadcast when its size is proven small.
+    product side is broadcast when its size is proven small (``small``
+    passes a check already made).
     """
     prods = basket_products(src.products, cfg, values)
     claims = src.claims.where(
@@ -39,7 +40,7 @@ def basket_claims(src: ClaimSources, cfg: JourneyConfig,
            else F.col("encounter_final_claim_yn").isNotNull())
         & F.col("ndc_cd").isNotNull()
     )
-    joined = claims.join(sized(prods, cfg.max_broadcast_rows),
+    joined = claims.join(sized(prods, cfg.max_broadcast_rows, small),
                          claims["ndc_cd"] == prods["ndc"], "inner")
     return joined.select(*[claims[c] for c in src.claims.columns], prods[cfg.product_col])
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpath.config import STAGES, JourneyConfig
-from claimpath.operators.journey import STEP_TABLES, assemble, stage_detail, winners_table
+from claimpath.operators.journey import (STEP_TABLES, Lookups, assemble, stage_detail,
+                                         winners_table)
 from claimpath.operators.quality import append_tracker, step_counts
 from claimpath.operators.stages import class_flag, class_minimum
 from claimpath.operators.tables import delete_path, write_table
@@ -33,7 +34,8 @@ class JourneyBuild:
     tracker_path: str | None = None
 
 
-def step_tables(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig) -> dict[str, DataFrame]:
+def step_tables(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig,
+                lookups: Lookups) -> dict[str, DataFrame]:
     """The nine step tables (keys, details and flags of each stage)."""
     prod = cfg.product_col
     in_basket = F.col(prod).isin(*cfg.basket)
@@ -46,7 +48,7 @@ def step_tables(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig) -> di
         keyed = winners.where(F.col(f"has_{stage}"))
         tables[keys_name] = (keyed.where(in_basket)
                              .select("patient_id", prod, seq.alias(f"first_{stage}_seq")))
-        tables[detail_name] = stage_detail(src, cfg, stage, winners)
+        tables[detail_name] = stage_detail(src, cfg, stage, winners, lookups)
         flagged = keyed.withColumn(
             f"new_to_class_{stage}_flag",
             class_flag(seq, class_minimum(seq, F.col(prod).isin(*cfg.klass))))
@@ -64,13 +66,15 @@ def build_journey(spark: SparkSession, src: ClaimSources, cfg: JourneyConfig, ou
     ``keep_steps`` also stores the nine step tables.  The target folders
     must not exist yet; the tracker is appended to.
     """
-    winners = winners_table(src, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    lookups = Lookups(src, cfg)
+    winners = winners_table(src, cfg, lookups).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         build = JourneyBuild(out_dir=out_dir, journey_path=f"{out_dir}/{JOURNEY_TABLE}")
         keys = ("patient_id", cfg.product_col)
-        write_table(assemble(winners, src, cfg), build.journey_path, keys, repartition=False)
+        write_table(assemble(winners, src, cfg, lookups), build.journey_path, keys,
+                    repartition=False)
         if keep_steps:
-            for name, df in step_tables(winners, src, cfg).items():
+            for name, df in step_tables(winners, src, cfg, lookups).items():
                 path = f"{out_dir}/{name}"
                 write_table(df, path, ("patient_id",), repartition=False)
                 build.step_paths[name] = path

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from claimpath.config import STAGES, JourneyConfig
 from claimpath.functions.codes import resolve_reject_code
-from claimpath.functions.joins import small_enough
-from claimpath.operators.basket import DATA_GRADE_ATTRIBUTES, basket_claims
+from claimpath.functions.joins import small_enough_all
+from claimpath.operators.basket import DATA_GRADE_ATTRIBUTES, basket_claims, basket_products
 from claimpath.operators.stages import class_flag, class_minimum, stage_winners
 from claimpath.sources.tables import ClaimSources
 
@@ -70,51 +70,66 @@ def journey_columns(cfg: JourneyConfig) -> list[str]:
 
 
 class Lookups:
-    """Grade and channel lookups for winners, broadcast when proven small."""
+    """Product, grade and channel lookups of a build.
+
+    Each side is broadcast only when its size is proven small; the three
+    checks run as one job.
+    """
 
     def __init__(self, src: ClaimSources, cfg: JourneyConfig):
         self.dg = src.data_grades.select("data_grade", *DATA_GRADE_ATTRIBUTES)
         self.ph = src.pharmacies.select("pharmacy_id", "chnl_cd")
-        self.dg_small = small_enough(self.dg, cfg.max_broadcast_rows)
-        self.ph_small = small_enough(self.ph, cfg.max_broadcast_rows)
+        small = small_enough_all(
+            {"dg": self.dg, "ph": self.ph, "products": basket_products(src.products, cfg)},
+            cfg.max_broadcast_rows)
+        self.dg_small, self.ph_small = small["dg"], small["ph"]
+        self.products_small = small["products"]
 
     def attach(self, df: DataFrame, stage: str) -> DataFrame:
-        """Adds ``first_<stage>_<attribute>`` for the stage winner's keys."""
+        """Adds ``first_<stage>_<attribute>`` for the stage winner's keys.
+
+        The join keys ``_dg_<stage>`` and ``_ph_<stage>`` stay in the output;
+        the final projection leaves them out.
+        """
         p = f"first_{stage}_"
-        dg = self.dg.select(F.col("data_grade").alias(f"_dg_{stage}"),
-                            *[F.col(a).alias(p + a) for a in DATA_GRADE_ATTRIBUTES])
-        ph = self.ph.select(F.col("pharmacy_id").alias(f"_ph_{stage}"),
-                            F.col("chnl_cd").alias(p + "chnl_cd"))
+        dg = self.dg.selectExpr(f"data_grade AS _dg_{stage}",
+                                *[f"{a} AS {p}{a}" for a in DATA_GRADE_ATTRIBUTES])
+        ph = self.ph.selectExpr(f"pharmacy_id AS _ph_{stage}", f"chnl_cd AS {p}chnl_cd")
         if self.dg_small:
             dg = F.broadcast(dg)
         if self.ph_small:
             ph = F.broadcast(ph)
-        win = F.col(f"win_{stage}")
         return (df
-                .join(dg, win["data_grade"] == F.col(f"_dg_{stage}"), "left")
-                .drop(f"_dg_{stage}")
-                .join(ph, win["pharmacy_id"] == F.col(f"_ph_{stage}"), "left")
-                .drop(f"_ph_{stage}"))
+                .join(dg, F.expr(f"win_{stage}.data_grade = _dg_{stage}"), "left")
+                .join(ph, F.expr(f"win_{stage}.pharmacy_id = _ph_{stage}"), "left"))
 
 
-def _stage_fields(stage: str) -> list[Column]:
-    """Detail columns of a stage taken from its winner struct."""
-    win = F.col(f"win_{stage}")
+def _stage_fields(stage: str) -> list[str]:
+    """Detail columns of a stage taken from its winner struct, as SQL expressions."""
     out = []
     for suffix, field in DETAIL_FIELDS:
         name = f"first_{stage}_{suffix}"
         if suffix == "rej_code":
-            if stage == "rx":
-                out.append(F.col("_rej_code_rx").alias(name))
-            else:
-                out.append(win["reject_cd"].alias(name))
+            source = "_rej_code_rx" if stage == "rx" else f"win_{stage}.reject_cd"
+            out.append(f"{source} AS {name}")
         elif field is None:
-            out.append(F.col(name))
+            out.append(name)
         else:
-            out.append(win[field].alias(name))
+            out.append(f"win_{stage}.{field} AS {name}")
     return out
 
 
+def _output_name(expr: str) -> str:
+    return expr.rsplit(" AS ", 1)[-1].strip("`")
+
+
+def _head_fields(cfg: JourneyConfig, stage: str) -> list[str]:
+    """Patient, the stage winner's pharmacy, prescriber and code, and the product."""
+    w = f"win_{stage}"
+    return ["patient_id", f"{w}.pharmacy_id AS pharmacy_id", f"{w}.provider_id AS provider_id",
+            f"`{cfg.product_col}`", f"{w}.ndc_cd AS ndc_cd"]
+
+
 def with_class_flags(winners: DataFrame, cfg: JourneyConfig) -> DataFrame:
     """Adds ``new_to_class_<stage>_flag``; null when the stage has no winner."""
     in_class = F.col(cfg.product_col).isin(*cfg.klass)
@@ -128,9 +143,11 @@ def with_class_flags(winners: DataFrame, cfg: JourneyConfig) -> DataFrame:
     return out
 
 
-def winners_table(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
+def winners_table(src: ClaimSources, cfg: JourneyConfig,
+                  lookups: Lookups | None = None) -> DataFrame:
     """Stage winners of basket and class products, with class flags."""
-    basket = basket_claims(src, cfg)
+    small = None if lookups is None else lookups.products_small
+    basket = basket_claims(src, cfg, small=small)
     return with_class_flags(stage_winners(basket, cfg), cfg)
 
 
@@ -148,30 +165,29 @@ def stage_lags(df: DataFrame) -> DataFrame:
             .withColumn("days_appr_to_fill", F.datediff("first_fill_date", "first_appr_date")))
 
 
-def assemble(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
+def assemble(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig,
+             lookups: Lookups | None = None) -> DataFrame:
     """The 88-column journey from a flagged winners table."""
     prod = cfg.product_col
     spine = winners.where(F.col(prod).isin(*cfg.basket)
                           & F.col("patient_id").isNotNull()
                           & F.col("win_rx").isNotNull())
-    rx = F.col("win_rx")
-    spine = spine.withColumn("_rej_code_rx", F.when(
-        rx.isNotNull(),
-        resolve_reject_code("win_rx.reject_cd", "win_rx.rjct_rsn_2_cd", "win_rx.rjct_rsn_3_cd")))
-    lookups = Lookups(src, cfg)
+    spine = spine.withColumn("_rej_code_rx", resolve_reject_code(
+        "win_rx.reject_cd", "win_rx.rjct_rsn_2_cd", "win_rx.rjct_rsn_3_cd"))
+    lookups = lookups or Lookups(src, cfg)
     for stage in STAGES:
         spine = lookups.attach(spine, stage)
     # One scalar subquery (a single-column scan) yields both bounds.
     spine = spine.withColumn("_bounds", fact_date_bounds(src.claims).select(
         F.struct("min_fact_date", "max_fact_date")).scalar())
-    flat = spine.select(
-        F.col("_bounds.min_fact_date").alias("min_fact_date"),
-        F.col("_bounds.max_fact_date").alias("max_fact_date"),
-        F.col("patient_id"), rx["pharmacy_id"].alias("pharmacy_id"),
-        rx["provider_id"].alias("provider_id"), F.col(prod), rx["ndc_cd"].alias("ndc_cd"),
-        *_stage_fields("rx"), *_stage_fields("appr"), *_stage_fields("fill"),
-        *[F.col(f"new_to_class_{s}_flag") for s in STAGES])
-    return stage_lags(flat).select(*journey_columns(cfg))
+    lags = ["datediff(win_appr.svc_dt, win_rx.svc_dt) AS days_rx_to_appr",
+            "datediff(win_fill.svc_dt, win_rx.svc_dt) AS days_rx_to_fill",
+            "datediff(win_fill.svc_dt, win_appr.svc_dt) AS days_appr_to_fill"]
+    exprs = ["_bounds.min_fact_date AS min_fact_date", "_bounds.max_fact_date AS max_fact_date",
+             *_head_fields(cfg, "rx"), *_stage_fields("rx"), *_stage_fields("appr"),
+             *_stage_fields("fill"), *lags, *[f"new_to_class_{s}_flag" for s in STAGES]]
+    by_name = {_output_name(e): e for e in exprs}
+    return spine.selectExpr(*[by_name[c] for c in journey_columns(cfg)])
 
 
 def journey(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
@@ -180,25 +196,24 @@ def journey(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
     One row per patient and basket product whose first attempt has a key;
     stages not reached are null, including their class flags.
     """
-    return assemble(winners_table(src, cfg), src, cfg)
+    lookups = Lookups(src, cfg)
+    return assemble(winners_table(src, cfg, lookups), src, cfg, lookups)
 
 
 def stage_detail(src: ClaimSources, cfg: JourneyConfig, stage: str,
-                 winners: DataFrame | None = None) -> DataFrame:
+                 winners: DataFrame | None = None, lookups: Lookups | None = None) -> DataFrame:
     """The winning claim of one stage per patient and product, 31 columns."""
     prod = cfg.product_col
-    w = winners_table(src, cfg) if winners is None else winners
+    lookups = lookups or Lookups(src, cfg)
+    w = winners_table(src, cfg, lookups) if winners is None else winners
     win = F.col(f"win_{stage}")
     rows = w.where(F.col(prod).isin(*cfg.basket) & F.col("patient_id").isNotNull()
                    & win.isNotNull())
     if stage == "rx":
         rows = rows.withColumn("_rej_code_rx", resolve_reject_code(
             "win_rx.reject_cd", "win_rx.rjct_rsn_2_cd", "win_rx.rjct_rsn_3_cd"))
-    rows = Lookups(src, cfg).attach(rows, stage)
-    return rows.select(
-        "patient_id", win["pharmacy_id"].alias("pharmacy_id"),
-        win["provider_id"].alias("provider_id"), prod, win["ndc_cd"].alias("ndc_cd"),
-        *_stage_fields(stage))
+    rows = lookups.attach(rows, stage)
+    return rows.selectExpr(*_head_fields(cfg, stage), *_stage_fields(stage))
 
 
 def preview(journey_df: DataFrame, cfg: JourneyConfig, n: int = 1000) -> DataFrame:
