@@ -11,13 +11,19 @@ from claimpath.operators.basket import basket_claims
 from claimpath.sources.tables import ClaimSources
 
 
-def approx_distinct_patients(src: ClaimSources, cfg: JourneyConfig, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct patients with paid fills, per product and month."""
+def approx_distinct_patients(src: ClaimSources, cfg: JourneyConfig, lg_k: int = 14) -> DataFrame:
+    """Distinct patients with paid fills per product and month, from HLL sketches.
+
+    The DataSketches HLL sketch keeps exact coupons while a group is small
+    and switches to ``2^lg_k`` registers as it grows (relative error about
+    ``1.04 / sqrt(2^lg_k)``, 0.8% at the default), so every group's state
+    is bounded and sketches can be merged into coarser rollups.
+    """
     rows = basket_claims(src, cfg, cfg.basket).where(
         (F.col("claim_typ") == PAID) & F.col("patient_id").isNotNull()
         & F.col("svc_dt").isNotNull())
     return (rows.groupBy(cfg.product_col, month_start("svc_dt").alias("svc_month"))
-            .agg(F.approx_count_distinct("patient_id", rsd).alias("patients")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_k)).alias("patients")))
 
 
 def approx_days_to_fill_quantiles(journey: DataFrame, cfg: JourneyConfig,
