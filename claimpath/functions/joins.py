@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +9,10 @@ from pyspark.sql import functions as F
 def small_enough_all(frames: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
     """For each named frame, whether it has at most ``max_rows`` rows.
 
-    One job counts at most ``max_rows + 1`` rows of each frame, so the check
-    stays cheap even when a frame turns out to be large.
+    Each check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when a frame turns out to be large.
     """
-    if not frames:
-        return {}
-    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("_frame"))
-             for name, df in frames.items()]
-    counts = dict(reduce(DataFrame.unionByName, parts).groupBy("_frame").count().collect())
-    return {name: counts.get(name, 0) <= max_rows for name in frames}
+    return {name: df.limit(max_rows + 1).count() <= max_rows for name, df in frames.items()}
 
 
 def small_enough(df: DataFrame, max_rows: int) -> bool:

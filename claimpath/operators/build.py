@@ -1,15 +1,16 @@
 """A stored journey build: journey, optional step tables and the tracker.
 
-The winners table (one row per patient and product) is persisted once and
-feeds the journey, the stored step tables and the step counts, so the
-claims are aggregated once per build however many outputs are written.
+The winners table (one row per patient and product) is checkpointed once
+to the session's shared checkpoint folder and feeds the journey, the
+stored step tables and the step counts.  The claims are aggregated once
+per build however many outputs are written, and a lost executor re-reads
+the checkpoint instead of re-aggregating the claims.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from claimpath.operators.journey import (STEP_TABLES, Lookups, assemble, stage_d
 from claimpath.operators.quality import append_tracker, step_counts
 from claimpath.operators.stages import class_flag, class_minimum
 from claimpath.operators.tables import delete_path, write_table
+from claimpath.session import shared_dir
 from claimpath.sources.tables import ClaimSources
 
 JOURNEY_TABLE = "nbrx_journey"
@@ -67,23 +69,22 @@ def build_journey(spark: SparkSession, src: ClaimSources, cfg: JourneyConfig, ou
     must not exist yet; the tracker is appended to.
     """
     lookups = Lookups(src, cfg)
-    winners = winners_table(src, cfg, lookups).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        build = JourneyBuild(out_dir=out_dir, journey_path=f"{out_dir}/{JOURNEY_TABLE}")
-        keys = ("patient_id", cfg.product_col)
-        write_table(assemble(winners, src, cfg, lookups), build.journey_path, keys,
-                    repartition=False)
-        if keep_steps:
-            for name, df in step_tables(winners, src, cfg, lookups).items():
-                path = f"{out_dir}/{name}"
-                write_table(df, path, ("patient_id",), repartition=False)
-                build.step_paths[name] = path
-        if tracker_path is not None:
-            append_tracker(step_counts(winners, cfg), tracker_path, at)
-            build.tracker_path = tracker_path
-        return build
-    finally:
-        winners.unpersist()
+    shared_dir(spark)
+    winners = winners_table(src, cfg, lookups).checkpoint(eager=True)
+    build = JourneyBuild(out_dir=out_dir, journey_path=f"{out_dir}/{JOURNEY_TABLE}")
+    keys = ("patient_id", cfg.product_col)
+    # The winners are clustered by patient (class window), so no reshuffle.
+    write_table(assemble(winners, src, cfg, lookups), build.journey_path, keys,
+                repartition=False)
+    if keep_steps:
+        for name, df in step_tables(winners, src, cfg, lookups).items():
+            path = f"{out_dir}/{name}"
+            write_table(df, path, ("patient_id",), repartition=False)
+            build.step_paths[name] = path
+    if tracker_path is not None:
+        append_tracker(step_counts(winners, cfg), tracker_path, at)
+        build.tracker_path = tracker_path
+    return build
 
 
 def drop_intermediates(spark: SparkSession, build: JourneyBuild) -> list[tuple[str, bool]]:

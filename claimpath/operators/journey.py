@@ -72,8 +72,8 @@ def journey_columns(cfg: JourneyConfig) -> list[str]:
 class Lookups:
     """Product, grade and channel lookups of a build.
 
-    Each side is broadcast only when its size is proven small; the three
-    checks run as one job.
+    Each side is broadcast only when its size is proven small; the checks
+    run once per build.
     """
 
     def __init__(self, src: ClaimSources, cfg: JourneyConfig):
