@@ -77,8 +77,11 @@ class Lookups:
     """
 
     def __init__(self, src: ClaimSources, cfg: JourneyConfig):
-        self.dg = src.data_grades.select("data_grade", *DATA_GRADE_ATTRIBUTES)
-        self.ph = src.pharmacies.select("pharmacy_id", "chnl_cd")
+        # Unique keys (the dimensions promise them) keep lookups from
+        # multiplying rows and let Catalyst drop lookups a report never reads.
+        self.dg = src.data_grades.select("data_grade", *DATA_GRADE_ATTRIBUTES) \
+            .dropDuplicates(["data_grade"])
+        self.ph = src.pharmacies.select("pharmacy_id", "chnl_cd").dropDuplicates(["pharmacy_id"])
         small = small_enough_all(
             {"dg": self.dg, "ph": self.ph, "products": basket_products(src.products, cfg)},
             cfg.max_broadcast_rows)

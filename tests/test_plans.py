@@ -20,6 +20,10 @@ def test_journey_plan(spark, sf001):
     assert "PushedFilters: [In(claim_typ, [PD,RJ,RV])" in plan
     assert "ReadSchema: struct<svc_dt:date>" in plan
     assert plan.count("Subquery:") == 1
-    # One shuffle for the stage aggregate and one for the class window.
-    assert plan.count("Arguments: hashpartitioning(") == 2
+    # Claim rows shuffle twice: for the stage aggregate and, reduced, for the
+    # class window.  Other exchanges only deduplicate dimension keys.
+    shuffles = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
+    on_claims = [s for s in shuffles if "patient_id" in s]
+    assert len(on_claims) == 2, on_claims
+    assert all(("data_grade" in s or "pharmacy_id" in s) for s in shuffles if s not in on_claims)
     assert plan.count("+- SortMergeJoin") == 0
