@@ -21,7 +21,8 @@ from claimpath.config import STAGES, JourneyConfig
 from claimpath.functions.codes import resolve_reject_code
 from claimpath.functions.joins import small_enough_all
 from claimpath.operators.basket import DATA_GRADE_ATTRIBUTES, basket_claims, basket_products
-from claimpath.operators.stages import class_flag, class_minimum, stage_winners
+from claimpath.operators.stages import (WINNER_FIELDS, class_flag, class_minimum, first_keys,
+                                       new_to_class, stage_winners, with_sequence_key)
 from claimpath.sources.tables import ClaimSources
 
 # Stage-detail suffixes (after ``first_<stage>_``) and the claim field behind
@@ -222,3 +223,56 @@ def stage_detail(src: ClaimSources, cfg: JourneyConfig, stage: str,
 def preview(journey_df: DataFrame, cfg: JourneyConfig, n: int = 1000) -> DataFrame:
     """The first ``n`` journey rows by patient and product (a top-n, not a scan cap)."""
     return journey_df.orderBy("patient_id", cfg.product_col).limit(n)
+
+
+def journey_all_ties(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
+    """The journey with every claim that shares a stage's winning key.
+
+    Keys are joined back to the whole fact on patient and key, as a plain
+    SQL build would do, so a claim delivered twice, or another claim with
+    the same key, repeats the row: two copies of a first fill give two
+    rows, and copies at every stage multiply.  The grain check then shows
+    the gap between rows and distinct keys.  The join back shuffles every
+    claim once per stage, so prefer :func:`journey` unless the multiplied
+    rows are wanted.
+    """
+    prod = cfg.product_col
+    basket = basket_claims(src, cfg)
+    fact = with_sequence_key(src.claims).where(F.col("seq").isNotNull())
+    lookups = Lookups(src, cfg)
+    details = {}
+    for stage in STAGES:
+        keys = first_keys(basket, cfg, stage).where(F.col(prod).isin(*cfg.basket))
+        seq = f"first_{stage}_seq"
+        joined = keys.join(fact.withColumnRenamed("patient_id", "_pid"),
+                           (F.col("patient_id") == F.col("_pid")) & (F.col(seq) == F.col("seq")))
+        payload = F.struct(F.col("seq"), *[F.col(c) for c in WINNER_FIELDS])
+        rows = joined.select("patient_id", prod, payload.alias(f"win_{stage}"))
+        if stage == "rx":
+            rows = rows.withColumn("_rej_code_rx", resolve_reject_code(
+                "win_rx.reject_cd", "win_rx.rjct_rsn_2_cd", "win_rx.rjct_rsn_3_cd"))
+        rows = lookups.attach(rows, stage)
+        head = [f for f in _head_fields(cfg, stage)[1:] if "`" not in f] if stage == "rx" else []
+        details[stage] = rows.selectExpr(
+            "patient_id", f"`{prod}`", f"win_{stage}.seq AS _seq_{stage}", *head,
+            *_stage_fields(stage))
+        flags = new_to_class(first_keys(basket, cfg, stage), cfg, stage)
+        details[f"flag_{stage}"] = flags.selectExpr(
+            f"patient_id AS _fp_{stage}", f"{seq} AS _fs_{stage}", f"new_to_class_{stage}_flag")
+    j = details["rx"]
+    for stage in ("appr", "fill"):
+        other = details[stage].withColumnRenamed("patient_id", f"_p_{stage}") \
+            .withColumnRenamed(prod, f"_g_{stage}")
+        j = j.join(other, (F.col("patient_id") == F.col(f"_p_{stage}"))
+                   & (F.col(prod) == F.col(f"_g_{stage}")), "left")
+    for stage in STAGES:
+        j = j.join(details[f"flag_{stage}"], (F.col("patient_id") == F.col(f"_fp_{stage}"))
+                   & (F.col(f"_seq_{stage}") == F.col(f"_fs_{stage}")), "left")
+    j = j.withColumn("_bounds", fact_date_bounds(src.claims).select(
+        F.struct("min_fact_date", "max_fact_date")).scalar())
+    lags = {"days_rx_to_appr": "datediff(first_appr_date, first_rx_date)",
+            "days_rx_to_fill": "datediff(first_fill_date, first_rx_date)",
+            "days_appr_to_fill": "datediff(first_fill_date, first_appr_date)",
+            "min_fact_date": "_bounds.min_fact_date", "max_fact_date": "_bounds.max_fact_date"}
+    return j.selectExpr(*[f"{lags[c]} AS {c}" if c in lags else f"`{c}`"
+                          for c in journey_columns(cfg)])

@@ -19,7 +19,7 @@ from claimpath.operators.basket import brand_generic_flag as _brand_generic_flag
 from claimpath.operators.basket import claim_enrichment as _claim_enrichment
 from claimpath.operators.build import build_journey, drop_intermediates, step_table_names
 from claimpath.operators.journey import (fact_date_bounds as _fact_date_bounds, journey,
-                                         preview, stage_detail, winners_table)
+                                         journey_all_ties, preview, stage_detail, winners_table)
 from claimpath.operators.stages import first_keys, new_to_class
 from claimpath.operators.tables import path_exists, write_table
 from claimpath.plans.study import RELOAD_CUTOFF, STUDY_BASKET, study_config
@@ -162,6 +162,11 @@ def new_to_class_custom(spark, data_dir):
     return journey(src, cfg.with_(class_basket=tuple(sorted(set(groups) | set(STUDY_BASKET)))))
 
 
+def journey_ties_all(spark, data_dir):
+    """Journey that keeps every claim sharing a stage's winning key (rows multiply)."""
+    return journey_all_ties(_src(spark, data_dir), study_config())
+
+
 def journey_by_product_level(spark, data_dir):
     """Journey at the marketed-product grain, for the products of the basket's groups."""
     src = _src(spark, data_dir)

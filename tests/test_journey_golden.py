@@ -126,3 +126,16 @@ def test_claim_id_from_key(spark):
 
 def test_claim_row_shape():
     assert len(claim_row(*CLAIMS[0])) == 28
+
+
+def test_all_ties_multiplies_duplicate_winners(spark):
+    from claimpath.operators.journey import journey_all_ties
+    copy = [c for c in CLAIMS if c[0] == 10]
+    src = sources(spark, CLAIMS + copy)
+    j = journey_all_ties(src, CFG)
+    assert j.columns == journey_columns(CFG)
+    assert j.where("patient_id = 4").count() == 8
+    g = quality.grain_check(j, CFG).first()
+    assert (g.row_count, g.distinct_keys, g.passed) == (16, 9, False)
+    plain = journey_all_ties(sources(spark), CFG)
+    assert winners(plain) == EXPECTED
