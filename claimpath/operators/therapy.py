@@ -45,23 +45,33 @@ def supply_days() -> Column:
 
 
 def paid_fills(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
-    """Current paid basket fills: patient, product, date, claim id and supply."""
-    cols = ("load_ts", "patient_id", "svc_dt", "claim_typ", "encounter_final_claim_yn",
-            "ndc_cd", "days_supply_cnt")
-    latest = (src.claims.select("prim_claim_id", *cols)
-              .groupBy("prim_claim_id").agg(F.max(F.struct(*cols)).alias("v"))
-              .select("prim_claim_id", "v.*"))
+    """Current paid basket fills: patient, product, date, claim id and supply.
+
+    A fill counts when its delivery is the claim's newest.  The newest load
+    time per claim is a hash aggregate over two fixed-width columns of every
+    claim (combined map-side); only basket paid deliveries, a small share,
+    carry their other columns through the join.  Both sides are partitioned
+    by claim id, so removing repeated copies needs no further shuffle.
+    """
+    newest = src.claims.groupBy("prim_claim_id").agg(F.max("load_ts").alias("_newest"))
     if cfg.final_only:
         final_ok = F.col("encounter_final_claim_yn") == "Y"
     else:
         final_ok = F.col("encounter_final_claim_yn").isNotNull()
-    paid = latest.where((F.col("claim_typ") == PAID) & final_ok
-                        & F.col("patient_id").isNotNull() & F.col("svc_dt").isNotNull())
+    paid = src.claims.where((F.col("claim_typ") == PAID) & final_ok
+                            & F.col("patient_id").isNotNull() & F.col("svc_dt").isNotNull())
     prods = basket_products(src.products, cfg, cfg.basket)
-    return (paid.join(sized(prods, cfg.max_broadcast_rows), paid["ndc_cd"] == prods["ndc"])
-            .select("patient_id", cfg.product_col, "svc_dt",
-                    F.col("prim_claim_id").cast("string").alias("claim_key"),
-                    supply_days().alias("s")))
+    candidates = (paid.join(sized(prods, cfg.max_broadcast_rows), paid["ndc_cd"] == prods["ndc"])
+                  .select("prim_claim_id", "load_ts", "patient_id", cfg.product_col, "svc_dt",
+                          supply_days().alias("s")))
+    # ``newest`` has a row per claim, so it is never broadcast; the join is on the
+    # claim id alone (a delivery is never newer than the newest, so ``>=`` means
+    # equal) to keep both sides partitioned by claim id for the copy removal.
+    current = (candidates.join(newest.hint("shuffle_hash"), "prim_claim_id")
+               .where(F.col("load_ts") >= F.col("_newest"))
+               .dropDuplicates(["prim_claim_id"]))
+    return current.select("patient_id", cfg.product_col, "svc_dt",
+                          F.col("prim_claim_id").cast("string").alias("claim_key"), "s")
 
 
 def coverage_days(fills: DataFrame, cfg: JourneyConfig) -> DataFrame:
