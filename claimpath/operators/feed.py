@@ -7,9 +7,9 @@ reversed.  These operators make that explicit before analysis.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimpath.config import STAGE_STATUSES, JourneyConfig
 from claimpath.functions.codes import month_start, resolve_reject_code, sequence_key
@@ -84,22 +84,40 @@ def validate_claims(claims: DataFrame, products: DataFrame, max_broadcast_rows:
             .drop("_known_ndc"))
 
 
-def split_valid(spark: SparkSession, claims: DataFrame, products: DataFrame, clean_path: str,
-                quarantine_path: str, max_broadcast_rows: int) -> DataFrame:
-    """Writes valid deliveries to ``clean_path`` and failures, with their reason,
-    to ``quarantine_path``; returns the quarantine table read back.
+CHECKED_SCHEMA = T.StructType(CLAIMS_SCHEMA.fields + [
+    T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())])
 
-    Valid plus quarantined rows equal the distinct input rows.
+
+def split_valid(spark: SparkSession, claims: DataFrame, products: DataFrame, out_dir: str,
+                max_broadcast_rows: int) -> str:
+    """Writes valid deliveries and failures, with their reason, in one pass.
+
+    One write partitioned by ``outcome`` holds two tables: ``clean`` (the
+    valid deliveries) and ``quarantine`` (failing deliveries with
+    ``reason``); read them with :func:`read_clean` and
+    :func:`read_quarantine`.  The feed is read and deduplicated once and
+    nothing is cached.  Valid plus quarantined rows equal the distinct input
+    rows.  Returns ``out_dir``.
     """
-    checked = validate_claims(claims, products, max_broadcast_rows).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
-        checked.where(F.col("reason").isNotNull()).select(*DELIVERY_KEY, "reason") \
-            .write.parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(quarantine_path)
+    checked = validate_claims(claims, products, max_broadcast_rows)
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out_dir)
+    return out_dir
+
+
+def _outcome(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
+    return (spark.read.schema(CHECKED_SCHEMA).parquet(out_dir)
+            .where(F.col("outcome") == outcome))
+
+
+def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean claims table of a split (all claim columns)."""
+    return _outcome(spark, out_dir, "clean").select(*CLAIMS_SCHEMA.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine table of a split: delivery key and the first failed rule."""
+    return _outcome(spark, out_dir, "quarantine").select(*DELIVERY_KEY, "reason")
 
 
 def unmatched_dimension_report(src: ClaimSources, max_broadcast_rows: int) -> DataFrame:

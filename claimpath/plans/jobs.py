@@ -257,8 +257,9 @@ def claims_validate_quarantine(spark, data_dir):
     """Splits distinct deliveries into a clean table and a quarantine with reasons."""
     out = run_dir(spark, "claims_validate_quarantine")
     src = _src(spark, data_dir)
-    return feed.split_valid(spark, src.claims, src.products, f"{out}/clean_claims",
-                            f"{out}/quarantine", study_config().max_broadcast_rows)
+    checked = feed.split_valid(spark, src.claims, src.products, f"{out}/checked_claims",
+                               study_config().max_broadcast_rows)
+    return feed.read_quarantine(spark, checked)
 
 
 def claims_ingest_by_load_month(spark, data_dir):

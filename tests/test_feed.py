@@ -41,10 +41,11 @@ def test_validation_reasons_and_split(spark, scratch):
     assert reasons[900] == "NULL_PATIENT" and reasons[901] == "BAD_STATUS"
     assert reasons[701] == "NULL_SVC_DT" and reasons[601] == "BAD_FINAL_FLAG"
     assert reasons[101] == "BAD_NDC"
-    quarantined = feed.split_valid(spark, src.claims, src.products, f"{scratch}/clean",
-                                   f"{scratch}/q", 100)
-    clean = spark.read.parquet(f"{scratch}/clean")
+    out = feed.split_valid(spark, src.claims, src.products, f"{scratch}/checked", 100)
+    clean, quarantined = feed.read_clean(spark, out), feed.read_quarantine(spark, out)
+    assert clean.columns == list(CLAIMS_SCHEMA.fieldNames())
     assert clean.count() + quarantined.count() == feed.claims_dedup(src.claims).count()
+    assert {r.prim_claim_id: r.reason for r in quarantined.collect()} == reasons
 
 
 def test_validation_rejects_other_schema(spark):
