@@ -245,3 +245,31 @@ def lookback_eligible_nbrx(journey: DataFrame, src: ClaimSources, cfg: JourneyCo
         & (F.col("last_activity_dt") >= F.col("first_rx_date"))
     return joined.select("patient_id", prod, "first_rx_date",
                          F.coalesce(eligible, F.lit(False)).alias("eligible"))
+
+
+# Age bands at the first attempt, in years: lower bound inclusive, label.
+AGE_BANDS = ((0, "0-17"), (18, "18-34"), (35, "35-49"), (50, "50-64"), (65, "65-74"), (75, "75+"))
+
+
+def age_band(age: Column) -> Column:
+    expr = F.when(age.isNull() | (age < 0), F.lit("UNKNOWN"))
+    for lo, label in reversed(AGE_BANDS):
+        expr = expr.when(age >= lo, F.lit(label))
+    return expr
+
+
+def nbrx_by_demographics(journey: DataFrame, src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
+    """Journeys and fills per product, gender and age band at the first attempt.
+
+    Age is the year of the first attempt minus the birth year; patients
+    without an activity row or a birth year fall in ``UNKNOWN``, a null
+    gender stays null.  Activity rows of one patient are copies.
+    """
+    prod = cfg.product_col
+    people = (src.patient_activity.select("patient_id", "gender_cd", "birth_year")
+              .dropDuplicates(["patient_id"]))
+    rows = journey.select("patient_id", prod, "first_rx_date", "first_fill_date") \
+        .join(people, "patient_id", "left")
+    band = age_band(F.year("first_rx_date") - F.col("birth_year"))
+    return (rows.groupBy(prod, "gender_cd", band.alias("age_band"))
+            .agg(_count().alias("journeys"), _count(_filled()).alias("filled")))

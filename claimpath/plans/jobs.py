@@ -362,6 +362,7 @@ patient_class_summary = _report(reports.patient_class_summary)
 therapy_sequences = _report(reports.therapy_sequences)
 same_day_rival_count = _report(reports.same_day_rival_count, with_src=True)
 lookback_eligible_nbrx = _report(reports.lookback_eligible_nbrx, with_src=True)
+nbrx_by_demographics = _report(reports.nbrx_by_demographics, with_src=True)
 approx_days_to_fill_quantiles = _report(approx.approx_days_to_fill_quantiles)
 abandonment_model = _report(models.abandonment_model)
 nbrx_forecast = _report(models.nbrx_forecast)
