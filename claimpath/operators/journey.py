@@ -128,10 +128,15 @@ def _output_name(expr: str) -> str:
 
 
 def _head_fields(cfg: JourneyConfig, stage: str) -> list[str]:
-    """Patient, the stage winner's pharmacy, prescriber and code, and the product."""
+    """Patient, the stage winner's pharmacy and prescriber, the product, the winner's code."""
+    pharmacy, provider, ndc = _winner_ids(stage)
+    return ["patient_id", pharmacy, provider, f"`{cfg.product_col}`", ndc]
+
+
+def _winner_ids(stage: str) -> list[str]:
     w = f"win_{stage}"
-    return ["patient_id", f"{w}.pharmacy_id AS pharmacy_id", f"{w}.provider_id AS provider_id",
-            f"`{cfg.product_col}`", f"{w}.ndc_cd AS ndc_cd"]
+    return [f"{w}.pharmacy_id AS pharmacy_id", f"{w}.provider_id AS provider_id",
+            f"{w}.ndc_cd AS ndc_cd"]
 
 
 def with_class_flags(winners: DataFrame, cfg: JourneyConfig) -> DataFrame:
@@ -252,9 +257,10 @@ def journey_all_ties(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
             rows = rows.withColumn("_rej_code_rx", resolve_reject_code(
                 "win_rx.reject_cd", "win_rx.rjct_rsn_2_cd", "win_rx.rjct_rsn_3_cd"))
         rows = lookups.attach(rows, stage)
-        head = [f for f in _head_fields(cfg, stage)[1:] if "`" not in f] if stage == "rx" else []
+        # The unprefixed pharmacy, prescriber and code describe the first attempt.
+        ids = _winner_ids(stage) if stage == "rx" else []
         details[stage] = rows.selectExpr(
-            "patient_id", f"`{prod}`", f"win_{stage}.seq AS _seq_{stage}", *head,
+            "patient_id", f"`{prod}`", f"win_{stage}.seq AS _seq_{stage}", *ids,
             *_stage_fields(stage))
         flags = new_to_class(first_keys(basket, cfg, stage), cfg, stage)
         details[f"flag_{stage}"] = flags.selectExpr(
