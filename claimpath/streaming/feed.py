@@ -54,6 +54,11 @@ def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def _batch_folder(out_dir: str):
+    """A ``foreachBatch`` sink writing each batch to ``<out_dir>/batch_id=<id>``.
+
+    ``out_dir`` belongs to one job and its checkpoint; a batch replayed after
+    a failure replaces only the folder its own earlier attempt wrote.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
     return write
@@ -94,9 +99,10 @@ def current_state_writer(spark: SparkSession, landing: str, changes: str, checkp
 
 
 def compact_current_state(spark: SparkSession, changes: str, table: str) -> DataFrame:
-    """Writes the current row of every claim from the change table; returns it."""
+    """Writes the current row of every claim from the change table to a new
+    table ``table`` (which must not exist yet) and returns it."""
     log = spark.read.schema(CLAIMS_SCHEMA).parquet(changes)
-    claims_latest_version(log).write.mode("overwrite").parquet(table)
+    claims_latest_version(log).write.parquet(table)
     return spark.read.schema(CLAIMS_SCHEMA).parquet(table)
 
 
