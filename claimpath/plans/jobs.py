@@ -22,7 +22,7 @@ from claimpath.operators.journey import (fact_date_bounds as _fact_date_bounds,
                                          journey_all_ties, preview, stage_detail, winners_table)
 from claimpath.operators.stages import first_keys, new_to_class
 from claimpath.operators.tables import path_exists, write_table
-from claimpath.plans.study import RELOAD_CUTOFF, STUDY_BASKET, study_config
+from claimpath.plans.study import STUDY_BASKET, before_reload, study_config
 from claimpath.session import run_dir
 from claimpath.sources.ingest import ingest_by_load_month
 from claimpath.sources.tables import ClaimSources, load_sources, read_table
@@ -124,6 +124,10 @@ def nbrx_journey(spark, data_dir):
     return _journey(spark, data_dir)
 
 
+# The journey is also known as the patient journey.
+patient_journey = nbrx_journey
+
+
 def fact_date_bounds(spark, data_dir):
     return _fact_date_bounds(read_table(spark, data_dir, "rx_claims"))
 
@@ -205,7 +209,7 @@ def tracker_history_diff(spark, data_dir):
     src = _src(spark, data_dir)
     tracker = f"{out}/qc_tracker"
     cfg = study_config()
-    before = src.with_claims(src.claims.where(F.col("load_ts") < F.lit(RELOAD_CUTOFF)))
+    before = src.with_claims(src.claims.where(before_reload()))
     build_journey(spark, before, cfg, f"{out}/before", tracker)
     build_journey(spark, src, cfg, f"{out}/after", tracker)
     return quality.tracker_history_diff(spark.read.schema(quality.TRACKER_SCHEMA).parquet(tracker))
@@ -215,7 +219,7 @@ def journey_run_diff(spark, data_dir):
     """Journey rows added, removed or changed by the later claims load."""
     src = _src(spark, data_dir)
     cfg = study_config()
-    before = src.with_claims(src.claims.where(F.col("load_ts") < F.lit(RELOAD_CUTOFF)))
+    before = src.with_claims(src.claims.where(before_reload()))
     return quality.journey_run_diff(journey(before, cfg), journey(src, cfg), cfg)
 
 

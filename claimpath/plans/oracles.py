@@ -21,5 +21,6 @@ def oracle_sql() -> dict[str, str]:
             if f.name.endswith(".sql"):
                 raw[f.name[:-4]] = f.read_text()
     journey = raw["nbrx_journey"]
+    raw["patient_journey"] = journey
     return {name: sql.replace(JOURNEY_TOKEN, f"(\n{journey}\n)")
             for name, sql in sorted(raw.items())}
