@@ -49,9 +49,10 @@ def paid_fills(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
 
     A fill counts when its delivery is the claim's newest.  The newest load
     time per claim is a hash aggregate over two fixed-width columns of every
-    claim (combined map-side); only basket paid deliveries, a small share,
-    carry their other columns through the join.  Both sides are partitioned
-    by claim id, so removing repeated copies needs no further shuffle.
+    claim.  Basket paid deliveries, a small share, are first reduced to the
+    newest one per claim (combined map-side, so many copies of one claim
+    never reach a single task); a claim is a current fill when that delivery
+    is also its newest overall.  Both sides are partitioned by claim id.
     """
     newest = src.claims.groupBy("prim_claim_id").agg(F.max("load_ts").alias("_newest"))
     if cfg.final_only:
@@ -62,14 +63,15 @@ def paid_fills(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
                             & F.col("patient_id").isNotNull() & F.col("svc_dt").isNotNull())
     prods = basket_products(src.products, cfg, cfg.basket)
     candidates = (paid.join(sized(prods, cfg.max_broadcast_rows), paid["ndc_cd"] == prods["ndc"])
-                  .select("prim_claim_id", "load_ts", "patient_id", cfg.product_col, "svc_dt",
-                          supply_days().alias("s")))
-    # ``newest`` has a row per claim, so it is never broadcast; the join is on the
-    # claim id alone (a delivery is never newer than the newest, so ``>=`` means
-    # equal) to keep both sides partitioned by claim id for the copy removal.
+                  .groupBy("prim_claim_id")
+                  .agg(F.max(F.struct("load_ts", "patient_id", cfg.product_col, "svc_dt",
+                                      supply_days().alias("s"))).alias("c"))
+                  .select("prim_claim_id", "c.*"))
+    # ``newest`` has a row per claim, so it is never broadcast.  A delivery is
+    # never newer than the newest, so ``>=`` means equal; it keeps the join on
+    # the claim id alone, where both sides are already partitioned.
     current = (candidates.join(newest.hint("shuffle_hash"), "prim_claim_id")
-               .where(F.col("load_ts") >= F.col("_newest"))
-               .dropDuplicates(["prim_claim_id"]))
+               .where(F.col("load_ts") >= F.col("_newest")))
     return current.select("patient_id", cfg.product_col, "svc_dt",
                           F.col("prim_claim_id").cast("string").alias("claim_key"), "s")
 
