@@ -102,3 +102,24 @@ def test_journey_run_diff(spark):
     diff = {(r.patient_id, r.product_group): r.change_type for r in
             quality.journey_run_diff(journey(src, CFG), journey(new, CFG), CFG).collect()}
     assert diff == {(2, "ALPHA"): "REMOVED", (5, "ALPHA"): "CHANGED"}
+
+
+def test_bucketed_journey_joins_without_shuffle(spark, scratch):
+    from claimpath.operators.tables import save_bucketed
+    src = sources(spark)
+    save_bucketed(journey(src, CFG), "nbrx_journey_bucketed", f"{scratch}/journey",
+                  ("patient_id", "product_group"), 4)
+    save_bucketed(src.patient_activity.dropDuplicates(["patient_id"]), "activity_bucketed",
+                  f"{scratch}/activity", ("patient_id",), 4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        j = spark.table("nbrx_journey_bucketed").join(spark.table("activity_bucketed"),
+                                                      "patient_id")
+        plan = j._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert j.count() == journey(src, CFG).where("patient_id IN (1, 5)").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sql("DROP TABLE IF EXISTS nbrx_journey_bucketed")
+        spark.sql("DROP TABLE IF EXISTS activity_bucketed")
