@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,17 @@ def small_enough_all(frames: dict[str, DataFrame], max_rows: int) -> dict[str, b
     """For each named frame, whether it has at most ``max_rows`` rows.
 
     Each check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when a frame turns out to be large.
+    when a frame turns out to be large.  The checks are separate Spark jobs
+    submitted together, so they run side by side.
     """
-    return {name: df.limit(max_rows + 1).count() <= max_rows for name, df in frames.items()}
+    def check(df: DataFrame) -> bool:
+        return df.limit(max_rows + 1).count() <= max_rows
+
+    if len(frames) < 2:
+        return {name: check(df) for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        results = {name: pool.submit(check, df) for name, df in frames.items()}
+        return {name: r.result() for name, r in results.items()}
 
 
 def small_enough(df: DataFrame, max_rows: int) -> bool:
