@@ -28,7 +28,7 @@ def made_up_fills(seed: int = 7, patients: int = 12):
 
 
 def walk(rows):
-    """Sequential reference: coverage spans and episodes per patient and product."""
+    """Sequential walk: coverage spans and episodes per patient and product."""
     groups = defaultdict(list)
     for p, prod, day, key, s in rows:
         groups[(p, prod)].append((day, key, s))
