@@ -72,14 +72,17 @@ def _keys(spark, data_dir, stage):
 
 
 def first_rx_keys(spark, data_dir):
+    """Smallest sequence key of each patient's first attempt per basket product."""
     return _keys(spark, data_dir, "rx")
 
 
 def first_approval_keys(spark, data_dir):
+    """Smallest sequence key of each patient's first approval per basket product."""
     return _keys(spark, data_dir, "appr")
 
 
 def first_fill_keys(spark, data_dir):
+    """Smallest sequence key of each patient's first paid fill per basket product."""
     return _keys(spark, data_dir, "fill")
 
 
@@ -88,14 +91,17 @@ def _detail(spark, data_dir, stage):
 
 
 def first_rx_detail(spark, data_dir):
+    """The whole first attempt per patient and basket product, enriched (31 columns)."""
     return _detail(spark, data_dir, "rx")
 
 
 def first_approval_detail(spark, data_dir):
+    """The whole first approval per patient and basket product, enriched (31 columns)."""
     return _detail(spark, data_dir, "appr")
 
 
 def first_fill_detail(spark, data_dir):
+    """The whole first paid fill per patient and basket product, enriched (31 columns)."""
     return _detail(spark, data_dir, "fill")
 
 
@@ -106,14 +112,17 @@ def _flags(spark, data_dir, stage):
 
 
 def new_to_class_rx(spark, data_dir):
+    """Whether each first attempt is also the patient's first in the class."""
     return _flags(spark, data_dir, "rx")
 
 
 def new_to_class_approval(spark, data_dir):
+    """Whether each first approval is also the patient's first in the class."""
     return _flags(spark, data_dir, "appr")
 
 
 def new_to_class_fill(spark, data_dir):
+    """Whether each first fill is also the patient's first in the class."""
     return _flags(spark, data_dir, "fill")
 
 
@@ -129,10 +138,12 @@ patient_journey = nbrx_journey
 
 
 def fact_date_bounds(spark, data_dir):
+    """Earliest and latest service date of the whole claims fact."""
     return _fact_date_bounds(read_table(spark, data_dir, "rx_claims"))
 
 
 def stage_lags(spark, data_dir):
+    """Days between first attempt, approval and fill for each journey row."""
     return _journey(spark, data_dir).select(
         "patient_id", "product_group", "days_rx_to_appr", "days_rx_to_fill", "days_appr_to_fill")
 
@@ -183,16 +194,19 @@ def journey_by_product_level(spark, data_dir):
 # Quality checks and persistence -------------------------------------------
 
 def qc_step_counts(spark, data_dir):
+    """Row counts of the ten journey steps."""
     cfg = study_config()
     return quality.step_counts(winners_table(_src(spark, data_dir), cfg), cfg)
 
 
 def qc_grain_check(spark, data_dir):
+    """Whether the journey has exactly one row per patient and product."""
     cfg = study_config()
     return quality.grain_check(_journey(spark, data_dir, cfg), cfg)
 
 
 def qc_stage_distribution(spark, data_dir):
+    """Journeys by stage, year of the stage's first claim and lifecycle status."""
     return quality.stage_distribution(_journey(spark, data_dir))
 
 
@@ -250,10 +264,12 @@ def cleanup_intermediates(spark, data_dir):
 # Feed hygiene ---------------------------------------------------------------
 
 def claims_dedup(spark, data_dir):
+    """One row per claim delivery: redelivered copies removed."""
     return feed.claims_dedup(read_table(spark, data_dir, "rx_claims"))
 
 
 def claims_latest_version(spark, data_dir):
+    """Current state of each claim: its newest delivery."""
     return feed.claims_latest_version(read_table(spark, data_dir, "rx_claims"))
 
 
@@ -274,26 +290,32 @@ def claims_ingest_by_load_month(spark, data_dir):
 
 
 def unmatched_dimension_report(spark, data_dir):
+    """Claims whose product, pharmacy, grade or plan key has no dimension row."""
     return feed.unmatched_dimension_report(_src(spark, data_dir), study_config().max_broadcast_rows)
 
 
 def product_group_audit(spark, data_dir):
+    """Product codes whose group is missing or not clean, with the claims affected."""
     return feed.product_group_audit(_src(spark, data_dir), study_config())
 
 
 def late_arrival_report(spark, data_dir):
+    """Per load month, deliveries that arrived more than 30 days after service."""
     return feed.late_arrival_report(read_table(spark, data_dir, "rx_claims"))
 
 
 def patient_skew_report(spark, data_dir):
+    """Patient ids carrying an outsized share of claims (top ten, ties kept)."""
     return feed.patient_skew_report(read_table(spark, data_dir, "rx_claims"))
 
 
 def hidden_rejection_rate(spark, data_dir):
+    """Share of basket claims that are same-encounter hidden rejections, by month."""
     return feed.hidden_rejection_rate(_src(spark, data_dir), study_config())
 
 
 def reversal_rate_by_product(spark, data_dir):
+    """Share of adjudicated basket claims that are reversals, by service year."""
     return feed.reversal_rate_by_product(_src(spark, data_dir), study_config())
 
 
@@ -306,31 +328,37 @@ def _fills(spark, data_dir):
 
 
 def monthly_trx_volume(spark, data_dir):
+    """Paid fills, patients and days of supply per basket product and month."""
     _, cfg, fills = _fills(spark, data_dir)
     return therapy.monthly_trx_volume(fills, cfg)
 
 
 def therapy_episodes(spark, data_dir):
+    """Continuous therapy episodes with carried-over supply and a 60-day gap rule."""
     _, cfg, fills = _fills(spark, data_dir)
     return therapy.therapy_episodes(therapy.coverage_days(fills, cfg), cfg)
 
 
 def adherence_pdc(spark, data_dir):
+    """Proportion of days covered in the year after each first fill."""
     src, cfg, fills = _fills(spark, data_dir)
     return therapy.adherence_pdc(journey(src, cfg), therapy.coverage_days(fills, cfg), cfg)
 
 
 def refill_gap_distribution(spark, data_dir):
+    """Gaps between consecutive paid fills, by bucket and product."""
     _, cfg, fills = _fills(spark, data_dir)
     return therapy.refill_gap_distribution(therapy.coverage_days(fills, cfg), cfg)
 
 
 def concomitant_use(spark, data_dir):
+    """Patients with two basket products on hand together for thirty days."""
     _, cfg, fills = _fills(spark, data_dir)
     return therapy.concomitant_use(therapy.coverage_days(fills, cfg), cfg)
 
 
 def cohort_retention(spark, data_dir):
+    """Share of each monthly new-to-brand cohort still filling 0-12 months later."""
     src, cfg, fills = _fills(spark, data_dir)
     return therapy.cohort_retention(journey(src, cfg), fills, cfg)
 
@@ -373,18 +401,22 @@ nbrx_forecast = _report(models.nbrx_forecast)
 
 
 def nbrx_market_share(spark, data_dir):
+    """Each basket product's share of the month's new-to-brand fills."""
     cfg = study_config()
     monthly = reports.nbrx_monthly_by_product(_journey(spark, data_dir, cfg), cfg)
     return reports.nbrx_market_share(monthly, cfg)
 
 
 def approx_distinct_patients(spark, data_dir):
+    """Sketched distinct patients with paid fills per product and month."""
     return approx.approx_distinct_patients(_src(spark, data_dir), study_config())
 
 
 def approx_top_ndcs(spark, data_dir):
+    """Product codes holding at least 1% of paid claims."""
     return approx.approx_top_ndcs(read_table(spark, data_dir, "rx_claims"))
 
 
 def rejection_model(spark, data_dir):
+    """Learned probability that a basket claim attempt is rejected."""
     return models.rejection_model(_src(spark, data_dir), study_config())
