@@ -49,6 +49,12 @@ class JourneyConfig:
         With ``exclude_rx_rejects``, keep attempts whose reject code is
         null.  ``False`` reproduces a plain ``NOT IN`` test, which also
         drops every claim without a reject code.
+    basket_where, class_where:
+        SQL conditions on the product dimension that add products to the
+        basket or the class, for example ``"drug_class = 'GLYCEMIC'"``.  A
+        value of ``product_col`` belongs when any of its product rows
+        matches.  Membership is computed in Spark, so no list of products
+        has to be known in advance.
     max_broadcast_rows:
         Row bound under which a dimension is broadcast.
     """
@@ -60,26 +66,21 @@ class JourneyConfig:
     exclude_rx_rejects: tuple[str, ...] = ()
     keep_null_rejects: bool = True
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+    basket_where: str | None = None
+    class_where: str | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "basket", tuple(self.basket))
         if self.class_basket is not None:
             object.__setattr__(self, "class_basket", tuple(self.class_basket))
         object.__setattr__(self, "exclude_rx_rejects", tuple(self.exclude_rx_rejects))
-        if not self.basket:
-            raise ValueError("the basket must name at least one product")
+        if not self.basket and not self.basket_where:
+            raise ValueError("the basket must name at least one product or give a condition")
 
     @property
     def klass(self) -> tuple[str, ...]:
         """Products that define the class for the new-to-class flags."""
         return self.basket if self.class_basket is None else self.class_basket
 
-    @property
-    def products_read(self) -> tuple[str, ...]:
-        """Basket and class products together, in a stable order."""
-        seen = dict.fromkeys(self.basket)
-        seen.update(dict.fromkeys(self.klass))
-        return tuple(seen)
-
     def with_(self, **changes) -> "JourneyConfig":
         return replace(self, **changes)

@@ -19,7 +19,7 @@ def approx_distinct_patients(src: ClaimSources, cfg: JourneyConfig, lg_k: int =
     ``1.04 / sqrt(2^lg_k)``, 0.8% at the default), so every group's state
     is bounded and sketches can be merged into coarser rollups.
     """
-    rows = basket_claims(src, cfg, cfg.basket).where(
+    rows = basket_claims(src, cfg).where(
         (F.col("claim_typ") == PAID) & F.col("patient_id").isNotNull()
         & F.col("svc_dt").isNotNull())
     return (rows.groupBy(cfg.product_col, month_start("svc_dt").alias("svc_month"))

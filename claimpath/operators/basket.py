@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimpath.config import STAGE_STATUSES, JourneyConfig
@@ -13,27 +13,52 @@ from claimpath.sources.tables import ClaimSources
 DATA_GRADE_ATTRIBUTES = ("lifecycle_status", "plan_lvl", "pt_fin_data_lvl", "cob_yn")
 
 
-def basket_products(products: DataFrame, cfg: JourneyConfig,
-                    values: tuple[str, ...] | None = None) -> DataFrame:
-    """``ndc`` and the product column of the products under study.
+def _listed(col: Column, values: tuple[str, ...]) -> Column:
+    return col.isin(*values) if values else F.lit(False)
 
-    Values are compared exactly: case and white space count.
-    """
-    values = cfg.products_read if values is None else values
-    col = cfg.product_col
-    return products.where(F.col(col).isin(*values)).select("ndc", col)
+
+def _matches(condition: str) -> Column:
+    return F.coalesce(F.expr(condition), F.lit(False))
 
 
-def basket_claims(src: ClaimSources, cfg: JourneyConfig,
-                  values: tuple[str, ...] | None = None, small: bool | None = None) -> DataFrame:
+def basket_products(products: DataFrame, cfg: JourneyConfig, scope: str = "all") -> DataFrame:
+    """``ndc``, the product column and membership of the products under study.
+
+    ``_in_basket`` and ``_in_class`` tell whether the product value belongs
+    to the basket and to the class; listed values are compared exactly
+    (case and white space count).  With a condition, a value belongs when
+    any of its product rows matches, computed by a window over the product
+    dimension.  ``scope`` is ``"basket"`` for basket products only or
+    ``"all"`` for basket and class products.
+    """
+    col = F.col(cfg.product_col)
+    in_basket = _listed(col, cfg.basket)
+    if cfg.basket_where:
+        in_basket = in_basket | _matches(cfg.basket_where)
+    in_class = in_basket if cfg.class_basket is None else _listed(col, cfg.class_basket)
+    if cfg.class_where:
+        in_class = in_class | _matches(cfg.class_where)
+    rows = products.where(col.isNotNull()).select(
+        "ndc", cfg.product_col, in_basket.alias("_in_basket"), in_class.alias("_in_class"))
+    if cfg.basket_where or cfg.class_where:
+        group = Window.partitionBy(cfg.product_col)
+        rows = (rows.withColumn("_in_basket", F.max("_in_basket").over(group))
+                .withColumn("_in_class", F.max("_in_class").over(group)))
+    keep = F.col("_in_basket") if scope == "basket" else F.col("_in_basket") | F.col("_in_class")
+    return rows.where(keep)
+
+
+def basket_claims(src: ClaimSources, cfg: JourneyConfig, scope: str = "basket",
+                  small: bool | None = None, membership: bool = False) -> DataFrame:
     """Claims of the basket with a known status and a present final flag.
 
     Every claim column is kept unchanged and the product column of the
     matched product is appended.  Repeated claim rows stay repeated.  The
     product side is broadcast when its size is proven small (``small``
-    passes a check already made).
+    passes a check already made).  ``scope="all"`` adds the class products;
+    ``membership`` keeps the ``_in_basket`` and ``_in_class`` columns.
     """
-    prods = basket_products(src.products, cfg, values)
+    prods = basket_products(src.products, cfg, scope)
     claims = src.claims.where(
         F.col("claim_typ").isin(*STAGE_STATUSES["rx"])
         & (F.col("encounter_final_claim_yn") == "Y" if cfg.final_only
@@ -42,7 +67,8 @@ def basket_claims(src: ClaimSources, cfg: JourneyConfig,
     )
     joined = claims.join(sized(prods, cfg.max_broadcast_rows, small),
                          claims["ndc_cd"] == prods["ndc"], "inner")
-    return joined.select(*[claims[c] for c in src.claims.columns], prods[cfg.product_col])
+    extra = [prods["_in_basket"], prods["_in_class"]] if membership else []
+    return joined.select(*[claims[c] for c in src.claims.columns], prods[cfg.product_col], *extra)
 
 
 def enrich(claims: DataFrame, data_grades: DataFrame, pharmacies: DataFrame,

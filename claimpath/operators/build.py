@@ -18,7 +18,7 @@ from claimpath.config import STAGES, JourneyConfig
 from claimpath.operators.journey import (STEP_TABLES, Lookups, assemble, stage_detail,
                                          winners_table)
 from claimpath.operators.quality import append_tracker, step_counts
-from claimpath.operators.stages import class_flag, class_minimum
+from claimpath.operators.stages import class_flag, class_minimum, in_basket, in_class
 from claimpath.operators.tables import delete_path, write_table
 from claimpath.session import shared_dir
 from claimpath.sources.tables import ClaimSources
@@ -40,7 +40,7 @@ def step_tables(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig,
                 lookups: Lookups) -> dict[str, DataFrame]:
     """The nine step tables (keys, details and flags of each stage)."""
     prod = cfg.product_col
-    in_basket = F.col(prod).isin(*cfg.basket)
+    member = in_basket(winners, cfg)
     tables = {}
     for stage, keys_name, detail_name, flag_name in zip(
             STAGES, ("first_rx_keys", "first_approval_keys", "first_fill_keys"),
@@ -48,13 +48,13 @@ def step_tables(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig,
             ("new_to_class_rx", "new_to_class_approval", "new_to_class_fill")):
         seq = F.col(f"win_{stage}.seq")
         keyed = winners.where(F.col(f"has_{stage}"))
-        tables[keys_name] = (keyed.where(in_basket)
+        tables[keys_name] = (keyed.where(member)
                              .select("patient_id", prod, seq.alias(f"first_{stage}_seq")))
         tables[detail_name] = stage_detail(src, cfg, stage, winners, lookups)
         flagged = keyed.withColumn(
             f"new_to_class_{stage}_flag",
-            class_flag(seq, class_minimum(seq, F.col(prod).isin(*cfg.klass))))
-        tables[flag_name] = (flagged.where(in_basket)
+            class_flag(seq, class_minimum(seq, in_class(winners, cfg))))
+        tables[flag_name] = (flagged.where(member)
                              .select("patient_id", seq.alias(f"first_{stage}_seq"),
                                      f"new_to_class_{stage}_flag"))
     return tables

@@ -46,7 +46,7 @@ def claims_latest_version(claims: DataFrame) -> DataFrame:
 
 def claim_sequence_keys(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
     """Sequence key of every basket claim row (repeats stay)."""
-    return (basket_claims(src, cfg, cfg.basket)
+    return (basket_claims(src, cfg)
             .select("prim_claim_id", "load_ts", "patient_id", cfg.product_col,
                     sequence_key().alias("seq")))
 
@@ -202,7 +202,7 @@ def patient_skew_report(claims: DataFrame, top: int = 10) -> DataFrame:
 
 
 def _distinct_basket(src: ClaimSources, cfg: JourneyConfig, *cols: str) -> DataFrame:
-    return (basket_claims(src, cfg, cfg.basket)
+    return (basket_claims(src, cfg)
             .select(*DELIVERY_KEY, cfg.product_col, *cols)
             .dropDuplicates(list(DELIVERY_KEY)))
 

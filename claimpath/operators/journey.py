@@ -22,7 +22,8 @@ from claimpath.functions.codes import resolve_reject_code
 from claimpath.functions.joins import small_enough_all
 from claimpath.operators.basket import DATA_GRADE_ATTRIBUTES, basket_claims, basket_products
 from claimpath.operators.stages import (WINNER_FIELDS, class_flag, class_minimum, first_keys,
-                                       new_to_class, stage_winners, with_sequence_key)
+                                       in_basket, in_class, new_to_class, stage_winners,
+                                       with_sequence_key)
 from claimpath.sources.tables import ClaimSources
 
 # Stage-detail suffixes (after ``first_<stage>_``) and the claim field behind
@@ -84,7 +85,8 @@ class Lookups:
             .dropDuplicates(["data_grade"])
         self.ph = src.pharmacies.select("pharmacy_id", "chnl_cd").dropDuplicates(["pharmacy_id"])
         small = small_enough_all(
-            {"dg": self.dg, "ph": self.ph, "products": basket_products(src.products, cfg)},
+            {"dg": self.dg, "ph": self.ph,
+             "products": basket_products(src.products, cfg, "all")},
             cfg.max_broadcast_rows)
         self.dg_small, self.ph_small = small["dg"], small["ph"]
         self.products_small = small["products"]
@@ -141,14 +143,14 @@ def _winner_ids(stage: str) -> list[str]:
 
 def with_class_flags(winners: DataFrame, cfg: JourneyConfig) -> DataFrame:
     """Adds ``new_to_class_<stage>_flag``; null when the stage has no winner."""
-    in_class = F.col(cfg.product_col).isin(*cfg.klass)
+    member = in_class(winners, cfg)
     out = winners
     for stage in STAGES:
         seq = F.col(f"win_{stage}.seq")
         out = out.withColumn(
             f"new_to_class_{stage}_flag",
             F.when(seq.isNull(), F.lit(None).cast("string"))
-             .otherwise(class_flag(seq, class_minimum(seq, in_class))))
+             .otherwise(class_flag(seq, class_minimum(seq, member))))
     return out
 
 
@@ -156,7 +158,7 @@ def winners_table(src: ClaimSources, cfg: JourneyConfig,
                   lookups: Lookups | None = None) -> DataFrame:
     """Stage winners of basket and class products, with class flags."""
     small = None if lookups is None else lookups.products_small
-    basket = basket_claims(src, cfg, small=small)
+    basket = basket_claims(src, cfg, "all", small=small, membership=True)
     return with_class_flags(stage_winners(basket, cfg), cfg)
 
 
@@ -178,7 +180,7 @@ def assemble(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig,
              lookups: Lookups | None = None) -> DataFrame:
     """The 88-column journey from a flagged winners table."""
     prod = cfg.product_col
-    spine = winners.where(F.col(prod).isin(*cfg.basket)
+    spine = winners.where(in_basket(winners, cfg)
                           & F.col("patient_id").isNotNull()
                           & F.col("win_rx").isNotNull())
     spine = spine.withColumn("_rej_code_rx", resolve_reject_code(
@@ -216,7 +218,7 @@ def stage_detail(src: ClaimSources, cfg: JourneyConfig, stage: str,
     lookups = lookups or Lookups(src, cfg)
     w = winners_table(src, cfg, lookups) if winners is None else winners
     win = F.col(f"win_{stage}")
-    rows = w.where(F.col(prod).isin(*cfg.basket) & F.col("patient_id").isNotNull()
+    rows = w.where(in_basket(w, cfg) & F.col("patient_id").isNotNull()
                    & win.isNotNull())
     if stage == "rx":
         rows = rows.withColumn("_rej_code_rx", resolve_reject_code(
@@ -242,12 +244,13 @@ def journey_all_ties(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
     rows are wanted.
     """
     prod = cfg.product_col
-    basket = basket_claims(src, cfg)
+    basket = basket_claims(src, cfg, "all", membership=True)
     fact = with_sequence_key(src.claims).where(F.col("seq").isNotNull())
     lookups = Lookups(src, cfg)
     details = {}
     for stage in STAGES:
-        keys = first_keys(basket, cfg, stage).where(F.col(prod).isin(*cfg.basket))
+        keys = first_keys(basket, cfg, stage)
+        keys = keys.where(in_basket(keys, cfg)).select("patient_id", prod, f"first_{stage}_seq")
         seq = f"first_{stage}_seq"
         joined = keys.join(fact.withColumnRenamed("patient_id", "_pid"),
                            (F.col("patient_id") == F.col("_pid")) & (F.col(seq) == F.col("seq")))

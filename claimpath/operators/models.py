@@ -77,7 +77,7 @@ def rejection_model(src: ClaimSources, cfg: JourneyConfig,
     scores the later ones.
     """
     prod = cfg.product_col
-    rows = (basket_claims(src, cfg, cfg.basket)
+    rows = (basket_claims(src, cfg)
             .select("prim_claim_id", "load_ts", prod, "ndc_cd", "pharmacy_id", "prim_plan_key",
                     "data_grade", "days_supply_cnt", "dspnsd_qty", "svc_dt", "claim_typ")
             .dropDuplicates(["prim_claim_id", "load_ts"])

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from claimpath.config import STAGES, JourneyConfig
 from claimpath.operators.journey import STEP_TABLES
+from claimpath.operators.stages import in_basket
 
 TRACKER_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()),
@@ -24,7 +25,7 @@ def step_counts(winners: DataFrame, cfg: JourneyConfig) -> DataFrame:
     keys and null patients included; detail tables (B) drop those; flag
     tables match their key tables; the journey matches the attempt details.
     """
-    basket = F.col(cfg.product_col).isin(*cfg.basket)
+    basket = in_basket(winners, cfg)
     known = F.col("patient_id").isNotNull()
     counts = {}
     for n, stage in enumerate(STAGES, start=1):

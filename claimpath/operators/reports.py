@@ -220,7 +220,7 @@ def same_day_rival_count(journey: DataFrame, src: ClaimSources, cfg: JourneyConf
     winner's id.
     """
     prod = cfg.product_col
-    days = (basket_claims(src, cfg, cfg.basket)
+    days = (basket_claims(src, cfg)
             .where(F.col("svc_dt").isNotNull() & F.col("patient_id").isNotNull())
             .groupBy("patient_id", prod, F.col("svc_dt").alias("first_rx_date"))
             .agg(F.min("prim_claim_id").alias("lo_id"), F.max("prim_claim_id").alias("hi_id")))

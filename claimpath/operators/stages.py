@@ -47,6 +47,24 @@ def with_sequence_key(basket: DataFrame) -> DataFrame:
     return basket.withColumn("seq", sequence_key())
 
 
+MEMBERSHIP = ("_in_basket", "_in_class")
+
+
+def _membership(df: DataFrame) -> list[Column]:
+    """Group-level basket and class membership, when the claims carry it."""
+    return [F.max(c).alias(c) for c in MEMBERSHIP if c in df.columns]
+
+
+def in_basket(df: DataFrame, cfg: JourneyConfig) -> Column:
+    return F.col("_in_basket") if "_in_basket" in df.columns \
+        else F.col(cfg.product_col).isin(*cfg.basket)
+
+
+def in_class(df: DataFrame, cfg: JourneyConfig) -> Column:
+    return F.col("_in_class") if "_in_class" in df.columns \
+        else F.col(cfg.product_col).isin(*cfg.klass)
+
+
 def first_keys(basket: DataFrame, cfg: JourneyConfig, stage: str) -> DataFrame:
     """Smallest sequence key per patient and product among a stage's claims.
 
@@ -57,7 +75,7 @@ def first_keys(basket: DataFrame, cfg: JourneyConfig, stage: str) -> DataFrame:
     return (with_sequence_key(basket)
             .where(stage_condition(stage, cfg))
             .groupBy("patient_id", prod)
-            .agg(F.min("seq").alias(f"first_{stage}_seq")))
+            .agg(F.min("seq").alias(f"first_{stage}_seq"), *_membership(basket)))
 
 
 def stage_winners(basket: DataFrame, cfg: JourneyConfig) -> DataFrame:
@@ -78,7 +96,7 @@ def stage_winners(basket: DataFrame, cfg: JourneyConfig) -> DataFrame:
         aggs.append(F.coalesce(F.max(cond), F.lit(False)).alias(f"has_{stage}"))
         aggs.append(F.min(F.when(cond & F.col("seq").isNotNull(), payload))
                     .alias(f"win_{stage}"))
-    return df.groupBy("patient_id", prod).agg(*aggs)
+    return df.groupBy("patient_id", prod).agg(*aggs, *_membership(basket))
 
 
 def class_flag(seq: Column, class_min: Column) -> Column:
@@ -98,10 +116,9 @@ def new_to_class(keys: DataFrame, cfg: JourneyConfig, stage: str) -> DataFrame:
     ``keys`` holds the basket and class products (see ``first_keys``); the
     window runs over rows already reduced to one per patient and product.
     """
-    prod = cfg.product_col
     seq = F.col(f"first_{stage}_seq")
     flagged = keys.withColumn(
         f"new_to_class_{stage}_flag",
-        class_flag(seq, class_minimum(seq, F.col(prod).isin(*cfg.klass))))
-    return (flagged.where(F.col(prod).isin(*cfg.basket))
+        class_flag(seq, class_minimum(seq, in_class(keys, cfg))))
+    return (flagged.where(in_basket(keys, cfg))
             .select("patient_id", f"first_{stage}_seq", f"new_to_class_{stage}_flag"))

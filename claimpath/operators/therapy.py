@@ -61,7 +61,7 @@ def paid_fills(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
         final_ok = F.col("encounter_final_claim_yn").isNotNull()
     paid = src.claims.where((F.col("claim_typ") == PAID) & final_ok
                             & F.col("patient_id").isNotNull() & F.col("svc_dt").isNotNull())
-    prods = basket_products(src.products, cfg, cfg.basket)
+    prods = basket_products(src.products, cfg, "basket")
     candidates = (paid.join(sized(prods, cfg.max_broadcast_rows), paid["ndc_cd"] == prods["ndc"])
                   .groupBy("prim_claim_id")
                   .agg(F.max(F.struct("load_ts", "patient_id", cfg.product_col, "svc_dt",

@@ -22,7 +22,7 @@ from claimpath.operators.journey import (fact_date_bounds as _fact_date_bounds,
                                          journey_all_ties, preview, stage_detail, winners_table)
 from claimpath.operators.stages import first_keys, new_to_class
 from claimpath.operators.tables import path_exists, write_table
-from claimpath.plans.study import STUDY_BASKET, before_reload, study_config
+from claimpath.plans.study import STUDY_BASKET, STUDY_CLASS, before_reload, study_config
 from claimpath.session import run_dir
 from claimpath.sources.ingest import ingest_by_load_month
 from claimpath.sources.tables import ClaimSources, load_sources, read_table
@@ -41,7 +41,7 @@ def _journey(spark, data_dir, cfg: JourneyConfig | None = None) -> DataFrame:
 def basket_claims(spark, data_dir):
     """Basket claims with a known status and final flag, tagged with their product."""
     cfg = study_config()
-    return _basket_claims(_src(spark, data_dir), cfg, cfg.basket)
+    return _basket_claims(_src(spark, data_dir), cfg)
 
 
 def claim_sequence_key(spark, data_dir):
@@ -68,7 +68,7 @@ def brand_generic_flag(spark, data_dir):
 
 def _keys(spark, data_dir, stage):
     cfg = study_config()
-    return first_keys(_basket_claims(_src(spark, data_dir), cfg, cfg.basket), cfg, stage)
+    return first_keys(_basket_claims(_src(spark, data_dir), cfg), cfg, stage)
 
 
 def first_rx_keys(spark, data_dir):
@@ -107,7 +107,8 @@ def first_fill_detail(spark, data_dir):
 
 def _flags(spark, data_dir, stage):
     cfg = study_config()
-    keys = first_keys(_basket_claims(_src(spark, data_dir), cfg), cfg, stage)
+    keys = first_keys(_basket_claims(_src(spark, data_dir), cfg, "all", membership=True), cfg,
+                      stage)
     return new_to_class(keys, cfg, stage)
 
 
@@ -165,16 +166,9 @@ def journey_excluding_rejects(spark, data_dir):
 
 
 def new_to_class_custom(spark, data_dir):
-    """Journey whose class flags use every basket drug of the glycemic class in the
+    """Journey whose class flags use every product group of the glycemic drug class in the
     product dimension, beyond the study basket."""
-    src = _src(spark, data_dir)
-    cfg = study_config()
-    # The class is read from the product dimension: every product group of the
-    # basket's drug class that is spelled exactly as a clean group.
-    groups = [r[0] for r in src.products.where(F.col("drug_class") == "GLYCEMIC")
-              .select("product_group").distinct().where(F.col("product_group").isNotNull())
-              .collect()]
-    return journey(src, cfg.with_(class_basket=tuple(sorted(set(groups) | set(STUDY_BASKET)))))
+    return _journey(spark, data_dir, study_config(class_where=f"drug_class = '{STUDY_CLASS}'"))
 
 
 def journey_ties_all(spark, data_dir):
@@ -184,11 +178,9 @@ def journey_ties_all(spark, data_dir):
 
 def journey_by_product_level(spark, data_dir):
     """Journey at the marketed-product grain, for the products of the basket's groups."""
-    src = _src(spark, data_dir)
-    names = tuple(sorted(r[0] for r in src.products
-                         .where(F.col("product_group").isin(*STUDY_BASKET))
-                         .select("mkted_prod_nm").distinct().collect()))
-    return journey(src, JourneyConfig(basket=names, product_col="mkted_prod_nm"))
+    groups = ", ".join(f"'{g}'" for g in STUDY_BASKET)
+    return _journey(spark, data_dir, JourneyConfig(
+        basket=(), basket_where=f"product_group IN ({groups})", product_col="mkted_prod_nm"))
 
 
 # Quality checks and persistence -------------------------------------------

@@ -13,6 +13,9 @@ from claimpath.config import JourneyConfig
 # the product dimension.
 STUDY_BASKET = ("ALDORIN", "ALDORIN XR", "BRENTAVO", "CALMEXA", "DORVIZA", "METRALON")
 
+# Drug class of the basket in the product dimension.
+STUDY_CLASS = "GLYCEMIC"
+
 # Load time (local, without zone, like load_ts) that separates the earlier
 # claims load from the later one when two journey builds are compared.
 RELOAD_CUTOFF = dt.datetime(2019, 7, 1)

@@ -143,7 +143,7 @@ def first_fill_discovery_writer(spark: SparkSession, landing: str, products: Dat
     State is one row per patient and product; update mode emits a group
     when its earliest load time first appears or moves earlier.
     """
-    prods = sized(basket_products(products, cfg, cfg.basket), cfg.max_broadcast_rows)
+    prods = sized(basket_products(products, cfg, "basket"), cfg.max_broadcast_rows)
     stream = claims_stream(spark, landing, max_files_per_trigger)
     final_ok = (F.col("encounter_final_claim_yn") == "Y" if cfg.final_only
                 else F.col("encounter_final_claim_yn").isNotNull())

@@ -139,3 +139,12 @@ def test_all_ties_multiplies_duplicate_winners(spark):
     assert (g.row_count, g.distinct_keys, g.passed) == (16, 9, False)
     plain = journey_all_ties(sources(spark), CFG)
     assert winners(plain) == EXPECTED
+
+
+def test_class_and_basket_from_conditions(src):
+    by_class = winners(journey(src, CFG.with_(class_where="drug_class = 'GLYCEMIC'")))
+    assert by_class[(6, "ALPHA")][5] == ("N", "N", None)
+    by_condition = JourneyConfig(basket=(), basket_where="product_group IN ('ALPHA', 'BETA')")
+    assert winners(journey(src, by_condition)) == EXPECTED
+    with pytest.raises(ValueError):
+        JourneyConfig(basket=())
