@@ -390,6 +390,7 @@ nbrx_by_demographics = _report(reports.nbrx_by_demographics, with_src=True)
 approx_days_to_fill_quantiles = _report(approx.approx_days_to_fill_quantiles)
 abandonment_model = _report(models.abandonment_model)
 nbrx_forecast = _report(models.nbrx_forecast)
+nbrx_forecast_backtest = _report(models.nbrx_forecast_backtest)
 
 
 def nbrx_market_share(spark, data_dir):

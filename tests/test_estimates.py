@@ -96,3 +96,18 @@ def test_forecast_shape(built):
     assert set(f.horizon) == set(range(1, 7))
     assert (f.forecast_nbrx >= 0).all()
     assert f.groupby("product_group").size().eq(6).all()
+
+
+def test_forecast_backtest_against_held_out_months(built):
+    _, cfg, j = built
+    bt = models.nbrx_forecast_backtest(j, cfg).toPandas()
+    assert set(bt.horizon) == set(range(1, 7))
+    assert str(bt.forecast_month.max()) == "2019-12-01"
+    actual = (j.where("first_fill_date >= date'2019-07-01'")
+              .groupBy("product_group", F.trunc("first_fill_date", "month").alias("m"))
+              .count().toPandas())
+    merged = bt.merge(actual, left_on=["product_group", "forecast_month"],
+                      right_on=["product_group", "m"], how="left").fillna({"count": 0})
+    assert (merged.actual_nbrx == merged["count"]).all()
+    # A trend fitted on two years tracks monthly volumes within half of their level.
+    assert bt.abs_error.sum() <= 0.5 * bt.actual_nbrx.sum()
