@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimpath.config import PAID, JourneyConfig
@@ -27,6 +28,17 @@ from claimpath.sources.schemas import CLAIMS_SCHEMA
 
 EVENT_TS = "_event_ts"
 
+# Output folders written per batch: the batch id is a partition column.
+LATE_MONTHS_SCHEMA = T.StructType([
+    T.StructField("svc_month", T.DateType()), T.StructField("claim_rows", T.LongType()),
+    T.StructField("late_rows", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
+def discovery_schema(cfg: JourneyConfig) -> T.StructType:
+    return T.StructType([
+        T.StructField("patient_id", T.LongType()), T.StructField(cfg.product_col, T.StringType()),
+        T.StructField("first_seen", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
+
 
 def claims_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The landing folder as a stream, oldest files first, with an event-time column."""
@@ -101,7 +113,8 @@ def current_state_writer(spark: SparkSession, landing: str, changes: str, checkp
 def compact_current_state(spark: SparkSession, changes: str, table: str) -> DataFrame:
     """Writes the current row of every claim from the change table to a new
     table ``table`` (which must not exist yet) and returns it."""
-    log = spark.read.schema(CLAIMS_SCHEMA).parquet(changes)
+    with_batch = T.StructType(CLAIMS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(with_batch).parquet(changes).drop("batch_id")
     claims_latest_version(log).write.parquet(table)
     return spark.read.schema(CLAIMS_SCHEMA).parquet(table)
 
@@ -126,9 +139,10 @@ def late_claims_writer(spark: SparkSession, landing: str, out_dir: str, checkpoi
             .option("checkpointLocation", checkpoint))
 
 
-def read_latest_batch(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows of the newest batch written by a complete-mode job."""
-    batches = spark.read.parquet(out_dir)
+def read_latest_batch(spark: SparkSession, out_dir: str,
+                      schema: T.StructType = LATE_MONTHS_SCHEMA) -> DataFrame:
+    """Rows of the newest batch written by a complete-mode job (empty before the first)."""
+    batches = spark.read.schema(schema).parquet(out_dir)
     newest = batches.select(F.max("batch_id")).scalar()
     return batches.where(F.col("batch_id") == newest).drop("batch_id")
 
@@ -159,7 +173,7 @@ def first_fill_discovery_writer(spark: SparkSession, landing: str, products: Dat
 
 def daily_first_fills(spark: SparkSession, out_dir: str, cfg: JourneyConfig) -> DataFrame:
     """New-to-brand fills per product and the day they were first discovered."""
-    log = spark.read.parquet(out_dir)
+    log = spark.read.schema(discovery_schema(cfg)).parquet(out_dir)
     groups = log.groupBy("patient_id", cfg.product_col).agg(F.min("first_seen").alias("first_seen"))
     return (groups.groupBy(cfg.product_col, F.to_date("first_seen").alias("discovery_date"))
             .agg(F.count(F.lit(1)).alias("new_fills")))

@@ -79,3 +79,15 @@ def test_first_fill_discovery(spark, scratch):
     # Patient 1's later fill (claim 5) only adds a claim to a known group.
     assert got == {("ALPHA", dt.date(2018, 1, 1)): 1, ("BETA", dt.date(2018, 1, 2)): 1,
                    ("ALPHA", dt.date(2018, 1, 7)): 1}
+
+
+def test_empty_feed_gives_empty_results(spark, scratch):
+    landing = f"{scratch}/landing"
+    spark.createDataFrame([], CLAIMS_SCHEMA).write.parquet(f"{landing}/part=000")
+    feed.run_until_caught_up(feed.late_claims_writer(spark, landing, f"{scratch}/months",
+                                                     f"{scratch}/ck1"))
+    assert feed.read_latest_batch(spark, f"{scratch}/months").count() == 0
+    cfg = JourneyConfig(basket=("ALPHA",))
+    feed.run_until_caught_up(feed.first_fill_discovery_writer(
+        spark, landing, sources(spark, []).products, cfg, f"{scratch}/groups", f"{scratch}/ck2"))
+    assert feed.daily_first_fills(spark, f"{scratch}/groups", cfg).count() == 0
