@@ -179,7 +179,6 @@ def stage_lags(df: DataFrame) -> DataFrame:
 def assemble(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig,
              lookups: Lookups | None = None) -> DataFrame:
     """The 88-column journey from a flagged winners table."""
-    prod = cfg.product_col
     spine = winners.where(in_basket(winners, cfg)
                           & F.col("patient_id").isNotNull()
                           & F.col("win_rx").isNotNull())
@@ -214,7 +213,6 @@ def journey(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
 def stage_detail(src: ClaimSources, cfg: JourneyConfig, stage: str,
                  winners: DataFrame | None = None, lookups: Lookups | None = None) -> DataFrame:
     """The winning claim of one stage per patient and product, 31 columns."""
-    prod = cfg.product_col
     lookups = lookups or Lookups(src, cfg)
     w = winners_table(src, cfg, lookups) if winners is None else winners
     win = F.col(f"win_{stage}")

@@ -10,7 +10,6 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimpath.config import DISTRIBUTION_REJECT_CODES, JourneyConfig
 from claimpath.operators import approx, feed, models, quality, reports, therapy
