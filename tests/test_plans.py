@@ -27,3 +27,20 @@ def test_journey_plan(spark, sf001):
     assert len(on_claims) == 2, on_claims
     assert all(("data_grade" in s or "pharmacy_id" in s) for s in shuffles if s not in on_claims)
     assert plan.count("+- SortMergeJoin") == 0
+
+
+def test_written_journey_is_clustered_and_sorted(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from claimpath.operators.tables import write_table
+    j = journey(load_sources(spark, sf001), study_config())
+    path = f"{scratch}/journey"
+    write_table(j, path, ("patient_id", "product_group"), repartition=False)
+    rows = (spark.read.parquet(path).select(F.input_file_name().alias("f"), "patient_id",
+                                            "product_group").toPandas())
+    # Each patient lives in one file, and each file is sorted by patient and product.
+    assert rows.groupby("patient_id").f.nunique().max() == 1
+    for _, part in rows.groupby("f", sort=False):
+        keys = list(zip(part.patient_id, part.product_group))
+        assert keys == sorted(keys)
+    assert len(rows) == j.count()
