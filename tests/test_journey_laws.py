@@ -74,3 +74,14 @@ def test_command_line_build(spark, data_root, scratch):
     assert len(stored.columns) == 88 and stored.count() > 0
     assert spark.read.parquet(f"{scratch}/build/qc_grain_check").first().passed
     assert spark.read.parquet(f"{scratch}/tracker").count() == 10
+
+
+def test_all_ties_only_repeats_rows(built):
+    from claimpath.operators.journey import journey_all_ties
+    src, j = built
+    ties = journey_all_ties(src, CFG)
+    keys = ["patient_id", "product_group", "first_rx_seq", "first_appr_seq", "first_fill_seq"]
+    assert rows_of_spark(ties.select(*keys).distinct()) == rows_of_spark(j.select(*keys))
+    assert ties.count() >= j.count()
+    g = quality.grain_check(ties, CFG).first()
+    assert g.distinct_keys == j.count()
