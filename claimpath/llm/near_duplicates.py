@@ -11,11 +11,11 @@ sets reaches a threshold; a duplicate class is a connected component of links.
 2. Documents with equal sets are merged before anything is compared, so a
    group of copies costs one document.
 3. Documents sharing a band key are compared with the smallest member of the
-   bucket first.  Only members that are still in different classes after that
-   are compared with each other, so a large group of near copies needs one
-   link per member instead of all its pairs.
-4. Candidates whose sketches differ too much are dropped; the others are
-   confirmed on the full shingle sets.
+   bucket first.  Candidates whose sketches differ too much are dropped; the
+   others are confirmed on the full shingle sets.
+4. Buckets that still hold several classes are searched for links between
+   them, block by block on the full sets, so no link is lost and a large group
+   of near copies never turns into rows for all its pairs.
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ class NearDuplicateConfig:
     rows: int = 4
     sketch_words: int = 8        # 64-bit words of the parity bitmap
     slack: float = 0.2
+    block_bytes: int = 1 << 24
 
     @property
     def samples(self) -> int:
@@ -194,6 +195,64 @@ def _alike(pairs: DataFrame, nodes: DataFrame, cfg: NearDuplicateConfig) -> Data
             .select("a", "b"))
 
 
+def _split(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Bucket members with their class so far, in buckets that still hold several classes."""
+    labelled = members.select("band", "id").join(classes, "id", "left") \
+        .select("band", "id", F.coalesce("component", "id").alias("component"))
+    several = labelled.groupBy("band").agg(F.min("component").alias("low"),
+                                           F.max("component").alias("high")) \
+        .where("low < high").select("band")
+    return labelled.join(several, "band", "left_semi").checkpoint()
+
+
+def _across_classes(apart: DataFrame, sets: DataFrame, cfg: NearDuplicateConfig) -> DataFrame:
+    """Links between different classes of one bucket, checking every such pair on full sets.
+
+    Buckets with equal members are taken once.  A bucket is cut into blocks of
+    at most ``block_bytes`` of shingles and one task compares two blocks, so a
+    crowded bucket spreads over tasks.  Of the links of a document to another
+    class one is returned, which is all that a component needs.
+    """
+    buckets = apart.join(sets.select("id", F.length("shingles").alias("size")), "id") \
+        .groupBy("band").agg(F.count("*").alias("members"),
+                             F.bit_xor(F.xxhash64("id")).alias("who"), F.sum("size").alias("size")) \
+        .groupBy("members", "who", "size").agg(F.min("band").alias("band")) \
+        .select("band", F.ceil(F.col("size") / cfg.block_bytes).cast("int").alias("blocks"))
+    placed = apart.join(buckets, "band").withColumn("own", F.expr("pmod(hash(id), blocks)"))
+    dealt = placed.select("band", "id", "component", "own",
+                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")) \
+        .select("band", "id", "component", F.least("own", "with").alias("low"),
+                F.greatest("own", "with").alias("high")).join(sets, "id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, classes = table["id"].to_numpy(), table["component"].to_numpy()
+        names, owner, counts = np.unique(classes, return_inverse=True, return_counts=True)
+        found = []
+        few = np.flatnonzero(owner != counts.argmax())
+        if len(few):
+            own = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+            sizes = np.array([len(s) for s in own])
+            values = np.concatenate([own[i] for i in few])
+            whose = np.repeat(np.arange(len(few)), sizes[few])
+            order = np.argsort(values, kind="stable")
+            values, whose = values[order], whose[order]
+            for i, shingles in enumerate(own):
+                low = np.searchsorted(values, shingles)
+                count = np.searchsorted(values, shingles, side="right") - low
+                at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+                shared = np.bincount(whose[at], minlength=len(few))
+                alike = (100 * shared >= cfg.percent * (sizes[i] + sizes[few] - shared)) \
+                    & (owner[few] != owner[i])
+                near = few[alike]
+                found += [(ids[i], ids[near[k]])
+                          for k in np.unique(owner[near], return_index=True)[1]]
+        left, right = np.array(found, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": left, "b": right})
+
+    return dealt.select("band", "low", "high", "id", "component", "shingles") \
+        .groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def duplicate_classes(docs: DataFrame,
                       cfg: NearDuplicateConfig = NearDuplicateConfig()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
@@ -214,25 +273,13 @@ def duplicate_classes(docs: DataFrame,
     members = keys.join(crowded, "band").checkpoint()
     sketches = nodes.join(members.select("id").distinct(), "id", "left_semi") \
         .select("id", "n_shingles", "sketch").checkpoint()
-    stars = _alike(members.where("id > first").select(F.col("first").alias("a"),
-                                                      F.col("id").alias("b")), sketches, cfg)
     sets = _sets(docs.select(F.col("doc_id").alias("id"), "text")
                  .join(sketches.select("id"), "id", "left_semi"), cfg).checkpoint()
-    links = _confirmed(stars, sets, cfg).checkpoint()
-    classes = components(links)
 
-    labelled = members.join(classes, "id", "left") \
-        .select("band", "id", F.coalesce("component", "id").alias("component"))
-    split = labelled.groupBy("band").agg(F.min("component").alias("low"),
-                                         F.max("component").alias("high")) \
-        .where("low < high").select("band")
-    apart = labelled.join(split, "band", "left_semi")
-    right = apart.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = (apart.withColumnRenamed("id", "a").join(right, "band")
-            .where("a < b and component <> other").select("a", "b").distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = _confirmed(_alike(rest, sketches, cfg), sets, cfg)
-    classes = components(links.union(more).checkpoint())
+    stars = members.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    links = _confirmed(_alike(stars, sketches, cfg), sets, cfg).checkpoint()
+    apart = _split(members, components(links))
+    classes = components(links.union(_across_classes(apart, sets, cfg)))
 
     named = nodes.select("digest", "id").join(classes, "id", "left") \
         .select("digest", F.coalesce("component", "id").alias("component"))
