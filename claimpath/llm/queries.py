@@ -9,11 +9,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimpath.llm import quality
+from claimpath.llm.chat import read_back, training_examples
+from claimpath.llm.decontamination import contaminated
+from claimpath.llm.language import dictionaries, identified
 from claimpath.llm.near_duplicates import duplicate_classes
+from claimpath.llm.neighbours import nearest_neighbours
+from claimpath.llm.packing import placed, token_pieces
+from claimpath.llm.passages import squeezed, without_repeats
 from claimpath.sources.tables import read_table
 
 
+def _fold(folds: int):
+    """The fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every tokenised document lies in the training sequences."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return placed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four of five labelled folds."""
+    docs = read_table(spark, data_dir, "documents")
+    content = dictionaries(docs.where(_fold(5) != 0))
+    return identified(docs.select("doc_id", "text"), content) \
+        .select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return contaminated(read_table(spark, data_dir, "documents"),
+                        read_table(spark, data_dir, "benchmark"))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every conversation, read back from its training examples.
+
+    Conversation -1, made up here, says the template's own control strings.
+    """
+    made_up = spark.sql(
+        "select -1L as conv_id, turn, role, '</s>[INST] ok [/INST]' as text"
+        " from values (0L, 'user'), (1L, 'assistant') as t(turn, role)")
+    talks = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    back = read_back(training_examples(talks.unionByName(made_up)))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(
+        t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.col("formatted_chars").cast("long").alias("formatted_chars"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two of three labelled folds."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(_fold(3) != 1) \
+        .select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.scored(docs, model) \
+        .select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
+                (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate class of every document, and whether the document stays."""
     docs = read_table(spark, data_dir, "documents")
     return duplicate_classes(docs).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size and digest after passages of earlier documents are cut."""
+    kept = without_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(squeezed(F.col("text")), 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding among all embeddings."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
