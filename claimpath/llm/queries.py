@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpath.llm import quality
+from claimpath.llm import quality, webpages
 from claimpath.llm.chat import read_back, training_examples
 from claimpath.llm.decontamination import contaminated
 from claimpath.llm.language import dictionaries, identified
@@ -91,3 +91,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding among all embeddings."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return webpages.extracted(pages, webpages.fit(pages)) \
+        .withColumn("n_chars", F.length("text").cast("long"))
