@@ -17,6 +17,7 @@ from claimpath.llm.near_duplicates import duplicate_classes
 from claimpath.llm.neighbours import nearest_neighbours
 from claimpath.llm.packing import placed, token_pieces
 from claimpath.llm.passages import squeezed, without_repeats
+from claimpath.llm.substrings import without_repeated_strings
 from claimpath.sources.tables import read_table
 
 
@@ -98,3 +99,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     return webpages.extracted(pages, webpages.fit(pages)) \
         .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size and digest after byte strings of earlier documents are cut."""
+    return without_repeated_strings(read_table(spark, data_dir, "documents")) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -26,7 +26,7 @@ _LOWER[65:91] += 32
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(BASE, -1, 1 << 64)
     return tuple(np.concatenate([np.ones(1, np.uint64),
                                  np.cumprod(np.full(size, b, dtype=np.uint64))])
@@ -110,7 +110,7 @@ def _slice_words(data, offsets, low, high, fold_case) -> Words:
     ends[:-1] &= ~word[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     size = max(SLICE_BYTES, 1 << int(len(part)).bit_length())
-    power, inverse = _powers(size)
+    power, inverse = powers(size)
     terms = np.zeros(len(part) + 1, np.uint64)
     np.cumsum((_LOWER[part] if fold_case else part).astype(np.uint64) * power[:len(part)],
               out=terms[1:])
