@@ -48,6 +48,12 @@ def basket_products(products: DataFrame, cfg: JourneyConfig, scope: str = "all")
     return rows.where(keep)
 
 
+def basket_names(products: DataFrame, cfg: JourneyConfig) -> list[str]:
+    """The product values of the basket, listed or matched by its condition."""
+    rows = basket_products(products, cfg, "basket").select(cfg.product_col).distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
 def basket_claims(src: ClaimSources, cfg: JourneyConfig, scope: str = "basket",
                   small: bool | None = None, membership: bool = False) -> DataFrame:
     """Claims of the basket with a known status and a present final flag.

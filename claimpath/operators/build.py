@@ -73,13 +73,11 @@ def build_journey(spark: SparkSession, src: ClaimSources, cfg: JourneyConfig, ou
     winners = winners_table(src, cfg, lookups).checkpoint(eager=True)
     build = JourneyBuild(out_dir=out_dir, journey_path=f"{out_dir}/{JOURNEY_TABLE}")
     keys = ("patient_id", cfg.product_col)
-    # The winners are clustered by patient (class window), so no reshuffle.
-    write_table(assemble(winners, src, cfg, lookups), build.journey_path, keys,
-                repartition=False)
+    write_table(assemble(winners, src, cfg, lookups), build.journey_path, keys)
     if keep_steps:
         for name, df in step_tables(winners, src, cfg, lookups).items():
             path = f"{out_dir}/{name}"
-            write_table(df, path, ("patient_id",), repartition=False)
+            write_table(df, path, ("patient_id",))
             build.step_paths[name] = path
     if tracker_path is not None:
         append_tracker(step_counts(winners, cfg), tracker_path, at)

@@ -66,7 +66,7 @@ def _failure_reason(known_ndc: Column) -> Column:
             .when(~F.coalesce(F.col("claim_typ").isin(*statuses), F.lit(False)),
                   F.lit("BAD_STATUS"))
             .when(F.col("encounter_final_claim_yn").isNull(), F.lit("BAD_FINAL_FLAG"))
-            .when(ndc.isNull() | ~ndc.rlike("^[0-9]{11}$"), F.lit("BAD_NDC"))
+            .when(ndc.isNull() | (F.length(ndc) != 11) | ~ndc.rlike("^[0-9]{11}"), F.lit("BAD_NDC"))
             .when(~known_ndc, F.lit("UNKNOWN_NDC")))
 
 

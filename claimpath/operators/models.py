@@ -99,11 +99,11 @@ def rejection_model(src: ClaimSources, cfg: JourneyConfig,
 
 
 def nbrx_forecast(journey: DataFrame, cfg: JourneyConfig, horizon: int = 6,
-                  history: int = 24, months_held_out: int = 0) -> DataFrame:
+                  months_held_out: int = 0) -> DataFrame:
     """Linear-trend forecast of monthly new-to-brand fills per product.
 
-    Per product, a least-squares line through the last ``history`` months
-    (zero months included) up to the last month of the data, projected
+    Per product, a least-squares line through all months from its first fill
+    (zero months included) to the last month of the data, projected
     ``horizon`` months ahead and floored at zero.  ``months_held_out`` ends
     the history that many months earlier, for back-testing.  The fit is a
     handful of sums per product, computed in one aggregate.
@@ -114,9 +114,8 @@ def nbrx_forecast(journey: DataFrame, cfg: JourneyConfig, horizon: int = 6,
     end = F.add_months(last, -months_held_out)
     span = monthly.groupBy(prod).agg(F.min("fill_month").alias("lo"))
     grid = (span.where(F.col("lo") <= end)
-            .select(prod, F.explode(F.sequence(
-                F.greatest("lo", F.add_months(end, -(history - 1))), end,
-                F.expr("INTERVAL 1 MONTH"))).alias("fill_month")))
+            .select(prod, F.explode(F.sequence("lo", end, F.expr("INTERVAL 1 MONTH")))
+                    .alias("fill_month")))
     series = (grid.join(monthly, [prod, "fill_month"], "left")
               .select(prod, "fill_month",
                       F.coalesce("nbrx_count", F.lit(0)).cast("double").alias("y"),
@@ -138,15 +137,14 @@ def nbrx_forecast(journey: DataFrame, cfg: JourneyConfig, horizon: int = 6,
         .alias("forecast_nbrx"))
 
 
-def nbrx_forecast_backtest(journey: DataFrame, cfg: JourneyConfig, horizon: int = 6,
-                           history: int = 24) -> DataFrame:
+def nbrx_forecast_backtest(journey: DataFrame, cfg: JourneyConfig, horizon: int = 6) -> DataFrame:
     """The forecast made ``horizon`` months before the data ends, beside what happened.
 
     Columns add ``actual_nbrx`` (new-to-brand fills that month, zero if
     none) and ``abs_error``, so the forecast's accuracy can be tracked.
     """
     prod = cfg.product_col
-    forecast = nbrx_forecast(journey, cfg, horizon, history, months_held_out=horizon)
+    forecast = nbrx_forecast(journey, cfg, horizon, months_held_out=horizon)
     actual = nbrx_monthly_by_product(journey, cfg).select(
         prod, F.col("fill_month").alias("forecast_month"), "nbrx_count")
     out = forecast.join(actual, [prod, "forecast_month"], "left").withColumn(

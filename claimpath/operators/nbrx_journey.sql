@@ -1,189 +1,120 @@
--- New-to-brand journey of the study basket, written independently with
--- row_number() winners and explicit joins, as a check of the Spark plan.
-WITH basket AS (
-    SELECT c.*, p.product_group,
-           strftime(c.svc_dt, '%Y-%m-%d') || '-'
-           || CASE WHEN c.claim_typ = 'RJ' THEN '1' WHEN c.claim_typ = 'RV' THEN '2'
-                   WHEN c.claim_typ = 'PD' THEN '3' ELSE '4' END
-           || CASE WHEN c.encounter_final_claim_yn = 'Y' THEN '1'
-                   WHEN c.encounter_final_claim_yn = 'N' THEN '2' ELSE '3' END
-           || '-' || CAST(c.prim_claim_id AS VARCHAR) AS seq
-    FROM rx_claims c
-    JOIN ndc_products p ON c.ndc_cd = p.ndc
-    WHERE p.product_group IN ('ALDORIN', 'ALDORIN XR', 'BRENTAVO', 'CALMEXA', 'DORVIZA', 'METRALON')
-      AND c.claim_typ IN ('RJ', 'RV', 'PD')
-      AND c.encounter_final_claim_yn IS NOT NULL
-),
-win_rx AS (
-    SELECT * FROM (
-        SELECT b.*, row_number() OVER (PARTITION BY patient_id, product_group
-                                       ORDER BY seq, load_ts) AS rn
-        FROM basket b
-        WHERE claim_typ IN ('RJ', 'RV', 'PD') AND seq IS NOT NULL AND patient_id IS NOT NULL
-    ) WHERE rn = 1
-),
-flag_rx AS (
-    SELECT patient_id, seq,
-           CASE WHEN seq = min(seq) OVER (PARTITION BY patient_id) THEN 'Y' ELSE 'N' END AS flag
-    FROM (SELECT patient_id, product_group, min(seq) AS seq FROM basket
-          WHERE claim_typ IN ('RJ', 'RV', 'PD') GROUP BY patient_id, product_group)
-    WHERE patient_id IS NOT NULL
-),
-det_rx AS (
-    SELECT w.*, g.lifecycle_status, g.plan_lvl, g.pt_fin_data_lvl, g.cob_yn, ph.chnl_cd,
-           CASE WHEN w.reject_cd IN ('69', '76', '56', 'N8') AND w.rjct_rsn_2_cd IS NOT NULL
-                     AND w.rjct_rsn_2_cd NOT IN ('69', '76', '56', 'N8') THEN w.rjct_rsn_2_cd
-                WHEN w.reject_cd IN ('69', '76', '56', 'N8') AND w.rjct_rsn_3_cd IS NOT NULL
-                     AND w.rjct_rsn_3_cd NOT IN ('69', '76', '56', 'N8') THEN w.rjct_rsn_3_cd
-                ELSE w.reject_cd END AS resolved_rej
-    FROM win_rx w
-    LEFT JOIN data_grades g ON w.data_grade = g.data_grade
-    LEFT JOIN pharmacies ph ON w.pharmacy_id = ph.pharmacy_id
-),
-win_appr AS (
-    SELECT * FROM (
-        SELECT b.*, row_number() OVER (PARTITION BY patient_id, product_group
-                                       ORDER BY seq, load_ts) AS rn
-        FROM basket b
-        WHERE claim_typ IN ('RV', 'PD') AND seq IS NOT NULL AND patient_id IS NOT NULL
-    ) WHERE rn = 1
-),
-flag_appr AS (
-    SELECT patient_id, seq,
-           CASE WHEN seq = min(seq) OVER (PARTITION BY patient_id) THEN 'Y' ELSE 'N' END AS flag
-    FROM (SELECT patient_id, product_group, min(seq) AS seq FROM basket
-          WHERE claim_typ IN ('RV', 'PD') GROUP BY patient_id, product_group)
-    WHERE patient_id IS NOT NULL
-),
-det_appr AS (
-    SELECT w.*, g.lifecycle_status, g.plan_lvl, g.pt_fin_data_lvl, g.cob_yn, ph.chnl_cd,
-           CASE WHEN w.reject_cd IN ('69', '76', '56', 'N8') AND w.rjct_rsn_2_cd IS NOT NULL
-                     AND w.rjct_rsn_2_cd NOT IN ('69', '76', '56', 'N8') THEN w.rjct_rsn_2_cd
-                WHEN w.reject_cd IN ('69', '76', '56', 'N8') AND w.rjct_rsn_3_cd IS NOT NULL
-                     AND w.rjct_rsn_3_cd NOT IN ('69', '76', '56', 'N8') THEN w.rjct_rsn_3_cd
-                ELSE w.reject_cd END AS resolved_rej
-    FROM win_appr w
-    LEFT JOIN data_grades g ON w.data_grade = g.data_grade
-    LEFT JOIN pharmacies ph ON w.pharmacy_id = ph.pharmacy_id
-),
-win_fill AS (
-    SELECT * FROM (
-        SELECT b.*, row_number() OVER (PARTITION BY patient_id, product_group
-                                       ORDER BY seq, load_ts) AS rn
-        FROM basket b
-        WHERE claim_typ IN ('PD') AND seq IS NOT NULL AND patient_id IS NOT NULL
-    ) WHERE rn = 1
-),
-flag_fill AS (
-    SELECT patient_id, seq,
-           CASE WHEN seq = min(seq) OVER (PARTITION BY patient_id) THEN 'Y' ELSE 'N' END AS flag
-    FROM (SELECT patient_id, product_group, min(seq) AS seq FROM basket
-          WHERE claim_typ IN ('PD') GROUP BY patient_id, product_group)
-    WHERE patient_id IS NOT NULL
-),
-det_fill AS (
-    SELECT w.*, g.lifecycle_status, g.plan_lvl, g.pt_fin_data_lvl, g.cob_yn, ph.chnl_cd,
-           CASE WHEN w.reject_cd IN ('69', '76', '56', 'N8') AND w.rjct_rsn_2_cd IS NOT NULL
-                     AND w.rjct_rsn_2_cd NOT IN ('69', '76', '56', 'N8') THEN w.rjct_rsn_2_cd
-                WHEN w.reject_cd IN ('69', '76', '56', 'N8') AND w.rjct_rsn_3_cd IS NOT NULL
-                     AND w.rjct_rsn_3_cd NOT IN ('69', '76', '56', 'N8') THEN w.rjct_rsn_3_cd
-                ELSE w.reject_cd END AS resolved_rej
-    FROM win_fill w
-    LEFT JOIN data_grades g ON w.data_grade = g.data_grade
-    LEFT JOIN pharmacies ph ON w.pharmacy_id = ph.pharmacy_id
+-- The journey by one aggregate: each milestone is the claim with the smallest
+-- sequence key among those that count for it, kept whole.
+WITH attempts AS (
+    SELECT claims.* REPLACE (coalesce(load_ts, TIMESTAMP '1970-01-01') AS load_ts), product_group,
+           lifecycle_status, plan_lvl, pt_fin_data_lvl, cob_yn, chnl_cd,
+           concat_ws('-', strftime(svc_dt, '%Y-%m-%d'),
+                     list_position(['RJ', 'RV', 'PD'], claim_typ)
+                     || coalesce(nullif(list_position(['Y', 'N'], encounter_final_claim_yn), 0), 3)::VARCHAR,
+                     prim_claim_id) AS seq,
+           coalesce(if(reject_cd IN ('69', '76', '56', 'N8'), list_filter(
+               [rjct_rsn_2_cd, rjct_rsn_3_cd], lambda r: r NOT IN ('69', '76', '56', 'N8'))[1], NULL),
+               reject_cd) AS reject
+    FROM rx_claims AS claims
+    JOIN ndc_products ON ndc = ndc_cd
+    LEFT JOIN data_grades USING (data_grade)
+    LEFT JOIN pharmacies USING (pharmacy_id)
+    WHERE product_group IN ('ALDORIN', 'ALDORIN XR', 'BRENTAVO', 'CALMEXA', 'DORVIZA', 'METRALON')
+      AND claim_typ IN ('RJ', 'RV', 'PD') AND encounter_final_claim_yn IS NOT NULL
+      AND patient_id IS NOT NULL AND svc_dt IS NOT NULL AND prim_claim_id IS NOT NULL
+), milestones AS (
+    SELECT patient_id, product_group,
+           min_by(attempts, seq || load_ts) AS rx,
+           min_by(attempts, seq || load_ts) FILTER (claim_typ <> 'RJ') AS approval,
+           min_by(attempts, seq || load_ts) FILTER (claim_typ = 'PD') AS fill
+    FROM attempts
+    GROUP BY ALL
 )
 SELECT
-    CAST((SELECT min(svc_dt) FROM rx_claims) AS TIMESTAMP) AS min_fact_date,
-    CAST((SELECT max(svc_dt) FROM rx_claims) AS TIMESTAMP) AS max_fact_date,
-    a.patient_id,
-    a.pharmacy_id,
-    a.provider_id,
-    a.product_group,
-    a.ndc_cd,
-    a.svc_dt AS first_rx_date,
-    a.seq AS first_rx_seq,
-    a.data_grade AS first_rx_data_grade,
-    a.claim_typ AS first_rx_status,
-    a.resolved_rej AS first_rx_rej_code,
-    a.prim_plan_key AS first_rx_prim_plan_key,
-    a.days_supply_cnt AS first_rx_days_supply_cnt,
-    a.dspnsd_qty AS first_rx_dspnsd_qty,
-    a.std_copay AS first_rx_std_copay,
-    a.prim_pat_pay_amt AS first_rx_prim_copay,
-    a.prim_pat_pay_amt_30 AS first_rx_prim_copay_30,
-    a.prim_pat_pay_amt_index AS first_rx_prim_copay_index,
-    a.prim_pat_pay_amt_30_index AS first_rx_prim_copay_30_index,
-    a.final_opc AS first_rx_opc,
-    a.final_opc_30 AS first_rx_opc_30,
-    a.final_opc_index AS first_rx_opc_index,
-    a.final_opc_30_index AS first_rx_opc_30_index,
-    a.rxs_30 AS first_rx_rxs_30,
-    a.sec_plan_key AS first_rx_sec_plan_key,
-    a.lifecycle_status AS first_rx_lifecycle_status,
-    a.plan_lvl AS first_rx_plan_lvl,
-    a.pt_fin_data_lvl AS first_rx_pt_fin_data_lvl,
-    a.cob_yn AS first_rx_cob_yn,
-    a.chnl_cd AS first_rx_chnl_cd,
-    a.provider_id AS first_rx_provider_id,
-    a.supplier_id AS first_rx_supplier_id,
-    b.svc_dt AS first_appr_date,
-    b.seq AS first_appr_seq,
-    b.data_grade AS first_appr_data_grade,
-    b.claim_typ AS first_appr_status,
-    b.prim_plan_key AS first_appr_prim_plan_key,
-    b.days_supply_cnt AS first_appr_days_supply_cnt,
-    b.dspnsd_qty AS first_appr_dspnsd_qty,
-    b.std_copay AS first_appr_std_copay,
-    b.prim_pat_pay_amt AS first_appr_prim_copay,
-    b.prim_pat_pay_amt_30 AS first_appr_prim_copay_30,
-    b.prim_pat_pay_amt_index AS first_appr_prim_copay_index,
-    b.prim_pat_pay_amt_30_index AS first_appr_prim_copay_30_index,
-    b.final_opc AS first_appr_opc,
-    b.final_opc_30 AS first_appr_opc_30,
-    b.final_opc_index AS first_appr_opc_index,
-    b.final_opc_30_index AS first_appr_opc_30_index,
-    b.rxs_30 AS first_appr_rxs_30,
-    b.sec_plan_key AS first_appr_sec_plan_key,
-    b.lifecycle_status AS first_appr_lifecycle_status,
-    b.plan_lvl AS first_appr_plan_lvl,
-    b.pt_fin_data_lvl AS first_appr_pt_fin_data_lvl,
-    b.cob_yn AS first_appr_cob_yn,
-    b.chnl_cd AS first_appr_chnl_cd,
-    b.provider_id AS first_appr_provider_id,
-    b.supplier_id AS first_appr_supplier_id,
-    CAST(date_diff('day', a.svc_dt, b.svc_dt) AS INTEGER) AS days_rx_to_appr,
-    c.svc_dt AS first_fill_date,
-    c.seq AS first_fill_seq,
-    c.data_grade AS first_fill_data_grade,
-    c.prim_plan_key AS first_fill_prim_plan_key,
-    c.days_supply_cnt AS first_fill_days_supply_cnt,
-    c.dspnsd_qty AS first_fill_dspnsd_qty,
-    c.std_copay AS first_fill_std_copay,
-    c.prim_pat_pay_amt AS first_fill_prim_copay,
-    c.prim_pat_pay_amt_30 AS first_fill_prim_copay_30,
-    c.prim_pat_pay_amt_index AS first_fill_prim_copay_index,
-    c.prim_pat_pay_amt_30_index AS first_fill_prim_copay_30_index,
-    c.final_opc AS first_fill_opc,
-    c.final_opc_30 AS first_fill_opc_30,
-    c.final_opc_index AS first_fill_opc_index,
-    c.final_opc_30_index AS first_fill_opc_30_index,
-    c.rxs_30 AS first_fill_rxs_30,
-    c.sec_plan_key AS first_fill_sec_plan_key,
-    c.lifecycle_status AS first_fill_lifecycle_status,
-    c.plan_lvl AS first_fill_plan_lvl,
-    c.pt_fin_data_lvl AS first_fill_pt_fin_data_lvl,
-    c.cob_yn AS first_fill_cob_yn,
-    c.chnl_cd AS first_fill_chnl_cd,
-    c.provider_id AS first_fill_provider_id,
-    c.supplier_id AS first_fill_supplier_id,
-    CAST(date_diff('day', a.svc_dt, c.svc_dt) AS INTEGER) AS days_rx_to_fill,
-    CAST(date_diff('day', b.svc_dt, c.svc_dt) AS INTEGER) AS days_appr_to_fill,
-    n1.flag AS new_to_class_rx_flag,
-    n2.flag AS new_to_class_appr_flag,
-    n3.flag AS new_to_class_fill_flag
-FROM det_rx a
-LEFT JOIN det_appr b ON a.patient_id = b.patient_id AND a.product_group = b.product_group
-LEFT JOIN det_fill c ON a.patient_id = c.patient_id AND a.product_group = c.product_group
-LEFT JOIN flag_rx n1 ON a.patient_id = n1.patient_id AND a.seq = n1.seq
-LEFT JOIN flag_appr n2 ON a.patient_id = n2.patient_id AND b.seq = n2.seq
-LEFT JOIN flag_fill n3 ON a.patient_id = n3.patient_id AND c.seq = n3.seq
+    (SELECT min(svc_dt)::TIMESTAMP FROM rx_claims) AS min_fact_date,
+    (SELECT max(svc_dt)::TIMESTAMP FROM rx_claims) AS max_fact_date,
+    patient_id,
+    rx.pharmacy_id,
+    rx.provider_id,
+    product_group,
+    rx.ndc_cd,
+    rx.svc_dt AS first_rx_date,
+    rx.seq AS first_rx_seq,
+    rx.data_grade AS first_rx_data_grade,
+    rx.claim_typ AS first_rx_status,
+    rx.reject AS first_rx_rej_code,
+    rx.prim_plan_key AS first_rx_prim_plan_key,
+    rx.days_supply_cnt AS first_rx_days_supply_cnt,
+    rx.dspnsd_qty AS first_rx_dspnsd_qty,
+    rx.std_copay AS first_rx_std_copay,
+    rx.prim_pat_pay_amt AS first_rx_prim_copay,
+    rx.prim_pat_pay_amt_30 AS first_rx_prim_copay_30,
+    rx.prim_pat_pay_amt_index AS first_rx_prim_copay_index,
+    rx.prim_pat_pay_amt_30_index AS first_rx_prim_copay_30_index,
+    rx.final_opc AS first_rx_opc,
+    rx.final_opc_30 AS first_rx_opc_30,
+    rx.final_opc_index AS first_rx_opc_index,
+    rx.final_opc_30_index AS first_rx_opc_30_index,
+    rx.rxs_30 AS first_rx_rxs_30,
+    rx.sec_plan_key AS first_rx_sec_plan_key,
+    rx.lifecycle_status AS first_rx_lifecycle_status,
+    rx.plan_lvl AS first_rx_plan_lvl,
+    rx.pt_fin_data_lvl AS first_rx_pt_fin_data_lvl,
+    rx.cob_yn AS first_rx_cob_yn,
+    rx.chnl_cd AS first_rx_chnl_cd,
+    rx.provider_id AS first_rx_provider_id,
+    rx.supplier_id AS first_rx_supplier_id,
+    approval.svc_dt AS first_appr_date,
+    approval.seq AS first_appr_seq,
+    approval.data_grade AS first_appr_data_grade,
+    approval.claim_typ AS first_appr_status,
+    approval.prim_plan_key AS first_appr_prim_plan_key,
+    approval.days_supply_cnt AS first_appr_days_supply_cnt,
+    approval.dspnsd_qty AS first_appr_dspnsd_qty,
+    approval.std_copay AS first_appr_std_copay,
+    approval.prim_pat_pay_amt AS first_appr_prim_copay,
+    approval.prim_pat_pay_amt_30 AS first_appr_prim_copay_30,
+    approval.prim_pat_pay_amt_index AS first_appr_prim_copay_index,
+    approval.prim_pat_pay_amt_30_index AS first_appr_prim_copay_30_index,
+    approval.final_opc AS first_appr_opc,
+    approval.final_opc_30 AS first_appr_opc_30,
+    approval.final_opc_index AS first_appr_opc_index,
+    approval.final_opc_30_index AS first_appr_opc_30_index,
+    approval.rxs_30 AS first_appr_rxs_30,
+    approval.sec_plan_key AS first_appr_sec_plan_key,
+    approval.lifecycle_status AS first_appr_lifecycle_status,
+    approval.plan_lvl AS first_appr_plan_lvl,
+    approval.pt_fin_data_lvl AS first_appr_pt_fin_data_lvl,
+    approval.cob_yn AS first_appr_cob_yn,
+    approval.chnl_cd AS first_appr_chnl_cd,
+    approval.provider_id AS first_appr_provider_id,
+    approval.supplier_id AS first_appr_supplier_id,
+    CAST(date_diff('day', rx.svc_dt, approval.svc_dt) AS INTEGER) AS days_rx_to_appr,
+    fill.svc_dt AS first_fill_date,
+    fill.seq AS first_fill_seq,
+    fill.data_grade AS first_fill_data_grade,
+    fill.prim_plan_key AS first_fill_prim_plan_key,
+    fill.days_supply_cnt AS first_fill_days_supply_cnt,
+    fill.dspnsd_qty AS first_fill_dspnsd_qty,
+    fill.std_copay AS first_fill_std_copay,
+    fill.prim_pat_pay_amt AS first_fill_prim_copay,
+    fill.prim_pat_pay_amt_30 AS first_fill_prim_copay_30,
+    fill.prim_pat_pay_amt_index AS first_fill_prim_copay_index,
+    fill.prim_pat_pay_amt_30_index AS first_fill_prim_copay_30_index,
+    fill.final_opc AS first_fill_opc,
+    fill.final_opc_30 AS first_fill_opc_30,
+    fill.final_opc_index AS first_fill_opc_index,
+    fill.final_opc_30_index AS first_fill_opc_30_index,
+    fill.rxs_30 AS first_fill_rxs_30,
+    fill.sec_plan_key AS first_fill_sec_plan_key,
+    fill.lifecycle_status AS first_fill_lifecycle_status,
+    fill.plan_lvl AS first_fill_plan_lvl,
+    fill.pt_fin_data_lvl AS first_fill_pt_fin_data_lvl,
+    fill.cob_yn AS first_fill_cob_yn,
+    fill.chnl_cd AS first_fill_chnl_cd,
+    fill.provider_id AS first_fill_provider_id,
+    fill.supplier_id AS first_fill_supplier_id,
+    CAST(date_diff('day', rx.svc_dt, fill.svc_dt) AS INTEGER) AS days_rx_to_fill,
+    CAST(date_diff('day', approval.svc_dt, fill.svc_dt) AS INTEGER) AS days_appr_to_fill,
+    CASE rx.seq WHEN min(rx.seq) OVER patient THEN 'Y' ELSE 'N' END AS new_to_class_rx_flag,
+    CASE WHEN approval IS NOT NULL THEN if(approval.seq = min(approval.seq) OVER patient, 'Y', 'N') END
+        AS new_to_class_appr_flag,
+    CASE WHEN fill IS NOT NULL THEN if(fill.seq = min(fill.seq) OVER patient, 'Y', 'N') END
+        AS new_to_class_fill_flag
+FROM milestones
+WINDOW patient AS (PARTITION BY patient_id)

@@ -23,7 +23,6 @@ fill, and every day-level aggregate combines map-side.
 
 from __future__ import annotations
 
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,10 +66,10 @@ def paid_fills(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
                   .agg(F.max(F.struct("load_ts", "patient_id", cfg.product_col, "svc_dt",
                                       supply_days().alias("s"))).alias("c"))
                   .select("prim_claim_id", "c.*"))
-    # ``newest`` has a row per claim, so it is never broadcast.  A delivery is
+    # ``newest`` has a row per claim, so it is never broadcast or hashed in memory.  A delivery is
     # never newer than the newest, so ``>=`` means equal; it keeps the join on
     # the claim id alone, where both sides are already partitioned.
-    current = (candidates.join(newest.hint("shuffle_hash"), "prim_claim_id")
+    current = (candidates.join(newest.hint("merge"), "prim_claim_id")
                .where(F.col("load_ts") >= F.col("_newest")))
     return current.select("patient_id", cfg.product_col, "svc_dt",
                           F.col("prim_claim_id").cast("string").alias("claim_key"), "s")
@@ -180,42 +179,44 @@ def refill_gap_distribution(days: DataFrame, cfg: JourneyConfig) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("pairs")))
 
 
-def concomitant_use(days: DataFrame, cfg: JourneyConfig, min_days: int = 30) -> DataFrame:
-    """Patients with two basket products on hand together for ``min_days`` days.
+def concomitant_use(days: DataFrame, products: list[str], cfg: JourneyConfig,
+                    min_days: int = 30) -> DataFrame:
+    """Patients with two of ``products`` on hand together for ``min_days`` days.
 
-    Each product gets one bit; coverage spans become +bit/-bit events per
-    patient and day, a running sum gives the set of products on hand in
-    each segment, and segment lengths are added up per pair of products.
-    Pairs come from the basket, not from the rows.
+    Each product gets one bit of as many 62-bit masks as it takes; coverage
+    spans become +bit/-bit events per patient and day, running sums give the
+    products on hand in each segment, and segment lengths are added up per pair
+    of products held.  Fewer than two products give no rows.
     """
     prod = cfg.product_col
-    products = sorted(cfg.basket)
-    if len(products) > 62:
-        raise ValueError("concomitant use supports baskets of up to 62 products")
-    bit = F.lit(0).cast("long")
-    for i, p in enumerate(products):
-        bit = F.when(F.col(prod) == p, F.lit(1 << i).cast("long")).otherwise(bit)
-    spans = days.select("patient_id", bit.alias("bit"), "cov_start", "cov_end")
-    events = spans.select("patient_id", F.explode(F.array(
-        F.struct(F.col("cov_start").alias("day"), F.col("bit").alias("delta")),
-        F.struct(F.date_add("cov_end", 1).alias("day"), (-F.col("bit")).alias("delta")),
-    )).alias("e")).select("patient_id", "e.day", "e.delta")
-    per_day = events.groupBy("patient_id", "day").agg(F.sum("delta").alias("delta"))
+    names = sorted(products) or [""]
+    known = F.array(*[F.struct(F.lit(p).alias("name"), F.lit(i // 62).alias("mask"),
+                               F.lit(1 << (i % 62)).cast("long").alias("bit"))
+                      for i, p in enumerate(names)])
+    masks = range(-(-len(names) // 62))
+    own = F.get(F.filter(known, lambda k: k["name"] == F.col(prod)), F.lit(0))
+    spans = days.select("patient_id", own.alias("own"), "cov_start", "cov_end") \
+        .where(F.col("own").isNotNull())
+    events = spans.select("patient_id", "own", F.explode(F.array(
+        F.struct(F.col("cov_start").alias("day"), F.col("own.bit").alias("delta")),
+        F.struct(F.date_add("cov_end", 1).alias("day"), (-F.col("own.bit")).alias("delta")),
+    )).alias("e"))
+    per_day = events.groupBy("patient_id", F.col("e.day").alias("day")).agg(
+        *[F.sum(F.when(F.col("own.mask") == m, F.col("e.delta")).otherwise(0)).alias(f"m{m}")
+          for m in masks])
     w = Window.partitionBy("patient_id").orderBy("day")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     segments = per_day.select(
-        "patient_id",
-        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("mask"),
+        "patient_id", F.array(*[F.sum(f"m{m}").over(running) for m in masks]).alias("on_hand"),
         F.datediff(F.lead("day").over(w), F.col("day")).alias("len"))
-    pairs = F.array(*[F.struct(F.lit(a).alias("product_a"), F.lit(b).alias("product_b"),
-                               F.lit((1 << products.index(a)) | (1 << products.index(b)))
-                               .cast("long").alias("bits"))
-                      for a, b in combinations(products, 2)])
-    both = segments.where(F.col("len").isNotNull()).select(
-        "patient_id", "len",
-        F.explode(F.filter(pairs, lambda p: (F.col("mask").bitwiseAND(p["bits"]) == p["bits"])))
-        .alias("pair"))
-    per_patient = (both.groupBy("patient_id", "pair.product_a", "pair.product_b")
+    held = F.filter(known, lambda k: F.element_at("on_hand", k["mask"] + 1)
+                    .bitwiseAND(k["bit"]) != 0)
+    both = (segments.where(F.col("len").isNotNull()).select("patient_id", "len", held.alias("held"))
+            .where(F.size("held") > 1)
+            .select("patient_id", "len", "held", F.explode("held.name").alias("product_a"))
+            .select("patient_id", "len", "product_a", F.explode("held.name").alias("product_b"))
+            .where("product_a < product_b"))
+    per_patient = (both.groupBy("patient_id", "product_a", "product_b")
                    .agg(F.sum("len").alias("days"))
                    .where(F.col("days") >= min_days))
     return (per_patient.groupBy("product_a", "product_b")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimpath.config import DISTRIBUTION_REJECT_CODES, JourneyConfig
 from claimpath.operators import approx, feed, models, quality, reports, therapy
 from claimpath.operators.basket import basket_claims as _basket_claims
+from claimpath.operators.basket import basket_names
 from claimpath.operators.basket import brand_generic_flag as _brand_generic_flag
 from claimpath.operators.basket import claim_enrichment as _claim_enrichment
 from claimpath.operators.build import build_journey, drop_intermediates, step_table_names
@@ -233,8 +234,7 @@ def journey_write(spark, data_dir):
     then reads it back."""
     cfg = study_config()
     path = f"{run_dir(spark, 'journey_write')}/nbrx_journey"
-    write_table(_journey(spark, data_dir, cfg), path, ("patient_id", cfg.product_col),
-                repartition=False)
+    write_table(_journey(spark, data_dir, cfg), path, ("patient_id", cfg.product_col))
     return spark.read.parquet(path)
 
 
@@ -344,8 +344,9 @@ def refill_gap_distribution(spark, data_dir):
 
 def concomitant_use(spark, data_dir):
     """Patients with two basket products on hand together for thirty days."""
-    _, cfg, fills = _fills(spark, data_dir)
-    return therapy.concomitant_use(therapy.coverage_days(fills, cfg), cfg)
+    src, cfg, fills = _fills(spark, data_dir)
+    return therapy.concomitant_use(therapy.coverage_days(fills, cfg),
+                                   basket_names(src.products, cfg), cfg)
 
 
 def cohort_retention(spark, data_dir):

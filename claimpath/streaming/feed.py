@@ -3,13 +3,8 @@
 The feed lands as Parquet files in a folder, one file (or a few) per load,
 and is read as a stream in arrival order.  Each job keeps its state in the
 checkpoint folder, so a stopped job restarts where it left off without
-losing or double counting rows.  Sinks are idempotent: the file sink logs
-committed batches, and ``foreachBatch`` sinks write a folder per batch id
-that a replayed batch overwrites.
-
-``load_ts`` is a local time without zone; watermarks need a zoned
-timestamp, so the jobs carry ``_event_ts`` (the same instant, as a
-timestamp) next to it and drop it on output.
+losing or double counting rows.  Sinks are idempotent: they write a folder per
+batch id that a replayed batch overwrites.
 """
 
 from __future__ import annotations
@@ -23,17 +18,10 @@ from claimpath.config import PAID, JourneyConfig
 from claimpath.functions.codes import month_start
 from claimpath.functions.joins import sized
 from claimpath.operators.basket import basket_products
-from claimpath.operators.feed import DELIVERY_KEY, claims_latest_version, load_lag_days
+from claimpath.operators.feed import DELIVERY_KEY, claims_dedup, claims_latest_version, load_lag_days
+from claimpath.operators.tables import path_exists
 from claimpath.sources.schemas import CLAIMS_SCHEMA
 
-EVENT_TS = "_event_ts"
-
-# Output folders written per batch: the batch id is a partition column.
-LATE_MONTHS_SCHEMA = T.StructType([
-    T.StructField("svc_month", T.DateType()), T.StructField("claim_rows", T.LongType()),
-    T.StructField("late_rows", T.LongType()), T.StructField("batch_id", T.LongType())])
-
-
 def discovery_schema(cfg: JourneyConfig) -> T.StructType:
     return T.StructType([
         T.StructField("patient_id", T.LongType()), T.StructField(cfg.product_col, T.StringType()),
@@ -41,21 +29,10 @@ def discovery_schema(cfg: JourneyConfig) -> T.StructType:
 
 
 def claims_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream, oldest files first, with an event-time column."""
-    stream = (spark.readStream.schema(CLAIMS_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
-    return stream.withColumn(EVENT_TS, F.col("load_ts").cast("timestamp"))
-
-
-def distinct_deliveries(stream: DataFrame, late_delay: str) -> DataFrame:
-    """Drops redelivered copies across batches.
-
-    State holds the keys seen within ``late_delay`` of the newest load time;
-    older keys are evicted, so state stays bounded on an ordered feed.
-    """
-    return (stream.withWatermark(EVENT_TS, late_delay)
-            .dropDuplicates([*DELIVERY_KEY, EVENT_TS]))
+    """The landing folder as a stream, oldest files first."""
+    return (spark.readStream.schema(CLAIMS_SCHEMA)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(landing))
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
@@ -78,16 +55,44 @@ def _batch_folder(out_dir: str):
 
 # Dedup --------------------------------------------------------------------------
 
+def _append_new_deliveries(spark: SparkSession, table: str, columns: list[str]):
+    """A ``foreachBatch`` sink that appends deliveries which ``table`` does not hold yet.
+
+    Copies of a delivery share its load time, so only the batch's load months of
+    the table are read, however old they are.  A replayed batch replaces what
+    its own earlier attempt wrote.
+    """
+    month = F.coalesce(F.date_format("load_ts", "yyyyMM").cast("int"), F.lit(0))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = claims_dedup(batch.select(*columns)).withColumn("load_month", month)
+        if path_exists(spark, table):
+            months = [r[0] for r in new.select("load_month").distinct().collect()]
+            seen = (spark.read.schema(_stored(columns)).parquet(table)
+                    .where(F.col("load_month").isin(months) & (F.col("batch_id") != batch_id))
+                    .select(*[F.col(k).alias(f"_{k}") for k in DELIVERY_KEY]))
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DELIVERY_KEY]
+            new = new.join(seen, same[0] & same[1], "left_anti")
+        new.write.mode("overwrite").partitionBy("load_month").parquet(f"{table}/batch_id={batch_id}")
+
+    return write
+
+
+def _stored(columns: list[str]) -> T.StructType:
+    return T.StructType([CLAIMS_SCHEMA[c] for c in columns] + [
+        T.StructField("batch_id", T.LongType()), T.StructField("load_month", T.IntegerType())])
+
+
 def dedup_writer(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                 late_delay: str = "7 days", max_files_per_trigger: int = 1) -> DataStreamWriter:
-    """Appends each distinct delivery once to the Parquet table ``table``."""
-    rows = distinct_deliveries(claims_stream(spark, landing, max_files_per_trigger), late_delay)
-    return (rows.drop(EVENT_TS).writeStream.format("parquet").outputMode("append")
-            .option("path", table).option("checkpointLocation", checkpoint))
+                 max_files_per_trigger: int = 1) -> DataStreamWriter:
+    """Appends each distinct delivery once to the Parquet table ``table``, however late it lands."""
+    return (claims_stream(spark, landing, max_files_per_trigger).writeStream
+            .foreachBatch(_append_new_deliveries(spark, table, CLAIMS_SCHEMA.names))
+            .option("checkpointLocation", checkpoint))
 
 
 def read_dedup(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(table)
+    return spark.read.schema(_stored(CLAIMS_SCHEMA.names)).parquet(table).select(*CLAIMS_SCHEMA.names)
 
 
 # Current state --------------------------------------------------------------------
@@ -101,7 +106,7 @@ def current_state_writer(spark: SparkSession, landing: str, changes: str, checkp
     batches, so a later delivery replaces an earlier one and an older
     delivery arriving late never replaces a newer one.
     """
-    stream = claims_stream(spark, landing, max_files_per_trigger).drop(EVENT_TS)
+    stream = claims_stream(spark, landing, max_files_per_trigger)
     write = _batch_folder(changes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -121,30 +126,23 @@ def compact_current_state(spark: SparkSession, changes: str, table: str) -> Data
 
 # Late claims ------------------------------------------------------------------------
 
-def late_claims_writer(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                       late_after_days: int = 30, late_delay: str = "7 days",
-                       max_files_per_trigger: int = 1) -> DataStreamWriter:
-    """Per service month: distinct deliveries and those loaded late.
+LATE_COLUMNS = [*DELIVERY_KEY, "svc_dt"]
 
-    The aggregate keeps one row per service month in state and is emitted
-    whole each batch, so months touched by late rows are updated however
-    old they are.
-    """
-    rows = distinct_deliveries(claims_stream(spark, landing, max_files_per_trigger), late_delay)
-    counts = (rows.where(F.col("svc_dt").isNotNull())
-              .groupBy(month_start("svc_dt").alias("svc_month"))
-              .agg(F.count(F.lit(1)).alias("claim_rows"),
-                   F.count(F.when(load_lag_days() > late_after_days, 1)).alias("late_rows")))
-    return (counts.writeStream.outputMode("complete").foreachBatch(_batch_folder(out_dir))
+
+def late_claims_writer(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       max_files_per_trigger: int = 1) -> DataStreamWriter:
+    """Keeps the key and service date of each distinct delivery for ``late_claims``."""
+    return (claims_stream(spark, landing, max_files_per_trigger).writeStream
+            .foreachBatch(_append_new_deliveries(spark, table, LATE_COLUMNS))
             .option("checkpointLocation", checkpoint))
 
 
-def read_latest_batch(spark: SparkSession, out_dir: str,
-                      schema: T.StructType = LATE_MONTHS_SCHEMA) -> DataFrame:
-    """Rows of the newest batch written by a complete-mode job (empty before the first)."""
-    batches = spark.read.schema(schema).parquet(out_dir)
-    newest = batches.select(F.max("batch_id")).scalar()
-    return batches.where(F.col("batch_id") == newest).drop("batch_id")
+def late_claims(spark: SparkSession, table: str, late_after_days: int = 30) -> DataFrame:
+    """Per service month: distinct deliveries so far and those loaded late."""
+    return (spark.read.schema(_stored(LATE_COLUMNS)).parquet(table).where(F.col("svc_dt").isNotNull())
+            .groupBy(month_start("svc_dt").alias("svc_month"))
+            .agg(F.count(F.lit(1)).alias("claim_rows"),
+                 F.count(F.when(load_lag_days() > late_after_days, 1)).alias("late_rows")))
 
 
 # New-to-brand fills by discovery day ----------------------------------------------

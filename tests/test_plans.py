@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from claimpath.operators.journey import journey
 from claimpath.plans.study import study_config
 from claimpath.sources.tables import load_sources
@@ -33,11 +35,17 @@ def test_written_journey_is_clustered_and_sorted(spark, sf001, scratch):
     from pyspark.sql import functions as F
 
     from claimpath.operators.tables import write_table
-    j = journey(load_sources(spark, sf001), study_config())
+    # Lookups too large to broadcast deal the rows anew before they are written.
+    j = journey(load_sources(spark, sf001), replace(study_config(), max_broadcast_rows=1))
     path = f"{scratch}/journey"
-    write_table(j, path, ("patient_id", "product_group"), repartition=False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_table(j, path, ("patient_id", "product_group"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     rows = (spark.read.parquet(path).select(F.input_file_name().alias("f"), "patient_id",
                                             "product_group").toPandas())
+    assert rows.f.nunique() > 1
     # Each patient lives in one file, and each file is sorted by patient and product.
     assert rows.groupby("patient_id").f.nunique().max() == 1
     for _, part in rows.groupby("f", sort=False):

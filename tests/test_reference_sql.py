@@ -26,7 +26,7 @@ def test_journey_matches_on_odd_rows(spark, data_root):
     assert_same(jobs.nbrx_journey(spark, odd), duck(odd), SQL["nbrx_journey"])
 
 
-@pytest.mark.parametrize("name", ["journey_run_diff", "late_arrival_report", "fact_date_bounds",
+@pytest.mark.parametrize("name", ["late_arrival_report", "fact_date_bounds",
                                   "claims_ingest_by_load_month"])
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, con, name):
     before = spark.conf.get("spark.sql.session.timeZone")

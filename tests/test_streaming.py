@@ -51,6 +51,17 @@ def test_dedup_stream_equals_batch_dedup(spark, scratch):
         claims_dedup(all_rows(spark)))
 
 
+def test_claims_far_behind_the_newest_are_kept_once(spark, scratch):
+    """Made-up deliveries loaded months before the newest one seen, also as copies and replays."""
+    old = (9, 9, "N1", dt.date(2017, 9, 1), "PD", "Y", None, None, None, T0 - dt.timedelta(days=90))
+    files = [DELIVERIES[3], [old], [old, DELIVERIES[0][0]], [DELIVERIES[0][0]]]
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/claims", f"{scratch}/ck"
+    for leg in (list(enumerate(files))[:2], list(enumerate(files))[2:]):
+        land(spark, landing, leg)
+        feed.run_until_caught_up(feed.dedup_writer(spark, landing, table, ck))
+    assert sorted(r.prim_claim_id for r in feed.read_dedup(spark, table).collect()) == [1, 3, 5, 9]
+
+
 def test_current_state_stream_equals_latest_version(spark, scratch):
     landing, changes, ck = f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/ck"
     run_in_two_legs(spark, landing, lambda: feed.current_state_writer(spark, landing, changes, ck))
@@ -63,7 +74,7 @@ def test_late_claims_update_old_months(spark, scratch):
     landing, out, ck = f"{scratch}/landing", f"{scratch}/months", f"{scratch}/ck"
     run_in_two_legs(spark, landing, lambda: feed.late_claims_writer(spark, landing, out, ck))
     got = {r.svc_month: (r.claim_rows, r.late_rows)
-           for r in feed.read_latest_batch(spark, out).collect()}
+           for r in feed.late_claims(spark, out).collect()}
     assert got == {dt.date(2017, 12, 1): (3, 0), dt.date(2018, 1, 1): (2, 0),
                    dt.date(2017, 10, 1): (1, 1)}
 
@@ -86,7 +97,7 @@ def test_empty_feed_gives_empty_results(spark, scratch):
     spark.createDataFrame([], CLAIMS_SCHEMA).write.parquet(f"{landing}/part=000")
     feed.run_until_caught_up(feed.late_claims_writer(spark, landing, f"{scratch}/months",
                                                      f"{scratch}/ck1"))
-    assert feed.read_latest_batch(spark, f"{scratch}/months").count() == 0
+    assert feed.late_claims(spark, f"{scratch}/months").count() == 0
     cfg = JourneyConfig(basket=("ALPHA",))
     feed.run_until_caught_up(feed.first_fill_discovery_writer(
         spark, landing, sources(spark, []).products, cfg, f"{scratch}/groups", f"{scratch}/ck2"))

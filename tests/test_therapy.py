@@ -94,11 +94,19 @@ def test_refill_gaps_match(spark):
     assert got == dict(want)
 
 
+def test_concomitant_use_takes_any_number_of_products(spark):
+    days = therapy.coverage_days(fills_df(spark, made_up_fills(seed=5, patients=20)), CFG)
+    expected = sorted(therapy.concomitant_use(days, CFG.basket, CFG).collect())
+    many = [*CFG.basket, *(f"A{i:03d}" for i in range(130))]
+    assert sorted(therapy.concomitant_use(days, many, CFG).collect()) == expected
+    assert therapy.concomitant_use(days, CFG.basket[:1], CFG).count() == 0
+
+
 def test_concomitant_use_matches(spark):
     rows = made_up_fills(seed=5, patients=20)
     days = therapy.coverage_days(fills_df(spark, rows), CFG)
     got = {(r.product_a, r.product_b): r.patients
-           for r in therapy.concomitant_use(days, CFG).collect()}
+           for r in therapy.concomitant_use(days, CFG.basket, CFG).collect()}
     spans, _ = walk(rows)
     covered = defaultdict(set)
     for p, prod, a, b in spans:
