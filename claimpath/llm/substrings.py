@@ -12,10 +12,13 @@ them decides which copies go.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +30,27 @@ from claimpath.llm.words import mixed, powers, slices
 LENGTH = 50
 SHORT = 25
 BREAK = 0xFF         # occurs in no UTF-8 text
+SPLIT = 8            # a suffix array takes this much less text than other shards
 STRETCHES = "shard int, block long, text binary, sizes binary, low binary"
 
 
+def _copies(block: Block, shared: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """Marks documents whose whole text an earlier document has, by two hashes of it."""
+    places = [found(keys, shared) for keys in _text_keys(block)]
+    if not len(shared):
+        return np.zeros(len(block.ids), dtype=bool)
+    (one, at), (two, also) = places
+    return (one & two & (holders[at] == holders[also]) & (holders[at] < block.ids)
+            & (block.ids != NO_ID) & (np.diff(block.offsets) >= LENGTH))
+
+
+def _text_keys(block: Block) -> np.ndarray:
+    text = memoryview(block.text)
+    own = [text[a:b] for a, b in zip(block.offsets, block.offsets[1:])]
+    return np.array([[xxhash.xxh3_64_intdigest(t, seed) for t in own] for seed in (1, 2)],
+                    dtype=np.uint64).reshape(2, -1)
+
+
 def _short_hashes(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Hashes of all short strings of some rows, as ``(first row, hashes, rows' offsets)``."""
     data = np.frombuffer(block.text, np.uint8)
@@ -48,11 +69,11 @@ def _short_hashes(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield low, every[at], inside
 
 
-def _stretches(block: Block, shared: np.ndarray):
+def _stretches(block: Block, shared: np.ndarray, copies: np.ndarray):
     """Runs of full-length strings with one shared smallest short string.
 
     Returns the row, first byte, number of strings and that short string of
-    each run.
+    each run.  Whole copies are left out, as an earlier document speaks for them.
     """
     found_runs = [np.zeros((4, 0), np.uint64)]
     for low, hashes, inside in _short_hashes(block):
@@ -66,7 +87,8 @@ def _stretches(block: Block, shared: np.ndarray):
         least = least[start + inside[row]]
         new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (row[1:] != row[:-1])]))
         count = np.diff(np.append(new, len(least)))
-        keep = found(least[new], shared)[0] & (block.ids[low + row[new]] != NO_ID)
+        keep = found(least[new], shared)[0] & (block.ids[low + row[new]] != NO_ID) \
+            & ~copies[low + row[new]]
         new, count = new[keep], count[keep]
         found_runs.append(np.stack([low + row[new], block.offsets[low + row[new]] + start[new], count])
                           .astype(np.uint64))
@@ -74,12 +96,12 @@ def _stretches(block: Block, shared: np.ndarray):
     return np.concatenate(found_runs, axis=1)
 
 
-def _distinct(block: Block, shared: np.ndarray, shards: int):
+def _distinct(block: Block, shared: np.ndarray, copies: np.ndarray, shards: int):
     """The block's runs, and per shard its distinct stretches with their smallest holders."""
-    rows, begins, counts, keys = _stretches(block, shared)
+    rows, begins, counts, keys = _stretches(block, shared, copies)
     rows, begins, counts = (x.astype(np.int64) for x in (rows, begins, counts))
     shard = ((keys >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
-    texts: list[dict[bytes, int]] = [{} for _ in range(shards)]
+    texts: defaultdict[int, dict[bytes, int]] = defaultdict(dict)
     place = np.empty(len(rows), np.int64)
     for i, (s, a, b) in enumerate(zip(shard.tolist(), begins.tolist(),
                                       (begins + counts + LENGTH - 1).tolist())):
@@ -93,8 +115,10 @@ def _holders(table: pa.Table) -> pa.Table:
     distinct: dict[bytes, int] = {}
     low: list[int] = []
     messages = []
-    for block, text, sizes, holders in zip(table["block"].to_pylist(), table["text"].to_pylist(),
+    unpack = zstandard.ZstdDecompressor()
+    for block, text, sizes, holders in zip(table["block"].to_pylist(), table["text"],
                                            table["sizes"], table["low"], strict=True):
+        text = unpack.decompress(text.as_buffer())
         ends = np.cumsum(unpacked(sizes.as_buffer())).tolist()
         own = []
         for a, b, holder in zip([0, *ends], ends, unpacked(holders.as_buffer()).tolist()):
@@ -142,27 +166,33 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
             mark = sampled(hashes, inside, LENGTH - SHORT + 1)
             keys.append(hashes[mark])
             ids.append(np.repeat(block.ids[low:low + len(inside) - 1], np.diff(inside))[mark])
+        keys += list(_text_keys(block))
+        ids += [block.ids, block.ids]
         known = np.concatenate(ids) != NO_ID
         yield from sent(block, np.concatenate(keys)[known], np.concatenate(ids)[known], shards)
 
     shared = answers(first_messages(blocks, start)).checkpoint()
 
-    def meet(block: Block, keys, _):
-        rows, _, _, shard, place, texts = _distinct(block, keys, shards)
-        for s, own in enumerate(texts):
-            if own:
-                low = np.full(len(own), NO_ID)
-                np.minimum.at(low, place[shard == s], block.ids[rows[shard == s]])
-                yield (s, block.number, b"".join(own), packed(np.array([len(t) for t in own])),
-                       packed(low))
+    def meet(block: Block, keys, holders):
+        press = zstandard.ZstdCompressor(level=3)
+        rows, _, _, shard, place, texts = _distinct(block, keys, _copies(block, keys, holders),
+                                                    SPLIT * shards)
+        for s, own in texts.items():
+            low = np.full(len(own), NO_ID)
+            np.minimum.at(low, place[shard == s], block.ids[rows[shard == s]])
+            yield (s, block.number, press.compress(b"".join(own)), packed(np.array([len(t) for t in own])),
+                   packed(low))
 
     holders = with_answers(blocks, shared, meet, STRETCHES).groupBy("shard") \
         .applyInArrow(_holders, "block long, keys binary, low binary")
 
     def cut(block: Block, replies: list[dict]):
-        keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *(
-            unpacked(r["keys"], np.uint64) for r in replies if r["first"])]))
-        rows, begins, counts, shard, place, texts = _distinct(block, keys, shards)
+        first = [r for r in replies if r["first"]]
+        keys = np.concatenate([np.zeros(0, np.uint64), *(unpacked(r["keys"], np.uint64) for r in first)])
+        low = np.concatenate([np.zeros(0, np.int64), *(unpacked(r["low"]) for r in first)])
+        order = np.argsort(keys, kind="stable")
+        copies = _copies(block, keys[order], low[order])
+        rows, begins, counts, shard, place, texts = _distinct(block, keys[order], copies, SPLIT * shards)
         change = np.zeros(len(block.text) + LENGTH + 1, np.int32)
         for reply in replies:
             if reply["first"]:
@@ -179,7 +209,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
             at = (np.repeat(begins[own], many) + step)[gone]
             np.add.at(change, at, 1)
             np.add.at(change, at + LENGTH, -1)
-        stays = np.cumsum(change)[:len(block.text)] == 0
+        stays = (np.cumsum(change)[:len(block.text)] == 0) & ~np.repeat(copies, np.diff(block.offsets))
         for i, doc_id in enumerate(block.named):
             a, b = block.offsets[i], block.offsets[i + 1]
             own = stays[a:b]
