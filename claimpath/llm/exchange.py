@@ -31,12 +31,13 @@ ANSWER = "block long, keys binary, low binary"
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit values with equal-ranking bytes side by side, which compresses well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values, compressed with equal-ranking bytes side by side."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.ZstdCompressor(level=1).compress(planes)
 
 
 def unpacked(data, kind=np.int64) -> np.ndarray:
-    raw = np.frombuffer(data, np.uint8)
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
     return np.ascontiguousarray(raw.reshape(8, -1).T).view(kind).ravel()
 
 
@@ -64,7 +65,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         number = TaskContext.get().partitionId() << 32
-        press = zstandard.ZstdCompressor(level=1)
+        press = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             data, offsets = text_buffer(batch["text"])
             for low, high in slices(offsets, BLOCK_BYTES):
