@@ -7,7 +7,8 @@ hold that one, nothing there repeats.  The stretches that remain meet in shards
 by their smallest short string, which equal strings share.  Each shard builds
 the suffix array of its stretches by induced sorting; suffixes with a common
 prefix of the full length are then neighbours, and the smallest document among
-them decides which copies go.
+them decides which copies go.  Stretches that agree with no other one beside that
+short string cannot repeat either and need no sorting.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from claimpath.llm.words import mixed, powers, slices
 
 LENGTH = 50
 SHORT = 25
+BESIDE = (LENGTH - SHORT + 1) // 2   # a string has this many bytes before or after its short one
 BREAK = 0xFF         # occurs in no UTF-8 text
 SPLIT = 8            # a suffix array takes this much less text than other shards
 STRETCHES = "shard int, block long, text binary, sizes binary, low binary"
@@ -51,22 +53,28 @@ def _text_keys(block: Block) -> np.ndarray:
                     dtype=np.uint64).reshape(2, -1)
 
 
-def _short_hashes(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hashes of all short strings of some rows, as ``(first row, hashes, rows' offsets)``."""
-    data = np.frombuffer(block.text, np.uint8)
-    for low, high in slices(block.offsets):
-        begin, end = block.offsets[low], block.offsets[high]
+def _short_hashes(text: bytes, offsets: np.ndarray, *widths: int) -> Iterator[tuple]:
+    """Hashes of all short strings of some rows, as ``(first row, hashes, rows' offsets)``.
+
+    With ``widths``, hashes and offsets follow for each of them.
+    """
+    data = np.frombuffer(text, np.uint8)
+    for low, high in slices(offsets):
+        begin, end = offsets[low], offsets[high]
         part = data[begin:end]
         power, inverse = powers(1 << max(18, int(len(part)).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part.astype(np.uint64) * power[:len(part)], out=sums[1:])
-        many = max(len(part) - SHORT + 1, 0)
-        every = mixed((sums[SHORT:] - sums[:many]) * inverse[:many]) if many else sums[:0]
-        sizes = np.diff(block.offsets[low:high + 1])
-        kept = np.maximum(sizes - SHORT + 1, 0)
-        inside = np.concatenate([[0], np.cumsum(kept)])
-        at = np.arange(inside[-1]) + np.repeat(block.offsets[low:high] - begin - inside[:-1], kept)
-        yield low, every[at], inside
+        sizes = np.diff(offsets[low:high + 1])
+        found_hashes = []
+        for width in widths or (SHORT,):
+            many = max(len(part) - width + 1, 0)
+            every = mixed((sums[width:] - sums[:many]) * inverse[:many]) if many else sums[:0]
+            kept = np.maximum(sizes - width + 1, 0)
+            inside = np.concatenate([[0], np.cumsum(kept)])
+            at = np.arange(inside[-1]) + np.repeat(offsets[low:high] - begin - inside[:-1], kept)
+            found_hashes += [every[at], inside]
+        yield low, *found_hashes
 
 
 def _stretches(block: Block, shared: np.ndarray, copies: np.ndarray):
@@ -76,7 +84,7 @@ def _stretches(block: Block, shared: np.ndarray, copies: np.ndarray):
     each run.  Whole copies are left out, as an earlier document speaks for them.
     """
     found_runs = [np.zeros((4, 0), np.uint64)]
-    for low, hashes, inside in _short_hashes(block):
+    for low, hashes, inside in _short_hashes(block.text, block.offsets):
         full = np.maximum(np.diff(inside) - (LENGTH - SHORT), 0)
         if not full.sum():
             continue
@@ -110,6 +118,49 @@ def _distinct(block: Block, shared: np.ndarray, copies: np.ndarray, shards: int)
     return rows, begins, counts, shard, place, texts
 
 
+def _may_repeat(texts: list[bytes]) -> np.ndarray:
+    """Marks different stretches that may have a full-length string in common.
+
+    Such a string holds the smallest short string of both and ``BESIDE`` bytes
+    before or after it, so one of these longer strings is common as well.
+    """
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    rows, keys = [], []
+    for low, short, inside, longer, edges in _short_hashes(b"".join(texts), offsets, SHORT, SHORT + BESIDE):
+        least = np.minimum.reduceat(short, inside[:-1])
+        at = np.flatnonzero(short == np.repeat(least, np.diff(inside)))
+        row = np.searchsorted(inside, at, side="right") - 1
+        for start in (at - inside[row], at - inside[row] - BESIDE):
+            fits = (start >= 0) & (start < np.diff(edges)[row])
+            keys.append(longer[edges[row[fits]] + start[fits]])
+            rows.append(low + row[fits])
+    keys, rows = np.concatenate(keys), np.concatenate(rows)
+    order = np.argsort(keys, kind="stable")
+    keys, rows = keys[order], rows[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    several = np.minimum.reduceat(rows, first) < np.maximum.reduceat(rows, first)
+    marked = np.zeros(len(texts), dtype=bool)
+    marked[rows[np.repeat(several, np.diff(np.append(first, len(keys))))]] = True
+    return marked
+
+
+def _smallest_holders(texts: list[bytes], low: np.ndarray) -> np.ndarray:
+    """For every full-length string of every text, the smallest ``low`` of the texts with it."""
+    text = np.frombuffer(bytes([BREAK]).join(texts) + bytes([BREAK]), np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    strings = sizes - LENGTH + 1
+    edges = np.cumsum(strings) - strings
+    at = np.arange(strings.sum()) - np.repeat(edges - starts, strings)
+    holder = np.full(len(text), NO_ID)
+    holder[at] = np.repeat(low, strings)
+    array = suffix_array(text)
+    group = np.flatnonzero(~repeats_before(text, array, LENGTH)[array])
+    least = np.minimum.reduceat(holder[array], group)
+    holder[array] = np.repeat(least, np.diff(np.append(group, len(array))))
+    return holder[at]
+
+
 def _holders(table: pa.Table) -> pa.Table:
     """For every string of every stretch, the smallest document that holds it."""
     distinct: dict[bytes, int] = {}
@@ -129,21 +180,17 @@ def _holders(table: pa.Table) -> pa.Table:
                 low[k] = holder
             own.append(k)
         messages.append((block, own))
-    text = np.frombuffer(bytes([BREAK]).join(distinct) + bytes([BREAK]), np.uint8)
-    sizes = np.array([len(t) for t in distinct])
-    starts = np.cumsum(sizes + 1) - sizes - 1
-    strings = sizes - LENGTH + 1
+    texts, low = list(distinct), np.array(low, dtype=np.int64)
+    strings = np.array([len(t) - LENGTH + 1 for t in texts])
     edges = np.concatenate([[0], np.cumsum(strings)])
-    at = np.arange(edges[-1]) - np.repeat(edges[:-1] - starts, strings)
-    holder = np.full(len(text), NO_ID)
-    holder[at] = np.repeat(np.array(low, dtype=np.int64), strings)
-    array = suffix_array(text)
-    group = np.flatnonzero(~repeats_before(text, array, LENGTH)[array])
-    least = np.minimum.reduceat(holder[array], group)
-    holder[array] = np.repeat(least, np.diff(np.append(group, len(array))))
-    shard = table["shard"][0].as_py()
-    rows = [(block, packed(np.array([shard])), packed(np.concatenate(
-        [holder[starts[k]:starts[k] + strings[k]] for k in own]))) for block, own in messages]
+    holder = np.repeat(low, strings)
+    marked = _may_repeat(texts)
+    if marked.any():
+        holder[np.repeat(marked, strings)] = _smallest_holders(
+            [t for t, m in zip(texts, marked) if m], low[marked])
+    shard = packed(np.array([table["shard"][0].as_py()]))
+    rows = [(block, shard, packed(np.concatenate([holder[edges[k]:edges[k + 1]] for k in own])))
+            for block, own in messages]
     blocks, shards, lows = zip(*rows)
     return pa.table([pa.array(blocks, pa.int64()), pa.array(shards, pa.binary()),
                      pa.array(lows, pa.binary())], names=["block", "keys", "low"])
@@ -162,7 +209,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
 
     def start(block: Block):
         keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for low, hashes, inside in _short_hashes(block):
+        for low, hashes, inside in _short_hashes(block.text, block.offsets):
             mark = sampled(hashes, inside, LENGTH - SHORT + 1)
             keys.append(hashes[mark])
             ids.append(np.repeat(block.ids[low:low + len(inside) - 1], np.diff(inside))[mark])
