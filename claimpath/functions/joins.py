@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 def small_enough_all(frames: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
     """For each named frame, whether it has at most ``max_rows`` rows.
 
-    Each check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when a frame turns out to be large.  The checks are separate Spark jobs
+    Each check is a count of its own, summed up from all tasks; the counts are
     submitted together, so they run side by side.
     """
     def check(df: DataFrame) -> bool:
-        return df.limit(max_rows + 1).count() <= max_rows
+        return df.count() <= max_rows
 
     if len(frames) < 2:
         return {name: check(df) for name, df in frames.items()}

@@ -1,10 +1,10 @@
 """A stored journey build: journey, optional step tables and the tracker.
 
-The winners table (one row per patient and product) is checkpointed once
-to the session's shared checkpoint folder and feeds the journey, the
-stored step tables and the step counts.  The claims are aggregated once
-per build however many outputs are written, and a lost executor re-reads
-the checkpoint instead of re-aggregating the claims.
+The winners table (one row per patient and product) is written once to the
+session's shared folder and feeds the journey, the stored step tables and the
+step counts; it is removed when the build ends.  The claims are aggregated once
+per build however many outputs are written, and a lost executor re-reads that
+table instead of re-aggregating the claims.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from claimpath.config import STAGES, JourneyConfig
 from claimpath.operators.journey import (STEP_TABLES, Lookups, assemble, stage_detail,
                                          winners_table)
-from claimpath.operators.quality import append_tracker, step_counts
+from claimpath.operators.quality import append_tracker, step_counts, stored_counts
 from claimpath.operators.stages import class_flag, class_minimum, in_basket, in_class
 from claimpath.operators.tables import delete_path, write_table
-from claimpath.session import shared_dir
+from claimpath.session import run_dir
 from claimpath.sources.tables import ClaimSources
 
 JOURNEY_TABLE = "nbrx_journey"
@@ -65,12 +65,14 @@ def build_journey(spark: SparkSession, src: ClaimSources, cfg: JourneyConfig, ou
                   at=None) -> JourneyBuild:
     """Writes the journey under ``out_dir`` and logs its step counts.
 
-    ``keep_steps`` also stores the nine step tables.  The target folders
-    must not exist yet; the tracker is appended to.
+    ``keep_steps`` also stores the nine step tables.  Stored tables are counted
+    as written, the other steps from the winners.  The target folders must not
+    exist yet; the tracker is appended to.
     """
     lookups = Lookups(src, cfg)
-    shared_dir(spark)
-    winners = winners_table(src, cfg, lookups).checkpoint(eager=True)
+    winners_path = run_dir(spark, "winners")
+    winners_table(src, cfg, lookups).write.parquet(winners_path)
+    winners = spark.read.parquet(winners_path)
     build = JourneyBuild(out_dir=out_dir, journey_path=f"{out_dir}/{JOURNEY_TABLE}")
     keys = ("patient_id", cfg.product_col)
     write_table(assemble(winners, src, cfg, lookups), build.journey_path, keys)
@@ -80,8 +82,10 @@ def build_journey(spark: SparkSession, src: ClaimSources, cfg: JourneyConfig, ou
             write_table(df, path, ("patient_id",))
             build.step_paths[name] = path
     if tracker_path is not None:
-        append_tracker(step_counts(winners, cfg), tracker_path, at)
+        stored = {JOURNEY_TABLE: build.journey_path, **build.step_paths}
+        append_tracker(stored_counts(spark, step_counts(winners, cfg), stored), tracker_path, at)
         build.tracker_path = tracker_path
+    delete_path(spark, winners_path)
     return build
 
 

@@ -13,13 +13,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimpath.config import JourneyConfig
 from claimpath.functions.joins import sized
 from claimpath.operators.basket import basket_claims
 from claimpath.operators.reports import nbrx_monthly_by_product
+from claimpath.session import shared_dir
 from claimpath.sources.tables import ClaimSources
 
 HASH_FEATURES = 1 << 16
@@ -43,6 +44,12 @@ def _prepare(df: DataFrame, categorical: list[str], numeric: list[str]) -> DataF
     return out
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Prepared rows in the shared folder, read once to fit and once to score."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def abandonment_model(journey: DataFrame, cfg: JourneyConfig,
                       split: dt.date = dt.date(2019, 1, 1), within_days: int = 30) -> DataFrame:
     """Probability that an approved journey is filled within ``within_days`` of approval.
@@ -60,6 +67,7 @@ def abandonment_model(journey: DataFrame, cfg: JourneyConfig,
     label = (F.col("first_fill_date").isNotNull()
              & (F.col("days_appr_to_fill") <= within_days)).cast("double")
     rows = _prepare(rows.withColumn("label", label), categorical, numeric)
+    rows = _stored(rows)
     cats = categorical + [f"{c}_missing" for c in numeric]
     model = _classifier(cats, numeric).fit(rows.where(F.col("first_appr_date") < F.lit(split)))
     scored = model.transform(rows.where(F.col("first_appr_date") >= F.lit(split)))
@@ -91,6 +99,7 @@ def rejection_model(src: ClaimSources, cfg: JourneyConfig,
     numeric = ["days_supply_cnt", "dspnsd_qty"]
     rows = _prepare(rows.withColumn("label", (F.col("claim_typ") == "RJ").cast("double")),
                     categorical, numeric)
+    rows = _stored(rows)
     cats = categorical + [f"{c}_missing" for c in numeric]
     model = _classifier(cats, numeric).fit(rows.where(F.col("svc_dt") < F.lit(split)))
     scored = model.transform(rows.where(F.col("svc_dt") >= F.lit(split)))
@@ -99,18 +108,21 @@ def rejection_model(src: ClaimSources, cfg: JourneyConfig,
 
 
 def nbrx_forecast(journey: DataFrame, cfg: JourneyConfig, horizon: int = 6,
-                  months_held_out: int = 0) -> DataFrame:
+                  months_held_out: int = 0, last_date: Column | None = None) -> DataFrame:
     """Linear-trend forecast of monthly new-to-brand fills per product.
 
     Per product, a least-squares line through all months from its first fill
     (zero months included) to the last month of the data, projected
     ``horizon`` months ahead and floored at zero.  ``months_held_out`` ends
-    the history that many months earlier, for back-testing.  The fit is a
+    the history that many months earlier, for back-testing.  ``last_date`` is the
+    last date of the data if known; otherwise it is taken from the journey.  The fit is a
     handful of sums per product, computed in one aggregate.
     """
     prod = cfg.product_col
     monthly = nbrx_monthly_by_product(journey, cfg)
-    last = journey.select(F.trunc(F.max("max_fact_date").cast("date"), "month")).scalar()
+    if last_date is None:
+        last_date = journey.select(F.max("max_fact_date")).scalar()
+    last = F.trunc(last_date.cast("date"), "month")
     end = F.add_months(last, -months_held_out)
     span = monthly.groupBy(prod).agg(F.min("fill_month").alias("lo"))
     grid = (span.where(F.col("lo") <= end)
@@ -137,14 +149,15 @@ def nbrx_forecast(journey: DataFrame, cfg: JourneyConfig, horizon: int = 6,
         .alias("forecast_nbrx"))
 
 
-def nbrx_forecast_backtest(journey: DataFrame, cfg: JourneyConfig, horizon: int = 6) -> DataFrame:
+def nbrx_forecast_backtest(journey: DataFrame, cfg: JourneyConfig, horizon: int = 6,
+                           last_date: Column | None = None) -> DataFrame:
     """The forecast made ``horizon`` months before the data ends, beside what happened.
 
     Columns add ``actual_nbrx`` (new-to-brand fills that month, zero if
     none) and ``abs_error``, so the forecast's accuracy can be tracked.
     """
     prod = cfg.product_col
-    forecast = nbrx_forecast(journey, cfg, horizon, months_held_out=horizon)
+    forecast = nbrx_forecast(journey, cfg, horizon, months_held_out=horizon, last_date=last_date)
     actual = nbrx_monthly_by_product(journey, cfg).select(
         prod, F.col("fill_month").alias("forecast_month"), "nbrx_count")
     out = forecast.join(actual, [prod, "forecast_month"], "left").withColumn(

@@ -40,6 +40,17 @@ def step_counts(winners: DataFrame, cfg: JourneyConfig) -> DataFrame:
     return agg.selectExpr(f"stack({len(STEP_TABLES)}, {stack}) AS (step, table_name, row_count)")
 
 
+def stored_counts(spark: SparkSession, counts: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """``counts`` with the rows that the stored tables among ``paths`` really hold."""
+    out = counts.where(~F.col("table_name").isin(list(paths)))
+    for step, table in STEP_TABLES:
+        if table in paths:
+            out = out.unionByName(spark.read.parquet(paths[table]).agg(F.count(F.lit(1)).alias("row_count"))
+                                  .select(F.lit(step).alias("step"), F.lit(table).alias("table_name"),
+                                          "row_count"))
+    return out
+
+
 def append_tracker(counts: DataFrame, path: str, at=None) -> None:
     """Appends a run's step counts, stamped with one time, to the tracker.
 

@@ -181,12 +181,19 @@ def nbrx_weekly_rolling(journey: DataFrame, cfg: JourneyConfig, weeks: int = 4)
 
 
 def source_of_business(journey: DataFrame, cfg: JourneyConfig) -> DataFrame:
-    """For fills not new to the class, the product the patient had filled before."""
+    """For fills not new to the class, the product the patient had filled before.
+
+    That is the product with the largest smaller key; of several with that key,
+    the first by name.
+    """
     prod = cfg.product_col
     w = Window.partitionBy("patient_id").orderBy("first_fill_seq")
-    prior = (journey.where(F.col("first_fill_seq").isNotNull())
-             .select(prod, "new_to_class_fill_flag",
-                     F.lag(prod).over(w).alias("source_product_group")))
+    fills = (journey.where(F.col("first_fill_seq").isNotNull())
+             .groupBy("patient_id", "first_fill_seq")
+             .agg(F.min(prod).alias("_first"),
+                  F.collect_list(F.struct(prod, "new_to_class_fill_flag")).alias("_fills")))
+    prior = (fills.select("_fills", F.lag("_first").over(w).alias("source_product_group"))
+             .select("source_product_group", F.inline("_fills")))
     return (prior.where(F.col("new_to_class_fill_flag") == "N")
             .groupBy(prod, "source_product_group").agg(_count().alias("patients")))
 

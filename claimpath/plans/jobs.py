@@ -10,6 +10,7 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimpath.config import DISTRIBUTION_REJECT_CODES, JourneyConfig
 from claimpath.operators import approx, feed, models, quality, reports, therapy
@@ -18,13 +19,14 @@ from claimpath.operators.basket import basket_names
 from claimpath.operators.basket import brand_generic_flag as _brand_generic_flag
 from claimpath.operators.basket import claim_enrichment as _claim_enrichment
 from claimpath.operators.build import build_journey, drop_intermediates, step_table_names
+from claimpath.operators.current import current_claims, merge_claims
 from claimpath.operators.journey import (fact_date_bounds as _fact_date_bounds, journey,
                                          journey_all_ties, preview, stage_detail, winners_table)
 from claimpath.operators.stages import first_keys, new_to_class
 from claimpath.operators.tables import path_exists, write_table
 from claimpath.plans.study import STUDY_BASKET, STUDY_CLASS, before_reload, study_config
 from claimpath.session import run_dir
-from claimpath.sources.ingest import ingest_by_load_month
+from claimpath.sources.ingest import ingest_by_load_month, read_claims_checked
 from claimpath.sources.tables import ClaimSources, load_sources, read_table
 
 
@@ -260,15 +262,21 @@ def claims_dedup(spark, data_dir):
 
 
 def claims_latest_version(spark, data_dir):
-    """Current state of each claim: its newest delivery."""
-    return feed.claims_latest_version(read_table(spark, data_dir, "rx_claims"))
+    """Merges the earlier and the later claims load into a table of current claims."""
+    table = f"{run_dir(spark, 'claims_latest_version')}/current_claims"
+    claims = read_table(spark, data_dir, "rx_claims")
+    early = F.coalesce(before_reload(), F.lit(True))
+    for number, load in enumerate((claims.where(early), claims.where(~early))):
+        merge_claims(spark, load, table, number)
+    return current_claims(spark, table)
 
 
 def claims_validate_quarantine(spark, data_dir):
     """Splits distinct deliveries into a clean table and a quarantine with reasons."""
     out = run_dir(spark, "claims_validate_quarantine")
     src = _src(spark, data_dir)
-    checked = feed.split_valid(spark, src.claims, src.products, f"{out}/checked_claims",
+    claims = read_claims_checked(spark, f"{data_dir.rstrip('/')}/rx_claims.parquet")
+    checked = feed.split_valid(spark, claims, src.products, f"{out}/checked_claims",
                                study_config().max_broadcast_rows)
     return feed.read_quarantine(spark, checked)
 
@@ -389,8 +397,23 @@ lookback_eligible_nbrx = _report(reports.lookback_eligible_nbrx, with_src=True)
 nbrx_by_demographics = _report(reports.nbrx_by_demographics, with_src=True)
 approx_days_to_fill_quantiles = _report(approx.approx_days_to_fill_quantiles)
 abandonment_model = _report(models.abandonment_model)
-nbrx_forecast = _report(models.nbrx_forecast)
-nbrx_forecast_backtest = _report(models.nbrx_forecast_backtest)
+
+
+def _forecast(fn, spark, data_dir):
+    """A forecast that takes the last date from one column of the claims, not from the journey."""
+    src = _src(spark, data_dir)
+    last = _fact_date_bounds(src.claims).select("max_fact_date").scalar()
+    return fn(journey(src, study_config()), study_config(), last_date=last)
+
+
+def nbrx_forecast(spark, data_dir):
+    """Linear-trend forecast of monthly new-to-brand fills per product."""
+    return _forecast(models.nbrx_forecast, spark, data_dir)
+
+
+def nbrx_forecast_backtest(spark, data_dir):
+    """The forecast made six months before the data ends, beside what happened."""
+    return _forecast(models.nbrx_forecast_backtest, spark, data_dir)
 
 
 def nbrx_market_share(spark, data_dir):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,17 @@ from claimpath.sources.schemas import CLAIMS_SCHEMA, check_exact_schema
 def read_claims_checked(spark: SparkSession, path: str) -> DataFrame:
     """Claim files read with the declared schema.
 
-    The files' own schema (from their footers) is compared with the
-    declaration first; a file set whose columns or types differ is rejected
+    The schema in the footer of every file is compared with the declaration
+    first; a load with one file whose columns or types differ is rejected
     instead of being coerced.
     """
-    check_exact_schema(spark.read.parquet(path).schema, CLAIMS_SCHEMA, path)
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(path)
+    def check(file: str) -> None:
+        check_exact_schema(spark.read.parquet(file).schema, CLAIMS_SCHEMA, file)
+
+    claims = spark.read.schema(CLAIMS_SCHEMA).parquet(path)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(check, map(unquote, claims.inputFiles())))
+    return claims
 
 
 def ingest_by_load_month(spark: SparkSession, files: str, table_path: str) -> DataFrame:

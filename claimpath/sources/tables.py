@@ -47,6 +47,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def catalog_sources(spark: SparkSession, database: str) -> ClaimSources:
+    """All inputs of a build from the tables of a catalog database; the optional ones if present."""
+    def read(name, optional=False):
+        table = f"{database}.{name}"
+        return None if optional and not spark.catalog.tableExists(table) else spark.table(table)
+
+    return ClaimSources(
+        claims=read("rx_claims"), products=read("ndc_products"), pharmacies=read("pharmacies"),
+        data_grades=read("data_grades"), payer_plans=read("payer_plans", optional=True),
+        patient_activity=read("patient_activity", optional=True))
+
+
 def load_sources(spark: SparkSession, data_dir: str) -> ClaimSources:
     """All inputs of a build from a folder of Parquet tables."""
     def read(name):

@@ -18,7 +18,8 @@ from claimpath.config import PAID, JourneyConfig
 from claimpath.functions.codes import month_start
 from claimpath.functions.joins import sized
 from claimpath.operators.basket import basket_products
-from claimpath.operators.feed import DELIVERY_KEY, claims_dedup, claims_latest_version, load_lag_days
+from claimpath.operators.current import merge_claims
+from claimpath.operators.feed import DELIVERY_KEY, claims_dedup, load_lag_days
 from claimpath.operators.tables import path_exists
 from claimpath.sources.schemas import CLAIMS_SCHEMA
 
@@ -97,31 +98,12 @@ def read_dedup(spark: SparkSession, table: str) -> DataFrame:
 
 # Current state --------------------------------------------------------------------
 
-def current_state_writer(spark: SparkSession, landing: str, changes: str, checkpoint: str,
+def current_state_writer(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          max_files_per_trigger: int = 1) -> DataStreamWriter:
-    """Merges each batch into a change table keyed by ``prim_claim_id``.
-
-    Every batch contributes the newest delivery of each claim it carries;
-    a claim's current row is the one with the greatest load time across
-    batches, so a later delivery replaces an earlier one and an older
-    delivery arriving late never replaces a newer one.
-    """
-    stream = claims_stream(spark, landing, max_files_per_trigger)
-    write = _batch_folder(changes)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write(claims_latest_version(batch), batch_id)
-
-    return stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-
-
-def compact_current_state(spark: SparkSession, changes: str, table: str) -> DataFrame:
-    """Writes the current row of every claim from the change table to a new
-    table ``table`` (which must not exist yet) and returns it."""
-    with_batch = T.StructType(CLAIMS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(with_batch).parquet(changes).drop("batch_id")
-    claims_latest_version(log).write.parquet(table)
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(table)
+    """Merges each batch into the table of current claims; read it with ``current_claims``."""
+    return (claims_stream(spark, landing, max_files_per_trigger).writeStream
+            .foreachBatch(lambda batch, batch_id: merge_claims(spark, batch, table, batch_id))
+            .option("checkpointLocation", checkpoint))
 
 
 # Late claims ------------------------------------------------------------------------

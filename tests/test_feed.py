@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimpath.config import JourneyConfig
-from claimpath.operators import feed, quality
+from claimpath.operators import feed, quality, reports
 from claimpath.operators.build import build_journey, drop_intermediates
+from claimpath.operators.current import current_claims, merge_claims
 from claimpath.operators.journey import journey
 from claimpath.operators.tables import path_exists
 from claimpath.sources.ingest import ingest_by_load_month
 from claimpath.sources.schemas import CLAIMS_SCHEMA, SchemaMismatch
+from claimpath.sources.tables import catalog_sources
 from tests.fixture import CLAIMS, claim_row, sources
 
 CFG = JourneyConfig(basket=("ALPHA", "BETA"))
@@ -123,3 +125,67 @@ def test_bucketed_journey_joins_without_shuffle(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         spark.sql("DROP TABLE IF EXISTS nbrx_journey_bucketed")
         spark.sql("DROP TABLE IF EXISTS activity_bucketed")
+
+
+def test_every_file_of_a_load_is_checked(spark, scratch):
+    good = sources(spark).claims
+    odd = {"type": good.withColumn("days_supply_cnt", F.col("days_supply_cnt").cast("smallint")),
+           "missing": good.drop("reject_cd"), "extra": good.withColumn("note", F.lit("x"))}
+    for name, other in odd.items():
+        good.coalesce(1).write.parquet(f"{scratch}/{name}")
+        other.coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        with pytest.raises(SchemaMismatch):
+            ingest_by_load_month(spark, f"{scratch}/{name}", f"{scratch}/table")
+    assert not path_exists(spark, f"{scratch}/table")
+
+
+def test_merges_keep_the_newest_delivery_in_any_order(spark, scratch):
+    """Made-up deliveries that arrive out of order, with a repeated merge."""
+    t = dt.datetime(2020, 1, 1)
+
+    def load(*deliveries):
+        return spark.createDataFrame(
+            [claim_row(cid, 1, "N1", dt.date(2019, 1, 1), status, "Y", None, None, None,
+                       t + dt.timedelta(days=day)) for cid, status, day in deliveries], CLAIMS_SCHEMA)
+
+    table = f"{scratch}/current"
+    assert current_claims(spark, table).count() == 0
+    loads = [load((1, "RV", 5), (2, "PD", 1)), load((1, "PD", 0), (3, "PD", 2), (3, "PD", 2)),
+             load((2, "RV", 9))]
+    expected = [{1: "RV", 2: "PD"}, {1: "RV", 2: "PD", 3: "PD"}, {1: "RV", 2: "RV", 3: "PD"}]
+    for number, rows in enumerate(expected):
+        for _ in range(2):
+            merge_claims(spark, loads[number], table, number, buckets=4)
+            got = current_claims(spark, table).collect()
+            assert len(got) == len(rows) and {r.prim_claim_id: r.claim_typ for r in got} == rows
+
+
+def test_tracker_counts_what_stored_tables_hold(spark, scratch):
+    build = build_journey(spark, sources(spark), CFG, f"{scratch}/run", keep_steps=True)
+    kept = f"{scratch}/fewer"
+    spark.read.parquet(build.step_paths["first_rx_keys"]).where("patient_id <> 2").write.parquet(kept)
+    predicted = spark.createDataFrame([("1A", "first_rx_keys", 10), ("2A", "first_approval_keys", 7)],
+                                      "step string, table_name string, row_count long")
+    counts = quality.stored_counts(spark, predicted, {"first_rx_keys": kept})
+    assert {r.step: r.row_count for r in counts.collect()} == {"1A": 9, "2A": 7}
+
+
+def test_source_of_business_skips_products_with_the_same_key(spark):
+    rows = [(1, "ALPHA", "a", "Y"), (1, "BETA", "b", "N"), (1, "GAMMA", "b", "N"), (1, "DELTA", None, None),
+            (2, "BETA", "a", "Y")]
+    made = spark.createDataFrame(rows, "patient_id long, product_group string, first_fill_seq string, "
+                                       "new_to_class_fill_flag string")
+    got = {tuple(r) for r in reports.source_of_business(made, CFG).collect()}
+    assert got == {("BETA", "ALPHA", 1), ("GAMMA", "ALPHA", 1)}
+
+
+def test_sources_from_a_catalog_database(spark, scratch):
+    src = sources(spark)
+    spark.sql(f"CREATE DATABASE claims_inputs LOCATION '{scratch}/claims_inputs'")
+    for name, df in (("rx_claims", src.claims), ("ndc_products", src.products),
+                     ("pharmacies", src.pharmacies), ("data_grades", src.data_grades)):
+        df.write.saveAsTable(f"claims_inputs.{name}")
+    named = catalog_sources(spark, "claims_inputs")
+    assert named.payer_plans is None
+    assert journey(named, CFG).count() == journey(src, CFG).count()
+    spark.sql("DROP DATABASE claims_inputs CASCADE")

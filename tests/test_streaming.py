@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from claimpath.config import JourneyConfig
+from claimpath.operators.current import current_claims
 from claimpath.operators.feed import claims_dedup, claims_latest_version
 from claimpath.sources.schemas import CLAIMS_SCHEMA
 from claimpath.streaming import feed
@@ -63,9 +64,9 @@ def test_claims_far_behind_the_newest_are_kept_once(spark, scratch):
 
 
 def test_current_state_stream_equals_latest_version(spark, scratch):
-    landing, changes, ck = f"{scratch}/landing", f"{scratch}/changes", f"{scratch}/ck"
-    run_in_two_legs(spark, landing, lambda: feed.current_state_writer(spark, landing, changes, ck))
-    current = feed.compact_current_state(spark, changes, f"{scratch}/current")
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/current", f"{scratch}/ck"
+    run_in_two_legs(spark, landing, lambda: feed.current_state_writer(spark, landing, table, ck))
+    current = current_claims(spark, table)
     assert rows_of_spark(current) == rows_of_spark(claims_latest_version(all_rows(spark)))
     assert current.where("prim_claim_id = 1").first().claim_typ == "RV"
 
