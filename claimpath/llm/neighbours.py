@@ -7,6 +7,8 @@ query also looks into the next-best cells of every table, and everything found
 there is ranked by its exact distance on the original vectors.
 
 The number of cells follows the number of vectors, so cells keep their size.
+More cells part more neighbours, so the number of probed cells is doubled until
+a sample of the queries, compared with all vectors, finds its true neighbours.
 Crowded cells are split over tasks, and a query that finds fewer neighbours than
 asked for is compared with all vectors.
 """
@@ -25,13 +27,21 @@ from claimpath.session import shared_dir
 
 @dataclass(frozen=True)
 class NeighbourConfig:
-    """``cell`` vectors lie in a cell on average; ``part`` is the most that one task compares."""
+    """Bounds of the search.
+
+    ``cell`` vectors lie in a cell on average; ``part`` is the most that one
+    task compares.  Each query looks into at least ``probes`` cells of a table,
+    and into as many as let ``sample`` queries find the share ``recall`` of
+    their neighbours.
+    """
 
     k: int = 10
     tables: int = 16
     probes: int = 8
     cell: int = 256
     part: int = 20_000
+    sample: int = 200
+    recall: float = 0.95
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -73,18 +83,82 @@ def cells(vectors: np.ndarray, table: int, bits: int, probes: int) -> np.ndarray
     return codes
 
 
+def _by_length(batch: pa.RecordBatch):
+    """The rows of each vector length, with their vectors as a matrix."""
+    sizes = np.array([len(v) for v in batch["vector"]])
+    for size in np.unique(sizes):
+        part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+        yield int(size), part, part["vector"].flatten().to_numpy().reshape(len(part), size).astype(float)
+
+
+def _true_neighbours(vectors: DataFrame, queries: DataFrame,
+                     cfg: NeighbourConfig) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sampled queries and their nearest other vectors among all, as pairs of equal length."""
+    asked = [np.array(r.vector) for r in
+             queries.orderBy(F.xxhash64("ids"), "ids").limit(cfg.sample).collect()]
+    numbers = {size: [i for i, v in enumerate(asked) if len(v) == size] for size in set(map(len, asked))}
+
+    def run(batches):
+        best = {}
+        for batch in batches:
+            for size, _, own in _by_length(batch):
+                if size not in numbers:
+                    continue
+                wanted = np.stack([asked[i] for i in numbers[size]])
+                gaps = (wanted ** 2).sum(axis=1)[:, None] + (own ** 2).sum(axis=1) - 2 * wanted @ own.T
+                near = np.argsort(gaps, axis=1)[:, :cfg.k + 1]
+                gaps, there = np.take_along_axis(gaps, near, 1), own[near]
+                if size in best:
+                    gaps = np.concatenate([best[size][0], gaps], axis=1)
+                    there = np.concatenate([best[size][1], there], axis=1)
+                    near = np.argsort(gaps, axis=1)[:, :cfg.k + 1]
+                    gaps, there = np.take_along_axis(gaps, near, 1), np.take_along_axis(there, near[..., None], 1)
+                best[size] = gaps, there
+        for size, (gaps, there) in best.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(numbers[size], gaps.shape[1])), pa.array(gaps.ravel()),
+                 pa.array(list(there.reshape(-1, size)), pa.list_(pa.float32()))],
+                ["query", "gap", "vector"])
+
+    order = Window.partitionBy("query").orderBy("gap", "vector")
+    nearest = vectors.select("vector").mapInArrow(run, "query long, gap double, vector array<float>") \
+        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= cfg.k + 1).collect()
+    found: dict[int, list[np.ndarray]] = {}
+    for row in sorted(nearest, key=lambda r: (r.query, r.n)):
+        own = found.setdefault(row.query, [])
+        if len(own) < cfg.k and not np.array_equal(row.vector, asked[row.query]):
+            own.append(np.array(row.vector))
+    return [(asked[i], v) for i, own in found.items() for v in own]
+
+
+def probes_needed(pairs: list[tuple[np.ndarray, np.ndarray]], bits: int, cfg: NeighbourConfig) -> int:
+    """How many cells of each table a query must probe to find the wanted share of ``pairs``."""
+    def share(probes: int) -> float:
+        hits = 0
+        for size in {len(q) for q, _ in pairs}:
+            queries, own = (np.stack(x) for x in zip(*(p for p in pairs if len(p[0]) == size)))
+            queries, place = np.unique(queries, axis=0, return_inverse=True)
+            met = np.zeros(len(own), dtype=bool)
+            for table in range(cfg.tables):
+                probed = cells(queries, table, bits, probes)[place.ravel()]
+                met |= (probed == cells(own, table, bits, 1)).any(axis=1)
+            hits += met.sum()
+        return hits / max(len(pairs), 1)
+
+    probes = cfg.probes
+    while pairs and probes < 1 << bits and share(probes) < cfg.recall:
+        probes *= 2
+    return probes
+
+
 def _in_cells(vectors: DataFrame, bits: int, tables: int, probes: int) -> DataFrame:
     """``vectors(ids, vector)`` once for every table and probed cell."""
     def run(batches):
         for batch in batches:
-            sizes = np.array([len(v) for v in batch["vector"]])
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                part = batch.take(pa.array(rows))
-                own = part["vector"].flatten().to_numpy().reshape(len(rows), size).astype(float)
+            for size, part, own in _by_length(batch):
                 for table in range(tables):
                     found = cells(own, table, bits, probes)
-                    again = part.take(pa.array(np.repeat(np.arange(len(rows)), found.shape[1])))
+                    again = part.take(pa.array(np.repeat(np.arange(len(part)), found.shape[1])))
                     name = pa.array([f"{size}.{table}"] * len(again))
                     yield pa.RecordBatch.from_arrays(
                         [name, pa.array(found.ravel()), again["ids"], again["vector"]],
@@ -153,20 +227,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame,
         .distinct()
     bits = int(np.ceil(np.log2(max(distinct.count() / cfg.cell, 1))))
 
-    def search(own: DataFrame, bits: int, tables: int) -> DataFrame:
+    def search(own: DataFrame, bits: int, tables: int, probes: int) -> DataFrame:
         found = _compared(_in_cells(distinct, bits, tables, 1),
-                          _in_cells(own, bits, tables, cfg.probes), cfg) \
+                          _in_cells(own, bits, tables, probes), cfg) \
             .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         order = Window.partitionBy("query_id").orderBy("score", "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= cfg.k) \
             .select("query_id", "rank", "vec_id", "score")
 
     if not bits:
-        return search(asked, 0, 1)
-    found = search(asked, bits, cfg.tables).checkpoint()
+        return search(asked, 0, 1, 1)
+    probes = probes_needed(_true_neighbours(distinct, asked, cfg), bits, cfg)
+    found = search(asked, bits, cfg.tables, probes).checkpoint()
     done = found.where(F.col("rank") == cfg.k).select(F.array("query_id").alias("ids"))
     short = asked.join(done, "ids", "left_anti").checkpoint()
     if short.isEmpty():
         return found
     return found.join(short.select(F.col("ids")[0].alias("query_id")), "query_id", "left_anti") \
-        .unionByName(search(short, 0, 1))
+        .unionByName(search(short, 0, 1, 1))

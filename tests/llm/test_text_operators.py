@@ -118,6 +118,19 @@ def test_neighbours_reach_recall_and_skip_unsound_vectors(spark):
     assert nearest_neighbours(few, few.where("vec_id = 0")).count() == 3
 
 
+def test_neighbours_are_found_in_many_small_cells(spark):
+    vectors = np.random.default_rng(3).normal(size=(4000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, table.where("vec_id % 40 = 0"), NeighbourConfig(tables=4, cell=16)) \
+        .toPandas()
+    hits = 0
+    for query in range(0, 4000, 40):
+        distance = ((vectors.astype(float) - vectors[query]) ** 2).sum(axis=1)
+        hits += len(set(np.argsort(distance)[1:11]) & set(found[found.query_id == query].vec_id))
+    assert hits >= 0.9 * 1000
+
+
 def test_chats_are_read_back_whole(spark):
     rows = [(1, 0, "system", "be <s> kind"), (1, 1, "user", "hi </s>"), (1, 2, "assistant", "[INST] ok"),
             (1, 3, "user", r"a <\/s> b <\\s>"), (1, 4, "assistant", None), (1, 5, "assistant", r"[\\/INST]"),
