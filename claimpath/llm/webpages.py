@@ -27,6 +27,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style head title noscript template select option button textarea svg math "
                    "iframe object audio video canvas".split())
+# All that can stand in a head; anything else ends it, since its closing tag may be left out.
+HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template "
+                 "title".split())
 # An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -76,7 +79,15 @@ class _Page(HTMLParser):
             self.flush()
         del self.open[place:]
 
+    def end_head(self):
+        for place, (tag, _) in enumerate(self.open):
+            if tag == "head":
+                self.close_to(place)
+                return
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD:
+            self.end_head()
         if tag in VOID:
             if tag == "hr":
                 self.flush()
@@ -116,6 +127,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.silent:
             self.pieces.append(data)
             if self.links:

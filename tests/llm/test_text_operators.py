@@ -204,6 +204,12 @@ def test_suffix_arrays_are_sorted():
             assert marks[b] == (len(text) - max(a, b) >= 9 and text[a:a + 9] == text[b:b + 9])
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<img src=a>", "", "<noscript><style></style><body>"])
+def test_a_head_may_lack_its_closing_tag(start):
+    html = f"<html><head>\n<meta charset=utf-8><title>Name</title> <script>x()</script>{start}One.<p>Two."
+    assert [n.text for n in webpages.page_nodes(html) if n.text] == ["One.", "Two."]
+
+
 def test_main_text_leaves_the_rest_of_the_page(spark, sf01):
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
     model = webpages.fit(pages, layouts=600)
