@@ -24,7 +24,8 @@ class LanguageConfig:
 
     At most ``sample_rows`` labelled texts of each language are used, and at
     most ``dictionary_bytes`` of them in all.  A text is accepted when the
-    score reaches ``min_score``.
+    score reaches ``min_score``; 0.55 asks the winner to save 2.9 % of the
+    runner-up's bytes, which random letters rarely do and real text does.
     """
 
     sample_rows: int = 400
@@ -56,8 +57,9 @@ def identified(docs: DataFrame, content: dict[str, bytes],
                cfg: LanguageConfig = LanguageConfig()) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``accepted``.
 
-    ``score`` is the winner's share against the runner-up; 0.5 is a tie, which
-    goes to the language that sorts first.  A null text or one without any
+    ``score`` grows with the share of the runner-up's bytes that the winner
+    saves, whatever the text's length; 0.5 is a tie, which goes to the language
+    that sorts first.  A null text or one without any
     letter gives ``und``, score 0, and is not accepted.  Columns of ``docs``
     with these names are replaced.
     """
@@ -90,8 +92,8 @@ def identified(docs: DataFrame, content: dict[str, bytes],
                 sizes = np.array([sum(len(p.compress(b)) for b in blocks) for p in packers])
                 order = np.argsort(sizes, kind="stable")
                 best.append(names[order[0]])
-                gap = sizes[order[1]] - sizes[order[0]] if len(names) > 1 else np.inf
-                scores.append(float(1 / (1 + np.exp(-gap / 4))))
+                saved = 1 - sizes[order[0]] / sizes[order[1]] if len(names) > 1 else np.inf
+                scores.append(float(1 / (1 + np.exp(-7 * saved))))
             score = pa.array(scores, pa.float64())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in columns), pa.array(best, pa.string()), score,

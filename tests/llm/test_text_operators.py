@@ -77,6 +77,18 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf01):
     assert identified(spark.createDataFrame([], DOCS), content).count() == 0
 
 
+def test_random_letters_have_no_language(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    rng = random.Random(6)
+    # Made up for the test: words of random letters.
+    junk = [(i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9)))
+                         for _ in range(300 if i % 2 else 3000)), None) for i in range(60)]
+    clean = [(100, "The weather was good and they went to the house by the river.", None),
+             (101, "Das Wetter war gut und sie gingen zu dem Haus an dem Fluss.", None)]
+    found = identified(spark.createDataFrame(junk + clean, DOCS), dictionaries(docs)).collect()
+    assert {r.doc_id for r in found if r.accepted} == {100, 101}
+
+
 def test_benchmark_items_are_found_by_containment(spark):
     rows = odd_documents()
     passage = rows[16][1]
