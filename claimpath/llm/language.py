@@ -7,6 +7,7 @@ with the fewest bytes wins: its sample foretells the text best.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,20 +38,25 @@ class LanguageConfig:
 def dictionaries(labelled: DataFrame, cfg: LanguageConfig = LanguageConfig()) -> dict[str, bytes]:
     """Raw dictionary content per language from rows ``doc_id, text, lang``.
 
-    The rows are drawn by a hash of their id; rows without a language or text
-    are not used.
+    The rows are drawn by a hash of their id and each gives its beginning, of
+    the length at which all fit; rows without a language or text are not used.
     """
     known = labelled.where("lang is not null and lang <> '' and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = known.select("lang", "doc_id").withColumn("n", F.row_number().over(order)) \
-        .where(F.col("n") <= cfg.sample_rows).select("lang", "doc_id")
-    share = cfg.dictionary_bytes // 40
-    texts: dict[str, dict[str, None]] = {}
-    for lang, text in (known.join(F.broadcast(drawn), ["lang", "doc_id"])
-                       .select("lang", F.substring("text", 1, share)).collect()):
-        texts.setdefault(lang, {})[text] = None
-    return {lang: "\n".join(sorted(own)).lower().encode()[-cfg.dictionary_bytes:]
-            for lang, own in sorted(texts.items())}
+        .where(F.col("n") <= cfg.sample_rows).select("lang", "doc_id", "n")
+    longest = cfg.dictionary_bytes // 40
+    texts: dict[str, dict[bytes, None]] = {}
+    for lang, _, text in sorted(known.join(F.broadcast(drawn), ["lang", "doc_id"])
+                                .select("lang", "n", F.substring("text", 1, longest)).collect()):
+        texts.setdefault(lang, {})[text.lower().encode()] = None
+
+    def beginnings(own: dict[bytes, None]) -> bytes:
+        share = bisect_right(range(cfg.dictionary_bytes + 1), cfg.dictionary_bytes,
+                             key=lambda size: sum(min(len(text), size) + 1 for text in own)) - 1
+        return b"\n".join(text[:max(share, 0)] for text in own)
+
+    return {lang: beginnings(own) for lang, own in texts.items()}
 
 
 def identified(docs: DataFrame, content: dict[str, bytes],

@@ -77,6 +77,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf01):
     assert identified(spark.createDataFrame([], DOCS), content).count() == 0
 
 
+def test_every_drawn_text_is_in_the_dictionary(spark):
+    texts = [f"{chr(97 + i % 26)}{i} starts here {'and goes on ' * 300}" for i in range(300)]
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    content = dictionaries(rows)["en"]
+    assert 90_000 < len(content) <= 100_000
+    assert all(t[:20].encode() in content for t in texts)
+
+
 def test_random_letters_have_no_language(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     rng = random.Random(6)
