@@ -29,6 +29,8 @@ from claimpath.session import shared_dir
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
+# Stands for itself wherever a text contains it.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 BUCKETS = 1024
 # How the vocabulary's texts are split before merges apply.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -57,13 +59,13 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None,
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in map(bytes.split, table.splitlines())}
         encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks,
-                                     special_tokens={})
+                                     special_tokens=ADDED_TOKENS)
         for batch in batches:
             for low in range(0, len(batch), 256):
                 part = batch.slice(low, 256)
                 rows = []
                 for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
                                     .astype("<u4"), np.uint32(SEPARATOR))
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     rows += [(doc_id.as_py(), k, a, b - a, ids[a:b].astype("<u4").tobytes())

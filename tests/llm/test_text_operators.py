@@ -40,7 +40,6 @@ def test_packing_holds_every_token_once(spark):
     rows = odd_documents()
     pieces = placed(token_pieces(spark.createDataFrame(rows, DOCS), capacity=64), 64).collect()
     tokenizer = Tokenizer.from_file(default_ranks_file().replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     expected = sorted((i is None, i or 0, tokenizer.encode(t or "", add_special_tokens=False).ids + [0])
                       for i, t, _ in rows)
     whole = {}
