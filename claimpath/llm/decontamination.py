@@ -9,7 +9,7 @@ that contains an item therefore shares at least one hash with its sketch.  The
 candidates are then confirmed on the shingles themselves.
 
 Words are separated by space and 0x09-0x0D and compared in lower case.  Items
-of fewer than five words name no passage and are never found.
+of fewer than five words are found where a document has all of them in a row.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ PERCENT = 75
 MAX_BROADCAST_ROWS = 500_000
 
 
-def _shingles(texts: DataFrame, keys: list[str], value: str) -> DataFrame:
+SPLIT = r"split(btrim(lower(text), ' \t\n\u000B\f\r'), '\\s+')"
+
+
+def _shingles(texts: DataFrame, keys: list[str], value: str, size: int = SHINGLE) -> DataFrame:
     """``keys`` and ``value`` (an expression over words ``w`` from ``i``) per shingle position."""
-    split = texts.select(*keys, F.expr(r"split(btrim(lower(text), ' \t\n\u000B\f\r'), '\\s+')")
-                         .alias("w"))
-    places = F.expr(f"sequence(0, size(w) - {SHINGLE}, 1)")
+    split = texts.select(*keys, F.expr(SPLIT).alias("w"))
+    places = F.expr(f"sequence(0, size(w) - {size}, 1)")
     # explode_outer keeps the words from being split a second time for a null check.
     rows = split.select(*keys, "w", F.explode_outer(
-        F.when(F.size("w") >= SHINGLE, places)).alias("i"))
+        F.when(F.size("w") >= size, places)).alias("i"))
     return rows.select(*keys, F.when(F.col("i").isNotNull(), F.expr(value)).alias("shingle"))
 
 
@@ -49,12 +51,28 @@ def item_sketches(items: DataFrame) -> DataFrame:
     return ranked.select("item", F.explode(F.slice("s", 1, depth)).alias("shingle"))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _short_items_found(texts: DataFrame, items: DataFrame, shortest: int) -> list[DataFrame]:
+    """The documents that hold a whole item, for each item length from ``shortest`` to four words."""
+    words = items.select("item", F.expr(SPLIT).alias("w")).where("w[0] <> ''") \
+        .select("item", F.size("w").alias("size"), F.array_join("w", " ").alias("shingle")) \
+        .where(F.col("size").between(shortest, SHINGLE - 1))
+    found = []
+    for size, in sorted(words.select("size").distinct().collect()):
+        value = f"concat_ws(' ', {', '.join(f'w[i + {k}]' for k in range(size))})"
+        wanted = sized(words.where(F.col("size") == size).select("item", "shingle"), MAX_BROADCAST_ROWS)
+        found.append(_shingles(texts, ["doc_id"], value, size).join(wanted, "shingle")
+                     .select("doc_id", "item.item_id", F.expr("1L").alias("shared"), F.expr("1L").alias("n_shingles")))
+    return found
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = 1) -> DataFrame:
     """``doc_id, item_id, shared, n_shingles`` for every item found in a document.
 
     ``shared`` of the item's ``n_shingles`` distinct shingles occur in the
-    document.  Null and short texts on either side match nothing, repeated rows
-    count once, and either table may be empty.  Other columns are ignored.
+    document; an item of fewer than five words counts as one shingle, and items
+    of fewer than ``shortest`` words are left out.  Null and empty texts on
+    either side match nothing, repeated rows count once, and either table may be
+    empty.  Other columns are ignored.
     """
     items = benchmark.where("text is not null") \
         .select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"), "text").distinct()
@@ -69,6 +87,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                           "doc_id", "left_semi")
     shared = (_shingles(suspects, ["doc_id"], EXACT).join(sized(wanted, MAX_BROADCAST_ROWS), "shingle")
               .distinct().groupBy("doc_id", "item").agg(F.count("*").alias("shared")))
-    return (shared.join(candidates, ["doc_id", "item"], "left_semi").join(sizes, "item")
-            .where(100 * F.col("shared") >= PERCENT * F.col("n_shingles"))
-            .select("doc_id", "item.item_id", "shared", "n_shingles").distinct())
+    found = (shared.join(candidates, ["doc_id", "item"], "left_semi").join(sizes, "item")
+             .where(100 * F.col("shared") >= PERCENT * F.col("n_shingles"))
+             .select("doc_id", "item.item_id", "shared", "n_shingles"))
+    for short in _short_items_found(texts, items, shortest):
+        found = found.unionByName(short)
+    return found.distinct()

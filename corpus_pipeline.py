@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpath.llm.decontamination import contaminated
+from claimpath.llm.decontamination import SHINGLE, contaminated
 from claimpath.llm.language import dictionaries, identified
 from claimpath.llm.near_duplicates import duplicate_classes
 from claimpath.llm.packing import placed, token_pieces
@@ -42,8 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item."""
-    found = contaminated(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    """Drops documents that contain a benchmark item; a few common words alone drop none."""
+    found = contaminated(docs, read_table(spark, data_dir, "benchmark"), shortest=SHINGLE).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -100,17 +100,26 @@ def test_benchmark_items_are_found_by_containment(spark):
     rows = odd_documents()
     passage = rows[16][1]
     items = [(1, passage), (1, passage), (2, "not in any of the documents at all"), (3, None), (4, "a"),
+             (6, " ".join(passage.split()[7:10]).upper()), (7, " "), (8, "same  same"), (9, "w1é nowhere"),
              (5, " ".join(passage.split()[5:25]) + " but then ends another way")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
 
-    def shingles(text):
+    def shingles(text, size):
         w = (text or "").lower().split()
-        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
-
-    expected = {(d, i) for d, t, _ in rows if d is not None for i, item in items
-                if shingles(item) and len(shingles(item) & shingles(t)) >= 0.75 * len(shingles(item))}
+        return {tuple(w[i:i + size]) for i in range(len(w) - size + 1)}
+
+    expected = set()
+    for i, item in items:
+        size = min(len((item or "").split()), 5)
+        own = shingles(item, size) if size else set()
+        expected |= {(d, i) for d, t, _ in rows
+                     if d is not None and own and len(own & shingles(t, size)) >= 0.75 * len(own)}
+    assert {4, 6, 8} <= {i for _, i in expected}
     found = contaminated(spark.createDataFrame(rows, DOCS), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found if r.doc_id is not None} == expected and expected
+    long = contaminated(spark.createDataFrame(rows, DOCS), benchmark, shortest=5).collect()
+    assert {(r.doc_id, r.item_id) for r in long if r.doc_id is not None} == {
+        (d, i) for d, i in expected if i not in (4, 6, 8)}
     assert contaminated(spark.createDataFrame([], DOCS), benchmark).count() == 0
 
 
