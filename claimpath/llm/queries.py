@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpath.llm import quality, webpages
+from claimpath.llm import quality, secret_scan, webpages
 from claimpath.llm.chat import read_back, training_examples
 from claimpath.llm.decontamination import contaminated
 from claimpath.llm.language import dictionaries, identified
@@ -105,3 +105,20 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """Every document's size and digest after byte strings of earlier documents are cut."""
     return without_repeated_strings(read_table(spark, data_dir, "documents")) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each pattern every document holds, and where all secrets lie."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.secret_spans(docs, secret_scan.fit(secret_scan.labelled_strings(docs)))
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(places(fixed), 256).alias("base_sha256"), places("spans").alias("spans"))
