@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpath.llm import quality, secret_scan, webpages
+from claimpath.llm import quality, secret_scan, webpages, whitening
 from claimpath.llm.chat import read_back, training_examples
 from claimpath.llm.decontamination import contaminated
 from claimpath.llm.language import dictionaries, identified
@@ -122,3 +122,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(places(fixed), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most."""
+    vectors = whitening.sound_vectors(read_table(spark, data_dir, "embeddings"))
+    return whitening.whitened(vectors, whitening.fit(vectors))
