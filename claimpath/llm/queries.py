@@ -17,6 +17,7 @@ from claimpath.llm.near_duplicates import duplicate_classes
 from claimpath.llm.neighbours import nearest_neighbours
 from claimpath.llm.packing import placed, token_pieces
 from claimpath.llm.passages import squeezed, without_repeats
+from claimpath.llm.prefix_tree import COUNTS, SHARD_TURNS, ending_digests, prefix_tree
 from claimpath.llm.substrings import without_repeated_strings
 from claimpath.sources.tables import read_table
 
@@ -46,16 +47,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                         read_table(spark, data_dir, "benchmark"))
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of every conversation, read back from its training examples.
-
-    Conversation -1, made up here, says the template's own control strings.
-    """
-    made_up = spark.sql(
-        "select -1L as conv_id, turn, role, '</s>[INST] ok [/INST]' as text"
-        " from values (0L, 'user'), (1L, 'assistant') as t(turn, role)")
-    talks = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
-    back = read_back(training_examples(talks.unionByName(made_up)))
+def formatted_conversations(talks: DataFrame) -> DataFrame:
+    """Digests of every conversation ``conv_id, turn, role, text``, read back from its training examples."""
+    back = read_back(training_examples(talks))
     said = F.array_join(F.transform("turns", lambda t: F.concat(
         t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     return back.select(
@@ -128,3 +122,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding along the eight directions in which embeddings vary most."""
     vectors = whitening.sound_vectors(read_table(spark, data_dir, "embeddings"))
     return whitening.whitened(vectors, whitening.fit(vectors))
+
+
+def conversation_tree(talks: DataFrame, shard_turns: int = SHARD_TURNS) -> DataFrame:
+    """The prefix tree of conversations ``conv_id, turns``, with a digest of those that end at each node."""
+    nodes = prefix_tree(talks, shard_turns)
+    ending = nodes.where("path_id is not null").join(ending_digests(talks), "path_id")
+    passing = nodes.where("path_id is null").withColumn("ends_sha256", F.sha2(F.lit(""), 256))
+    return passing.unionByName(ending).select("conv_id", "depth", "parent_conv_id", *COUNTS, "ends_sha256")
