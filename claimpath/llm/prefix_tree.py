@@ -252,21 +252,21 @@ def _follows(path, following) -> int:
     return shared
 
 
-def prefix_tree(talks: DataFrame, shard_turns: int = SHARD_TURNS) -> DataFrame:
-    """One row for every distinct sequence of first turns of the conversations ``conv_id, turns``.
+def prefix_tree(known: DataFrame, shard_turns: int = SHARD_TURNS) -> DataFrame:
+    """One row for every distinct sequence of first turns in conversations ``known`` by :func:`paths`.
 
     A node is named by the smallest conversation that starts with its turns, and its
     ``depth``.  ``n_convs`` conversations start so, ``n_children`` nodes are one turn
     longer, ``n_leaves`` nodes at or below it have no children, and ``saved_tokens``
     is how many characters a cache of prefixes saves there: each node's text, once
     for every conversation after the first.  ``path_id`` names the conversations that
-    end at the node (see :func:`paths`), or is null.  The root has a null
+    end at the node, or is null.  The root has a null
     ``parent_conv_id`` and no text.  Conversations without turns end at the root;
     without any conversation there are no nodes.  A trie holds about ``shard_turns``
     turns, or one longer conversation.
     """
-    shared_dir(talks.sparkSession)
-    distinct = paths(talks).groupBy("path").agg(F.min("conv_id").alias("conv_id"),
+    shared_dir(known.sparkSession)
+    distinct = known.groupBy("path").agg(F.min("conv_id").alias("conv_id"),
                                                 F.count(F.lit(1)).alias("copies"))
     # The checkpoint keeps the borders of the parts as they are.
     ranges = distinct.withColumn("path_id", _path_id("path")).repartitionByRange("path") \
@@ -301,14 +301,14 @@ def prefix_tree(talks: DataFrame, shard_turns: int = SHARD_TURNS) -> DataFrame:
         .select("conv_id", "depth", "parent_conv_id", *COUNTS, "path_id")
 
 
-def ending_digests(talks: DataFrame) -> DataFrame:
+def ending_digests(known: DataFrame) -> DataFrame:
     """``path_id, ends_sha256``: the digest of the ids of all conversations with the same turns.
 
     Ids are ascending decimals joined by commas.  They are joined in blocks first;
     a digest then reads its blocks one after the other, however many there are.
     """
     block = F.floor(F.col("conv_id") / IDS)
-    blocks = paths(talks).groupBy("path_id", block.alias("block")).agg(
+    blocks = known.groupBy("path_id", block.alias("block")).agg(
         F.array_join(F.transform(F.sort_array(F.collect_list("conv_id")), lambda i: i.cast("string")), ",")
         .alias("ids"))
 

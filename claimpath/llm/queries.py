@@ -17,8 +17,9 @@ from claimpath.llm.near_duplicates import duplicate_classes
 from claimpath.llm.neighbours import nearest_neighbours
 from claimpath.llm.packing import placed, token_pieces
 from claimpath.llm.passages import squeezed, without_repeats
-from claimpath.llm.prefix_tree import COUNTS, SHARD_TURNS, ending_digests, prefix_tree
+from claimpath.llm.prefix_tree import COUNTS, SHARD_TURNS, ending_digests, paths, prefix_tree
 from claimpath.llm.substrings import without_repeated_strings
+from claimpath.session import shared_dir
 from claimpath.sources.tables import read_table
 
 
@@ -126,7 +127,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_tree(talks: DataFrame, shard_turns: int = SHARD_TURNS) -> DataFrame:
     """The prefix tree of conversations ``conv_id, turns``, with a digest of those that end at each node."""
-    nodes = prefix_tree(talks, shard_turns)
-    ending = nodes.where("path_id is not null").join(ending_digests(talks), "path_id")
+    shared_dir(talks.sparkSession)
+    known = paths(talks).checkpoint()
+    nodes = prefix_tree(known, shard_turns)
+    ending = nodes.where("path_id is not null").join(ending_digests(known), "path_id")
     passing = nodes.where("path_id is null").withColumn("ends_sha256", F.sha2(F.lit(""), 256))
     return passing.unionByName(ending).select("conv_id", "depth", "parent_conv_id", *COUNTS, "ends_sha256")
