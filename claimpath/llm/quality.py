@@ -103,14 +103,26 @@ def _logits(bias, weights, vectors, starts, numbers, values):
     return bias + linear + ((total ** 2).sum(axis=1) - squares) / 2, total
 
 
-def fit(labelled: DataFrame, cfg: QualityConfig = QualityConfig()) -> QualityModel:
-    """Fits the machine on rows ``doc_id, text, label`` with labels 0 and 1, by Adagrad steps.
+def drawn_labels(labels: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows ``doc_id, label`` with labels 0 and 1, by the smallest hashes of the ids.
 
-    Other labels and null labels are not used.  Without any labels every text
-    scores 0.5.
+    Only ids below a limit, about twice as many as asked for, are ranked, so what
+    reaches the ranking task does not grow with the table.
     """
-    known = labelled.where("label in (0, 1)").select("doc_id", "label")
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(cfg.sample_rows).distinct()
+    known = labels.where("label in (0, 1)").select("doc_id", "label")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    limit = int(min(2 * rows / max(known.count(), 1), 1) * (1 << 40))
+    return known.where(place < limit).orderBy(place, "doc_id", "label").limit(rows).distinct()
+
+
+def fit(docs: DataFrame, labels: DataFrame, cfg: QualityConfig = QualityConfig()) -> QualityModel:
+    """Fits the machine on the texts of ``docs`` that ``labels`` marks 0 or 1, by Adagrad steps.
+
+    The sample is drawn from the labels alone and sent to the texts, which are
+    not shuffled.  Other labels and null labels are not used.  Without any labels
+    every text scores 0.5.
+    """
+    drawn = drawn_labels(labels, cfg.sample_rows)
 
     def run(batches):
         for batch in batches:
@@ -123,7 +135,7 @@ def fit(labelled: DataFrame, cfg: QualityConfig = QualityConfig()) -> QualityMod
                      pa.ListArray.from_arrays(places, pa.array(values))],
                     ["label", "doc_id", "numbers", "values"])
 
-    sample = labelled.select("doc_id", "text").join(F.broadcast(drawn), "doc_id") \
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id") \
         .select(F.col("label").cast("int").alias("label"), "doc_id", "text") \
         .mapInArrow(run, "label int, doc_id long, numbers array<int>, values array<float>") \
         .toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])

@@ -64,7 +64,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(_fold(3) != 1) \
         .select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit(docs, labels)
     return quality.scored(docs, model) \
         .select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                 (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -177,11 +177,22 @@ def test_chats_are_read_back_whole(spark):
 def test_quality_is_told_apart_on_held_out_texts(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf01}/labels.parquet").selectExpr("doc_id", "quality as label")
-    model = quality.fit(docs.join(labels.where("doc_id % 3 <> 1"), "doc_id"))
+    model = quality.fit(docs, labels.where("doc_id % 3 <> 1"))
     found = quality.scored(docs, model).join(labels.where("doc_id % 3 = 1"), "doc_id").toPandas()
     assert ((found.score >= 0.5) == found.label).mean() > 0.95
     odd = quality.scored(spark.createDataFrame(odd_documents(), DOCS), model).toPandas()
     assert len(odd) == len(odd_documents()) and odd.score.between(0, 1).all()
+    blank = quality.fit(docs.limit(0), labels.limit(0))
+    assert quality.scored(docs.limit(0), blank).count() == 0
+    assert quality.scored(docs.limit(3), blank).toPandas().score.eq(0.5).all()
+
+
+def test_quality_labels_are_drawn_by_hash(spark):
+    labels = spark.range(5000).selectExpr("id as doc_id", "if(id % 7 = 0, null, id % 3) as label", "'x' as text")
+    drawn = quality.drawn_labels(labels, 100).collect()
+    assert len(drawn) == len({r.doc_id for r in drawn}) == 100
+    assert all(r.label == r.doc_id % 3 < 2 and r.doc_id % 7 for r in drawn)
+    assert quality.drawn_labels(labels, 9000).count() == labels.where("label < 2").count()
 
 
 def repeated(rows, size):
