@@ -2,13 +2,15 @@
 
 The winners table (one row per patient and product) is written once to the
 session's shared folder and feeds the journey, the stored step tables and the
-step counts; it is removed when the build ends.  The claims are aggregated once
+step counts; it is removed when the build ends or fails.  The claims are aggregated once
 per build however many outputs are written, and a lost executor re-reads that
 table instead of re-aggregating the claims.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +62,18 @@ def step_tables(winners: DataFrame, src: ClaimSources, cfg: JourneyConfig,
     return tables
 
 
+@contextmanager
+def stored_winners(spark: SparkSession, src: ClaimSources, cfg: JourneyConfig,
+                   lookups: Lookups) -> Iterator[DataFrame]:
+    """The winners table, stored for as long as a build needs it."""
+    path = run_dir(spark, "winners")
+    try:
+        winners_table(src, cfg, lookups).write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        delete_path(spark, path)
+
+
 def build_journey(spark: SparkSession, src: ClaimSources, cfg: JourneyConfig, out_dir: str,
                   tracker_path: str | None = None, keep_steps: bool = False,
                   at=None) -> JourneyBuild:
@@ -70,22 +84,19 @@ def build_journey(spark: SparkSession, src: ClaimSources, cfg: JourneyConfig, ou
     exist yet; the tracker is appended to.
     """
     lookups = Lookups(src, cfg)
-    winners_path = run_dir(spark, "winners")
-    winners_table(src, cfg, lookups).write.parquet(winners_path)
-    winners = spark.read.parquet(winners_path)
     build = JourneyBuild(out_dir=out_dir, journey_path=f"{out_dir}/{JOURNEY_TABLE}")
     keys = ("patient_id", cfg.product_col)
-    write_table(assemble(winners, src, cfg, lookups), build.journey_path, keys)
-    if keep_steps:
-        for name, df in step_tables(winners, src, cfg, lookups).items():
-            path = f"{out_dir}/{name}"
-            write_table(df, path, ("patient_id",))
-            build.step_paths[name] = path
-    if tracker_path is not None:
-        stored = {JOURNEY_TABLE: build.journey_path, **build.step_paths}
-        append_tracker(stored_counts(spark, step_counts(winners, cfg), stored), tracker_path, at)
-        build.tracker_path = tracker_path
-    delete_path(spark, winners_path)
+    with stored_winners(spark, src, cfg, lookups) as winners:
+        write_table(assemble(winners, src, cfg, lookups), build.journey_path, keys)
+        if keep_steps:
+            for name, df in step_tables(winners, src, cfg, lookups).items():
+                path = f"{out_dir}/{name}"
+                write_table(df, path, ("patient_id",))
+                build.step_paths[name] = path
+        if tracker_path is not None:
+            stored = {JOURNEY_TABLE: build.journey_path, **build.step_paths}
+            append_tracker(stored_counts(spark, step_counts(winners, cfg), stored), tracker_path, at)
+            build.tracker_path = tracker_path
     return build
 
 

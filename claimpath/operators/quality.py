@@ -51,15 +51,18 @@ def stored_counts(spark: SparkSession, counts: DataFrame, paths: dict[str, str])
     return out
 
 
+def tracker_rows(counts: DataFrame, at=None) -> DataFrame:
+    """``counts`` as tracker rows, all stamped with one time."""
+    stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    return counts.select("step", "table_name", stamp.alias("completed_time"), F.col("row_count").cast("long"))
+
+
 def append_tracker(counts: DataFrame, path: str, at=None) -> None:
     """Appends a run's step counts, stamped with one time, to the tracker.
 
     The first append creates the tracker; earlier rows are never rewritten.
     """
-    stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    (counts.select("step", "table_name", stamp.alias("completed_time"),
-                   F.col("row_count").cast("long"))
-     .coalesce(1).write.mode("append").parquet(path))
+    tracker_rows(counts, at).coalesce(1).write.mode("append").parquet(path)
 
 
 def read_tracker(spark: SparkSession, path: str) -> DataFrame:

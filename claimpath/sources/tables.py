@@ -47,16 +47,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def named_sources(spark: SparkSession, names: dict[str, str]) -> ClaimSources:
+    """All inputs of a build from catalog tables; ``names`` gives the name of each table of
+    :data:`TABLE_NAMES`, of which the last two may be missing."""
+    tables = {name: spark.table(names[name]) if name in names or name in TABLE_NAMES[:4] else None
+              for name in TABLE_NAMES}
+    return ClaimSources(
+        claims=tables["rx_claims"], products=tables["ndc_products"], pharmacies=tables["pharmacies"],
+        data_grades=tables["data_grades"], payer_plans=tables["payer_plans"],
+        patient_activity=tables["patient_activity"])
+
+
 def catalog_sources(spark: SparkSession, database: str) -> ClaimSources:
     """All inputs of a build from the tables of a catalog database; the optional ones if present."""
-    def read(name, optional=False):
-        table = f"{database}.{name}"
-        return None if optional and not spark.catalog.tableExists(table) else spark.table(table)
-
-    return ClaimSources(
-        claims=read("rx_claims"), products=read("ndc_products"), pharmacies=read("pharmacies"),
-        data_grades=read("data_grades"), payer_plans=read("payer_plans", optional=True),
-        patient_activity=read("patient_activity", optional=True))
+    names = {name: f"{database}.{name}" for name in TABLE_NAMES}
+    return named_sources(spark, {name: table for name, table in names.items()
+                                 if name in TABLE_NAMES[:4] or spark.catalog.tableExists(table)})
 
 
 def load_sources(spark: SparkSession, data_dir: str) -> ClaimSources:
