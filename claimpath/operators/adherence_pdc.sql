@@ -27,7 +27,8 @@ j AS (SELECT patient_id, product_group, first_fill_date FROM {nbrx_journey}
 cov AS (
     SELECT j.patient_id, j.product_group,
            CAST(coalesce(sum(greatest(0, date_diff('day', greatest(w.start_d, j.first_fill_date),
-                 least(w.end_d, j.first_fill_date + 364)) + 1)), 0) AS INTEGER) AS covered_days
+                 least(w.end_d, j.first_fill_date + 364)) + 1))
+                FILTER (w.start_d IS NOT NULL), 0) AS INTEGER) AS covered_days
     FROM j LEFT JOIN walk w ON w.patient_id = j.patient_id AND w.product_group = j.product_group
     GROUP BY 1, 2
 )

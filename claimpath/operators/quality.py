@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimpath.config import STAGES, JourneyConfig
+from claimpath.operators.basket import basket_claims
 from claimpath.operators.journey import STEP_TABLES
-from claimpath.operators.stages import in_basket
+from claimpath.operators.stages import in_basket, stage_keys, with_sequence_key
+from claimpath.sources.tables import ClaimSources
 
 TRACKER_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()),
@@ -40,6 +42,38 @@ def step_counts(winners: DataFrame, cfg: JourneyConfig) -> DataFrame:
     return agg.selectExpr(f"stack({len(STEP_TABLES)}, {stack}) AS (step, table_name, row_count)")
 
 
+def ties_step_counts(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
+    """Step counts of the journey that keeps every claim with a winning key, and the rows it has too many.
+
+    The joins that multiply rows are not made: the size of each follows from how
+    many claims and how many products share a patient's key.  Claims of any
+    product count, as they would when keys are joined back to the whole fact.
+    """
+    prod = cfg.product_col
+    keys = stage_keys(basket_claims(src, cfg, "all", membership=True), cfg)
+    once = step_counts(keys, cfg).select("step", F.col("row_count").alias("once"))
+    stages = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(f"win_{s}").alias("seq")) for s in STAGES])
+    winners = keys.where(in_basket(keys, cfg) & F.col("patient_id").isNotNull()) \
+        .select("patient_id", prod, F.inline(stages)).where("seq is not null") \
+        .withColumn("flags", F.count(F.lit(1)).over(Window.partitionBy("patient_id", "seq", "stage")))
+    copies = with_sequence_key(src.claims).where("patient_id is not null and seq is not null") \
+        .groupBy("patient_id", "seq").agg(F.count(F.lit(1)).alias("copies"))
+
+    def of(stage, value):
+        return F.sum(F.when(F.col("stage") == stage, value))
+
+    pairs = winners.join(copies, ["patient_id", "seq"]).groupBy("patient_id", prod).agg(
+        *[of(s, F.col("copies")).alias(f"detail_{s}") for s in STAGES],
+        *[of(s, F.col("copies") * F.col("flags")).alias(f"journey_{s}") for s in STAGES])
+    combined = F.col("journey_rx") * F.coalesce("journey_appr", F.lit(1)) * F.coalesce("journey_fill", F.lit(1))
+    totals = pairs.agg(*[F.sum(f"detail_{s}").alias(f"{n}B") for n, s in enumerate(STAGES, start=1)],
+                       F.sum(combined).alias("5"))
+    joined = totals.selectExpr("stack(4, '1B', `1B`, '2B', `2B`, '3B', `3B`, '5', `5`) as (step, row_count)")
+    count = F.coalesce("row_count", "once")
+    return once.join(joined, "step", "left").select(
+        "step", count.alias("row_count"), (count - F.col("once")).alias("extra_rows"))
+
+
 def stored_counts(spark: SparkSession, counts: DataFrame, paths: dict[str, str]) -> DataFrame:
     """``counts`` with the rows that the stored tables among ``paths`` really hold."""
     out = counts.where(~F.col("table_name").isin(list(paths)))

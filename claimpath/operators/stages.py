@@ -99,6 +99,16 @@ def stage_winners(basket: DataFrame, cfg: JourneyConfig) -> DataFrame:
     return df.groupBy("patient_id", prod).agg(*aggs, *_membership(basket))
 
 
+def stage_keys(basket: DataFrame, cfg: JourneyConfig) -> DataFrame:
+    """Like :func:`stage_winners`, but ``win_<stage>`` is the winning key alone."""
+    aggs = []
+    for stage in STAGES:
+        cond = stage_condition(stage, cfg)
+        aggs += [F.coalesce(F.max(cond), F.lit(False)).alias(f"has_{stage}"),
+                 F.min(F.when(cond, F.col("seq"))).alias(f"win_{stage}")]
+    return with_sequence_key(basket).groupBy("patient_id", cfg.product_col).agg(*aggs, *_membership(basket))
+
+
 def class_flag(seq: Column, class_min: Column) -> Column:
     """'Y' when the key is the patient's smallest in the class, else 'N'."""
     return F.when(seq.isNotNull() & F.col("patient_id").isNotNull() & (seq == class_min),

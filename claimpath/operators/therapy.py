@@ -43,8 +43,8 @@ def supply_days() -> Column:
     return F.when(s.isNull() | (s < 1), F.lit(1)).otherwise(s)
 
 
-def paid_fills(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
-    """Current paid basket fills: patient, product, date, claim id and supply.
+def paid_fills(src: ClaimSources, cfg: JourneyConfig, *more: str) -> DataFrame:
+    """Current paid basket fills: patient, product, date, claim id, supply and ``more`` claim columns.
 
     A fill counts when its delivery is the claim's newest.  The newest load
     time per claim is a hash aggregate over two fixed-width columns of every
@@ -64,7 +64,7 @@ def paid_fills(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
     candidates = (paid.join(sized(prods, cfg.max_broadcast_rows), paid["ndc_cd"] == prods["ndc"])
                   .groupBy("prim_claim_id")
                   .agg(F.max(F.struct("load_ts", "patient_id", cfg.product_col, "svc_dt",
-                                      supply_days().alias("s"))).alias("c"))
+                                      supply_days().alias("s"), *more)).alias("c"))
                   .select("prim_claim_id", "c.*"))
     # ``newest`` has a row per claim, so it is never broadcast or hashed in memory.  A delivery is
     # never newer than the newest, so ``>=`` means equal; it keeps the join on
@@ -72,7 +72,7 @@ def paid_fills(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
     current = (candidates.join(newest.hint("merge"), "prim_claim_id")
                .where(F.col("load_ts") >= F.col("_newest")))
     return current.select("patient_id", cfg.product_col, "svc_dt",
-                          F.col("prim_claim_id").cast("string").alias("claim_key"), "s")
+                          F.col("prim_claim_id").cast("string").alias("claim_key"), "s", *more)
 
 
 def coverage_days(fills: DataFrame, cfg: JourneyConfig) -> DataFrame:
@@ -114,9 +114,8 @@ def monthly_trx_volume(fills: DataFrame, cfg: JourneyConfig) -> DataFrame:
                  F.sum("s").cast("long").alias("days_supply")))
 
 
-def therapy_episodes(days: DataFrame, cfg: JourneyConfig, max_gap_days: int = 60) -> DataFrame:
-    """Continuous therapy episodes: a gap of more than ``max_gap_days`` uncovered
-    days before a fill starts a new episode."""
+def dated_episodes(days: DataFrame, cfg: JourneyConfig, max_gap_days: int = 60) -> DataFrame:
+    """Therapy episodes (see :func:`therapy_episodes`) with the date of their ``last_fill``."""
     prod = cfg.product_col
     w = Window.partitionBy("patient_id", prod).orderBy("svc_dt") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -126,15 +125,21 @@ def therapy_episodes(days: DataFrame, cfg: JourneyConfig, max_gap_days: int = 60
                                F.sum(new_episode.cast("int")).over(w).cast("int"))
     return (numbered.groupBy("patient_id", prod, "episode_no")
             .agg(F.min("svc_dt").alias("start_dt"), F.max("cov_end").alias("end_dt"),
-                 F.sum("fills").cast("long").alias("fills")))
+                 F.sum("fills").cast("long").alias("fills"), F.max("svc_dt").alias("last_fill")))
 
 
-def adherence_pdc(journey: DataFrame, days: DataFrame, cfg: JourneyConfig,
-                  window_days: int = 365, threshold: float = 0.8) -> DataFrame:
-    """Proportion of days covered in the year that starts with the first fill.
+def therapy_episodes(days: DataFrame, cfg: JourneyConfig, max_gap_days: int = 60) -> DataFrame:
+    """Continuous therapy episodes: a gap of more than ``max_gap_days`` uncovered
+    days before a fill starts a new episode."""
+    return dated_episodes(days, cfg, max_gap_days).drop("last_fill")
+
+
+def first_year_coverage(journey: DataFrame, days: DataFrame, cfg: JourneyConfig,
+                        window_days: int = 365) -> DataFrame:
+    """Days covered in the ``window_days`` from each first fill, with its date.
 
     Day-level coverage spans are disjoint, so covered days are a sum of
-    overlaps with the window.
+    overlaps with the window.  A start whose fills were all reversed has none.
     """
     prod = cfg.product_col
     starts = journey.where(F.col("first_fill_date").isNotNull()) \
@@ -144,13 +149,18 @@ def adherence_pdc(journey: DataFrame, days: DataFrame, cfg: JourneyConfig,
     overlap = F.datediff(F.least("cov_end", hi), F.greatest("cov_start", lo)) + 1
     joined = starts.join(days.select("patient_id", prod, "cov_start", "cov_end"),
                          ["patient_id", prod], "left")
-    covered = (joined.groupBy("patient_id", prod)
-               .agg(F.sum(F.when(overlap > 0, overlap).otherwise(0)).cast("int")
-                    .alias("covered_days")))
-    return covered.select(
-        "patient_id", prod, "covered_days",
-        (F.col("covered_days") / F.lit(float(window_days))).alias("pdc"),
-        (F.col("covered_days") / F.lit(float(window_days)) >= threshold).alias("adherent"))
+    return (joined.groupBy("patient_id", prod)
+            .agg(F.sum(F.when(F.col("cov_start").isNotNull() & (overlap > 0), overlap).otherwise(0))
+                 .cast("int").alias("covered_days"),
+                 F.min("first_fill_date").alias("first_fill_date"))
+            .withColumn("pdc", F.col("covered_days") / F.lit(float(window_days))))
+
+
+def adherence_pdc(journey: DataFrame, days: DataFrame, cfg: JourneyConfig,
+                  window_days: int = 365, threshold: float = 0.8) -> DataFrame:
+    """Proportion of days covered in the year that starts with the first fill."""
+    return first_year_coverage(journey, days, cfg, window_days).select(
+        "patient_id", cfg.product_col, "covered_days", "pdc", (F.col("pdc") >= threshold).alias("adherent"))
 
 
 def refill_gap_distribution(days: DataFrame, cfg: JourneyConfig) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpath.config import DISTRIBUTION_REJECT_CODES, JourneyConfig
-from claimpath.operators import approx, feed, models, quality, reports, therapy
+from claimpath.operators import approx, feed, history, models, outcomes, prescribers, quality, reports, therapy
 from claimpath.operators.basket import basket_claims as _basket_claims
 from claimpath.operators.basket import basket_names
 from claimpath.operators.basket import brand_generic_flag as _brand_generic_flag
@@ -193,6 +193,11 @@ def qc_step_counts(spark, data_dir):
     return quality.step_counts(winners_table(_src(spark, data_dir), cfg), cfg)
 
 
+def qc_ties_step_counts(spark, data_dir):
+    """Row counts of the steps when every claim with a winning key is kept."""
+    return quality.ties_step_counts(_src(spark, data_dir), study_config())
+
+
 def qc_grain_check(spark, data_dir):
     """Whether the journey has exactly one row per patient and product."""
     cfg = study_config()
@@ -231,6 +236,20 @@ def journey_run_diff(spark, data_dir):
     return quality.journey_run_diff(journey(before, cfg), journey(src, cfg), cfg)
 
 
+def journey_history(spark, data_dir):
+    """Builds the history of journey versions from two claims loads, one after the other."""
+    table = f"{run_dir(spark, 'journey_history')}/versions"
+    src, cfg = _src(spark, data_dir), study_config()
+    for load in (before_reload(), ~before_reload()):
+        history.extend_history(spark, table, src.with_claims(src.claims.where(load)), cfg)
+    return history.journey_history(spark, table, cfg)
+
+
+def nbrx_reporting_triangle(spark, data_dir):
+    """How complete each month's first-fill count was as late claims came in."""
+    return history.reporting_triangle(_src(spark, data_dir), study_config())
+
+
 def journey_write(spark, data_dir):
     """Writes the journey clustered by patient and sorted by patient and product,
     then reads it back."""
@@ -357,6 +376,31 @@ def concomitant_use(spark, data_dir):
                                    basket_names(src.products, cfg), cfg)
 
 
+def therapy_start_types(spark, data_dir):
+    """Whether each start on a basket product was a first therapy, a switch, an add-on or a return."""
+    src, cfg, fills = _fills(spark, data_dir)
+    return outcomes.therapy_start_types(therapy.coverage_days(fills, cfg), src.claims, cfg)
+
+
+def persistence_curve(spark, data_dir):
+    """Share of patients still on their first therapy by day since its start."""
+    src, cfg, fills = _fills(spark, data_dir)
+    return outcomes.persistence_curve(therapy.coverage_days(fills, cfg), src.claims, cfg)
+
+
+def matched_adherence_comparison(spark, data_dir):
+    """Adherence of each two basket products over patients of the same sex, age and starting year."""
+    src, cfg, fills = _fills(spark, data_dir)
+    return outcomes.matched_adherence_comparison(
+        journey(src, cfg), therapy.coverage_days(fills, cfg), src.patient_activity, cfg)
+
+
+def prescriber_deciles(spark, data_dir):
+    """Every prescriber graded by basket volume into ten groups."""
+    src, cfg = _src(spark, data_dir), study_config()
+    return prescribers.prescriber_deciles(therapy.paid_fills(src, cfg, "provider_id"), cfg)
+
+
 def cohort_retention(spark, data_dir):
     """Share of each monthly new-to-brand cohort still filling 0-12 months later."""
     src, cfg, fills = _fills(spark, data_dir)
@@ -399,6 +443,12 @@ approx_days_to_fill_quantiles = _report(approx.approx_days_to_fill_quantiles)
 abandonment_model = _report(models.abandonment_model)
 
 
+def rejected_start_outcomes(spark, data_dir):
+    """Where patients ended up whose first attempt in the class was rejected."""
+    src, cfg = _src(spark, data_dir), study_config()
+    return outcomes.rejected_start_outcomes(journey(src, cfg), src.payer_plans, cfg)
+
+
 def _forecast(fn, spark, data_dir):
     """A forecast that takes the last date from one column of the claims, not from the journey."""
     src = _src(spark, data_dir)
