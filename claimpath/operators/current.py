@@ -1,64 +1,73 @@
 """The current state of every claim, kept up to date load by load.
 
-The table is dealt into buckets by claim id.  A merge rewrites only the buckets
-its load touches, under a folder of its own (``merge=<number>/bucket=<n>``); the
-newest finished merge of a bucket holds the bucket's current rows.  A merge that
-stopped halfway is not seen by readers and is replaced when it is repeated.
-Superseded bucket folders stay until whoever owns the table removes them.
+Each load is stored by itself (``load=<number>``), so a small load writes little
+more than itself.  Readers take the newest delivery of a claim over all loads.  Now
+and then everything so far is compacted into one folder (``until=<number>``), from
+which readers go on.  Loads and compactions that stopped halfway are not seen by
+readers and are replaced when they are repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimpath.operators.feed import claims_latest_version
 from claimpath.operators.tables import list_folders, path_exists
 from claimpath.sources.schemas import CLAIMS_SCHEMA
 
-BUCKETS = 64
+# Loads that readers put together before they are compacted.
+COMPACT_AFTER = 16
 
 
-def _numbered(spark: SparkSession, path: str, key: str) -> list[int]:
-    return sorted(int(name.split("=")[1]) for name in list_folders(spark, path)
-                  if name.startswith(f"{key}="))
+def _finished(spark: SparkSession, table: str, kind: str) -> dict[int, str]:
+    """Finished folders of one kind by number, in order."""
+    if not path_exists(spark, table):
+        return {}
+    names = [name for name in list_folders(spark, table)
+             if name.startswith(f"{kind}=") and path_exists(spark, f"{table}/{name}/_SUCCESS")]
+    return {int(name.split("=")[1]): f"{table}/{name}" for name in sorted(names, key=lambda n: int(n.split("=")[1]))}
 
 
-def _current_folders(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
-    """The folder with the current rows of each bucket, as of the merges below ``before``."""
-    folders = {}
-    if path_exists(spark, table):
-        for number in _numbered(spark, table, "merge"):
-            merge = f"{table}/merge={number}"
-            if (before is None or number < before) and path_exists(spark, f"{merge}/_SUCCESS"):
-                folders |= {b: f"{merge}/bucket={b}" for b in _numbered(spark, merge, "bucket")}
-    return folders
+def _folders(spark: SparkSession, table: str) -> tuple[list[str], list[str]]:
+    """The folders that hold the current claims, and those that a compaction has replaced."""
+    whole, loads = _finished(spark, table, "until"), _finished(spark, table, "load")
+    last = max(whole, default=-1)
+    used = [whole[last]] if whole else []
+    old = [path for number, path in whole.items() if number < last]
+    return (used + [path for number, path in loads.items() if number > last],
+            old + [path for number, path in loads.items() if number <= last])
+
+
+def _current(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return claims_latest_version(spark.read.schema(CLAIMS_SCHEMA).parquet(*folders))
 
 
 def merge_claims(spark: SparkSession, load: DataFrame, table: str, number: int,
-                 buckets: int = BUCKETS) -> None:
+                 compact_after: int = COMPACT_AFTER) -> None:
     """Merges a load into the table of current claims at ``table``.
 
     A claim keeps the delivery with the greatest ``load_ts``, whichever load
-    brought it.  Merges are numbered in order; repeating the last number
-    replaces what its earlier attempt wrote.  ``buckets`` must stay the same
-    over a table's life; more of them rewrite less when a load is small.
+    brought it.  Loads are numbered in order from 0; repeating the last number
+    replaces what its earlier attempt wrote.
     """
-    bucket = F.pmod(F.hash("prim_claim_id"), F.lit(buckets))
-    new = load.select(*CLAIMS_SCHEMA.names)
-    touched = [r[0] for r in new.select(bucket).distinct().collect()]
-    current = _current_folders(spark, table, before=number)
-    old = [current[b] for b in touched if b in current]
-    if old:
-        new = new.unionByName(spark.read.schema(CLAIMS_SCHEMA).parquet(*old))
-    # Rebalancing splits buckets that are too large for one task.
-    (claims_latest_version(new).withColumn("bucket", bucket).hint("rebalance", "bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/merge={number}"))
+    claims_latest_version(load.select(*CLAIMS_SCHEMA.names)).write.mode("overwrite").parquet(f"{table}/load={number}")
+    whole, loads = _finished(spark, table, "until"), _finished(spark, table, "load")
+    start = max((n for n in whole if n < number), default=-1)
+    parts = [whole[start]] if start >= 0 else []
+    parts += [path for n, path in loads.items() if start < n <= number]
+    if number in whole or len(parts) > compact_after:
+        _current(spark, parts).write.mode("overwrite").parquet(f"{table}/until={number}")
 
 
 def current_claims(spark: SparkSession, table: str) -> DataFrame:
     """One row per claim; no rows if nothing was merged yet."""
-    folders = list(_current_folders(spark, table).values())
-    if not folders:
-        return spark.createDataFrame([], CLAIMS_SCHEMA)
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(*folders)
+    folders, _ = _folders(spark, table)
+    return _current(spark, folders) if folders else spark.createDataFrame([], CLAIMS_SCHEMA)
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """Folders that compactions have replaced.
+
+    The table's owner may remove them once no reader that started earlier is left.
+    """
+    return _folders(spark, table)[1]

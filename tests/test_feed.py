@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimpath.config import JourneyConfig
 from claimpath.operators import feed, quality, reports
 from claimpath.operators.build import build_journey, drop_intermediates
-from claimpath.operators.current import current_claims, merge_claims
+from claimpath.operators.current import current_claims, merge_claims, superseded_folders
 from claimpath.operators.journey import journey
 from claimpath.operators.tables import path_exists
 from claimpath.sources.ingest import ingest_by_load_month
@@ -153,11 +153,16 @@ def test_merges_keep_the_newest_delivery_in_any_order(spark, scratch):
     loads = [load((1, "RV", 5), (2, "PD", 1)), load((1, "PD", 0), (3, "PD", 2), (3, "PD", 2)),
              load((2, "RV", 9))]
     expected = [{1: "RV", 2: "PD"}, {1: "RV", 2: "PD", 3: "PD"}, {1: "RV", 2: "RV", 3: "PD"}]
-    for number, rows in enumerate(expected):
-        for _ in range(2):
-            merge_claims(spark, loads[number], table, number, buckets=4)
-            got = current_claims(spark, table).collect()
-            assert len(got) == len(rows) and {r.prim_claim_id: r.claim_typ for r in got} == rows
+    for compact_after in (1, 2, 16):
+        table = f"{scratch}/current-{compact_after}"
+        for number, rows in enumerate(expected):
+            for _ in range(2):
+                merge_claims(spark, loads[number], table, number, compact_after)
+                got = current_claims(spark, table).collect()
+                assert len(got) == len(rows) and {r.prim_claim_id: r.claim_typ for r in got} == rows
+        replaced = {path.rsplit("/", 1)[1] for path in superseded_folders(spark, table)}
+        assert replaced == {1: {"load=0", "load=1", "load=2", "until=1"}, 2: {"load=0", "load=1", "load=2"},
+                            16: set()}[compact_after]
 
 
 def test_tracker_counts_what_stored_tables_hold(spark, scratch):
