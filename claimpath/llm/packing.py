@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,24 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None,
     ``ids`` holds little-endian unsigned 32-bit token ids.  A null or empty
     text is the separator alone.  Documents over ``capacity`` tokens are cut
     into full pieces, the first of which may be shorter.  ``ranks_file`` is
-    read where this function is called and sent along with the job.
+    read where this function is called and sent along with the job, as is the
+    tokenizer file (``.json``) beside it.
     """
-    with open(ranks_file or default_ranks_file(), "rb") as lines:
-        table = lines.read()
+    ranks_file = ranks_file or default_ranks_file()
+    with open(ranks_file, "rb") as lines, open(f"{os.path.splitext(ranks_file)[0]}.json") as whole:
+        table, vocabulary = lines.read(), whole.read()
 
     def run(batches):
         import tiktoken
+        from tokenizers import Tokenizer
+        slower_tokenizer = cache(lambda: Tokenizer.from_str(vocabulary))
+
+        def token_ids(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:      # about a million white-space characters in a row
+                return np.array(slower_tokenizer().encode(text, add_special_tokens=False).ids)
+
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in map(bytes.split, table.splitlines())}
         encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks,
@@ -65,8 +77,7 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None,
                 part = batch.slice(low, 256)
                 rows = []
                 for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                                    .astype("<u4"), np.uint32(SEPARATOR))
+                    ids = np.append(token_ids(text.as_py() or "").astype("<u4"), np.uint32(SEPARATOR))
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     rows += [(doc_id.as_py(), k, a, b - a, ids[a:b].astype("<u4").tobytes())
                              for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

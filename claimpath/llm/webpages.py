@@ -22,17 +22,22 @@ from pyspark.sql import functions as F
 from claimpath.llm.layouts import laid_out
 from claimpath.llm.trees import BoostedTrees, boosted
 
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q "
-                   "ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr".split())
+# Elements that begin a block of their own; all others, unknown ones too, stand within a line.
+BLOCKS = frozenset("address article aside blockquote body caption center col colgroup dd details dialog dir div "
+                   "dl dt fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 header hgroup hr html "
+                   "legend li listing main menu nav noframes ol p plaintext pre search section summary table tbody "
+                   "td tfoot th thead tr ul xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style head title noscript template select option button textarea svg math "
-                   "iframe object audio video canvas".split())
+SILENT = frozenset("script style head title noscript template select option button textarea svg "
+                   "annotation annotation-xml iframe object audio video canvas".split())
 # All that can stand in a head; anything else ends it, since its closing tag may be left out.
 HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template "
                  "title".split())
 # An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Parent of whatever lies inside a silent part; it forms no nodes and ends no lines.
+UNSEEN = -1
 SCOPES = frozenset("ul ol dl table body html div section article".split())
 
 
@@ -75,7 +80,7 @@ class _Page(HTMLParser):
         for tag, _ in self.open[place:]:
             self.silent -= tag in SILENT
             self.links -= tag == "a"
-        if any(tag not in INLINE for tag, _ in self.open[place:]):
+        if any(tag in BLOCKS and parent != UNSEEN for tag, parent in self.open[place:]):
             self.flush()
         del self.open[place:]
 
@@ -88,12 +93,18 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD:
             self.end_head()
+        if self.silent and self.open[-1][0] != "head":
+            if tag not in VOID:
+                self.open.append((tag, UNSEEN))
+                self.silent += tag in SILENT
+                self.links += tag == "a"
+            return
         if tag in VOID:
             if tag == "hr":
                 self.flush()
             self.pieces.append(" ")
             return
-        if tag not in INLINE and tag not in SILENT:
+        if tag in BLOCKS:
             ends = ENDS.get(tag, {"p"})
             for place in range(len(self.open) - 1, 0, -1):
                 if self.open[place][0] in ends:
@@ -101,7 +112,7 @@ class _Page(HTMLParser):
                     break
                 if self.open[place][0] in SCOPES:
                     break
-        if tag in INLINE or tag in SILENT:
+        if tag not in BLOCKS:
             self.open.append((tag, self.open[-1][1]))
         else:
             self.flush()
@@ -123,7 +134,7 @@ class _Page(HTMLParser):
             if self.open[place][0] == tag:
                 self.close_to(place)
                 return
-            if tag in INLINE and self.open[place][0] not in INLINE:
+            if tag not in BLOCKS and self.open[place][0] in BLOCKS:
                 return
 
     def handle_data(self, data):
@@ -217,9 +228,11 @@ def fit(pages: DataFrame, sample_rows: int = 200, layouts: int = 1200) -> PageMo
     Sampled pages that mark their main text by one ``article`` or ``main``
     element are also used as they are.
     """
-    rows = pages.where("html is not null").select("page_id", "html") \
-        .orderBy(F.xxhash64("page_id"), "page_id").limit(sample_rows).collect()
-    sampled = [page_nodes(r.html) for r in rows]
+    some = pages.where("html is not null")
+    # Ids are drawn first, so that only the sampled pages travel.
+    drawn = some.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_rows).distinct()
+    rows = some.select("page_id", "html").join(F.broadcast(drawn), "page_id").limit(sample_rows).collect()
+    sampled = [page_nodes(r.html) for r in sorted(rows, key=lambda r: (r.page_id, r.html))]
     passages = [n.text for nodes in sampled for n in nodes if len(n.text) > 20] \
         or ["No page has any text.", "So this sentence stands in for it."]
     rng = Random(5)

@@ -56,6 +56,15 @@ def test_packing_holds_every_token_once(spark):
     assert max(ends.values()) <= 64
 
 
+def test_packing_takes_very_long_white_space(spark):
+    rows = [(i, f"x{space * 1_050_000}y<|endoftext|>", None) for i, space in enumerate(" \t\n")]
+    pieces = token_pieces(spark.createDataFrame(rows, DOCS)).orderBy("doc_id", "piece").collect()
+    tokenizer = Tokenizer.from_file(default_ranks_file().replace(".tiktoken", ".json"))
+    for i, text, _ in rows:
+        ids = np.frombuffer(b"".join(p.ids for p in pieces if p.doc_id == i), "<u4")
+        assert np.array_equal(ids, tokenizer.encode(text, add_special_tokens=False).ids + [0])
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_packing_runs_are_close_to_the_bound(seed):
     lengths = np.minimum(np.random.default_rng(seed).geometric(1 / 500, 20_000), 2048)
@@ -249,6 +258,19 @@ def test_a_head_may_lack_its_closing_tag(start):
     assert [n.text for n in webpages.page_nodes(html) if n.text] == ["One.", "Two."]
 
 
+@pytest.mark.parametrize("html,blocks", [
+    ("<p>See <svg><path/></svg>the docs</p>", ["See the docs"]),
+    ("<p>One<svg><g><text>axis label</text></g><title>t</title></svg> line</p><p>Two</p>", ["One line", "Two"]),
+    ("<p>A <x-tip>custom</x-tip> <nobr>tag</nobr></p>", ["A custom tag"]),
+    ("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> holds</p>", ["So x=1 holds"]),
+    ("<div>a<svg><foreignObject><div>in</div></foreignObject></svg>b</div>c", ["ab", "c"]),
+    ("<div>a<svg><g>in</div><p>after an open part</p>", ["a", "after an open part"]),
+    ("<p>k<button><img>press</button>l<br>m</p>", ["kl m"]),
+    ("<ul><li>one<li>two <b>bold</b></ul><table><tr><td>x<td>y</table>", ["one", "two bold", "x", "y"])])
+def test_lines_are_only_ended_by_blocks(html, blocks):
+    assert [n.text for n in webpages.page_nodes(f"<body>{html}") if n.text] == blocks
+
+
 def test_main_text_leaves_the_rest_of_the_page(spark, sf01):
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
     model = webpages.fit(pages, layouts=600)
