@@ -18,10 +18,26 @@ from claimpath.llm.passages import without_repeats
 from claimpath.session import run_dir
 from claimpath.sources.tables import read_table
 
+# A few common words, such as the answer "in the end", stand in many clean documents, so an item
+# shorter than a shingle shows no leak.  Set this to 1 to drop documents for such items too.
+SHORTEST_LEAK = SHINGLE
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id and text under names that no operator uses."""
+    return docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(f"_own_{i}") for i, c in enumerate(docs.columns)
+                                           if c not in ("doc_id", "text")])
+
+
+def _back(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """Columns set apart by :func:`_apart`, under their own names and in their order."""
+    return kept.select(*[c if c in ("doc_id", "text") else F.col(f"_own_{i}").alias(c)
+                         for i, c in enumerate(docs.columns)])
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose language cannot be told, and those without any letter."""
-    return identified(docs, dictionaries(docs)).where("accepted").select(*docs.columns)
+    return _back(identified(_apart(docs), dictionaries(docs)).where("accepted"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,19 +47,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document has; drops documents of which nothing is left."""
+    """Cuts passages that an earlier document has; drops documents of which nothing is left.
+
+    A column ``n_chars`` gets the length of what stays.  Of rows with equal ids, the
+    other columns come from one.
+    """
     cut = without_repeats(docs).where("n_removed < n_words or n_removed = 0") \
-        .select(F.col("doc_id").alias("id"), F.col("text").alias("kept"))
-    rest = docs.drop("text").dropDuplicates(["doc_id"])
-    whole = cut.join(rest, F.col("id").eqNullSafe(F.col("doc_id"))).withColumnRenamed("kept", "text")
+        .select(F.col("doc_id").alias("_id"), "text")
+    rest = _apart(docs).drop("text").dropDuplicates(["doc_id"])
+    whole = _back(cut.join(rest, F.col("_id").eqNullSafe(F.col("doc_id"))), docs)
     if "n_chars" in docs.columns:
         whole = whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.select(*docs.columns)
+    return whole
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item; a few common words alone drop none."""
-    found = contaminated(docs, read_table(spark, data_dir, "benchmark"), shortest=SHINGLE).select("doc_id").distinct()
+    """Drops documents that contain a benchmark item of ``SHORTEST_LEAK`` words or more."""
+    found = contaminated(docs, read_table(spark, data_dir, "benchmark"), shortest=SHORTEST_LEAK).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
