@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from claimpath.session import shared_dir
 
+# Vectors hashed at once; memory grows with this times the probed cells.
+HASHED_ROWS = 256
+
 
 @dataclass(frozen=True)
 class NeighbourConfig:
@@ -156,13 +159,15 @@ def _in_cells(vectors: DataFrame, bits: int, tables: int, probes: int) -> DataFr
     def run(batches):
         for batch in batches:
             for size, part, own in _by_length(batch):
-                for table in range(tables):
-                    found = cells(own, table, bits, probes)
-                    again = part.take(pa.array(np.repeat(np.arange(len(part)), found.shape[1])))
-                    name = pa.array([f"{size}.{table}"] * len(again))
-                    yield pa.RecordBatch.from_arrays(
-                        [name, pa.array(found.ravel()), again["ids"], again["vector"]],
-                        ["table", "cell", "ids", "vector"])
+                for low in range(0, len(part), HASHED_ROWS):
+                    some = part.slice(low, HASHED_ROWS)
+                    for table in range(tables):
+                        found = cells(own[low:low + HASHED_ROWS], table, bits, probes)
+                        again = some.take(pa.array(np.repeat(np.arange(len(some)), found.shape[1])))
+                        name = pa.array([f"{size}.{table}"] * len(again))
+                        yield pa.RecordBatch.from_arrays(
+                            [name, pa.array(found.ravel()), again["ids"], again["vector"]],
+                            ["table", "cell", "ids", "vector"])
 
     return vectors.select("ids", "vector").mapInArrow(
         run, "table string, cell long, ids array<long>, vector array<float>")
