@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpath.config import DISTRIBUTION_REJECT_CODES, JourneyConfig
-from claimpath.operators import approx, feed, history, models, outcomes, prescribers, quality, reports, therapy
+from claimpath.operators import (access, approx, feed, history, models, outcomes, prescribers, quality, reports,
+                                 studies, therapy)
 from claimpath.operators.basket import basket_claims as _basket_claims
 from claimpath.operators.basket import basket_names
 from claimpath.operators.basket import brand_generic_flag as _brand_generic_flag
@@ -449,6 +450,28 @@ def rejected_start_outcomes(spark, data_dir):
     return outcomes.rejected_start_outcomes(journey(src, cfg), src.payer_plans, cfg)
 
 
+def rejection_episodes(spark, data_dir):
+    """Every run of rejections of a product and how it ended for the patient."""
+    return access.rejection_episodes(_src(spark, data_dir), study_config())
+
+
+def plan_coverage_shifts(spark, data_dir):
+    """The month in which each plan's rejection rate for a product changed most."""
+    return access.plan_coverage_shifts(_src(spark, data_dir), study_config())
+
+
+def study_cohort_attrition(spark, data_dir):
+    """Stores a study cohort and reports how many journeys each selection step excluded."""
+    src, cfg = _src(spark, data_dir), study_config()
+    path = f"{run_dir(spark, 'study_cohort')}/cohort"
+    return studies.select_cohort(spark, journey(src, cfg), src, cfg, path)
+
+
+def prescribing_cascades(spark, data_dir):
+    """Which drug groups patients start after others more often than before them."""
+    return studies.prescribing_cascades(_src(spark, data_dir), study_config())
+
+
 def _forecast(fn, spark, data_dir):
     """A forecast that takes the last date from one column of the claims, not from the journey."""
     src = _src(spark, data_dir)
