@@ -22,8 +22,9 @@ from claimpath.functions.codes import resolve_reject_code
 from claimpath.functions.joins import small_enough_all
 from claimpath.operators.basket import DATA_GRADE_ATTRIBUTES, basket_claims, basket_products
 from claimpath.operators.stages import (WINNER_FIELDS, class_flag, class_minimum, first_keys,
-                                       in_basket, in_class, new_to_class, stage_winners,
+                                       in_basket, in_class, new_to_class, stage_keys, stage_winners,
                                        with_sequence_key)
+from claimpath.session import shared_dir
 from claimpath.sources.tables import ClaimSources
 
 # Stage-detail suffixes (after ``first_<stage>_``) and the claim field behind
@@ -237,13 +238,16 @@ def journey_all_ties(src: ClaimSources, cfg: JourneyConfig) -> DataFrame:
     SQL build would do, so a claim delivered twice, or another claim with
     the same key, repeats the row: two copies of a first fill give two
     rows, and copies at every stage multiply.  The grain check then shows
-    the gap between rows and distinct keys.  The join back shuffles every
-    claim once per stage, so prefer :func:`journey` unless the multiplied
-    rows are wanted.
+    the gap between rows and distinct keys.  The claims are cut to those with
+    a winning key of any stage in one join, which is checkpointed; the stages
+    are put together from them.
     """
     prod = cfg.product_col
+    shared_dir(src.claims.sparkSession)
     basket = basket_claims(src, cfg, "all", membership=True)
-    fact = with_sequence_key(src.claims).where(F.col("seq").isNotNull())
+    winning = stage_keys(basket, cfg).select("patient_id", F.explode(F.array(
+        *[f"win_{stage}" for stage in STAGES])).alias("seq")).distinct()
+    fact = with_sequence_key(src.claims).join(winning, ["patient_id", "seq"], "left_semi").checkpoint()
     lookups = Lookups(src, cfg)
     details = {}
     for stage in STAGES:

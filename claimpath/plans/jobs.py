@@ -9,12 +9,14 @@ read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpath.config import DISTRIBUTION_REJECT_CODES, JourneyConfig
-from claimpath.operators import (access, approx, feed, history, models, outcomes, prescribers, quality, reports,
-                                 studies, therapy)
+from claimpath.operators import (access, approx, costs, feed, history, models, outcomes, prescribers, quality,
+                                 release, reports, studies, therapy)
 from claimpath.operators.basket import basket_claims as _basket_claims
 from claimpath.operators.basket import basket_names
 from claimpath.operators.basket import brand_generic_flag as _brand_generic_flag
@@ -442,6 +444,7 @@ lookback_eligible_nbrx = _report(reports.lookback_eligible_nbrx, with_src=True)
 nbrx_by_demographics = _report(reports.nbrx_by_demographics, with_src=True)
 approx_days_to_fill_quantiles = _report(approx.approx_days_to_fill_quantiles)
 abandonment_model = _report(models.abandonment_model)
+abandonment_cost_curve = _report(costs.abandonment_cost_curve)
 
 
 def rejected_start_outcomes(spark, data_dir):
@@ -467,6 +470,13 @@ def study_cohort_attrition(spark, data_dir):
     return studies.select_cohort(spark, journey(src, cfg), src, cfg, path)
 
 
+def journey_release(spark, data_dir):
+    """Stores journeys for outsiders under a new secret, so tokens of two releases cannot be matched."""
+    src, cfg = _src(spark, data_dir), study_config()
+    shared = release.journey_release(journey(src, cfg), src.patient_activity, cfg, secrets.token_bytes(32))
+    return release.write_release(spark, shared, f"{run_dir(spark, 'journey_release')}/journeys")
+
+
 def prescribing_cascades(spark, data_dir):
     """Which drug groups patients start after others more often than before them."""
     return studies.prescribing_cascades(_src(spark, data_dir), study_config())
