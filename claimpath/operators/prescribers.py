@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimpath.config import JourneyConfig
 from claimpath.functions.running import with_total_before
+from claimpath.session import shared_dir
+
+# Patient id that stands for everyone the feed could not match to a person.
+UNMATCHED_PATIENT = 0
 
 
 def prescriber_deciles(fills: DataFrame, cfg: JourneyConfig) -> DataFrame:
@@ -30,3 +34,42 @@ def prescriber_deciles(fills: DataFrame, cfg: JourneyConfig) -> DataFrame:
     return graded.select("provider_id", "fills", "patients",
                          F.coalesce("new_starts", F.lit(0)).cast("long").alias("new_starts"),
                          (10 - tenth).cast("int").alias("decile"))
+
+
+def prescriber_influence(fills: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """Every prescriber's handovers and PageRank over them, to find whom others' patients go to.
+
+    ``fills`` are paid fills with ``provider_id``; those without one and those of
+    ``UNMATCHED_PATIENT`` do not count.  Two fills of a patient in a row, whatever the
+    product, by different prescribers hand the patient over from the first to the second.
+    The influence of prescribers who hand nobody over is spread evenly over all.
+
+    Each step sends influence along the handovers, one row per pair of prescribers.  It
+    ends once no value moved by more than ``tolerance`` of ``(1 - damping) / N``, the least
+    a prescriber can have: every value then lies within ``tolerance`` of the exact one.
+    """
+    shared_dir(fills.sparkSession)
+    in_turn = Window.partitionBy("patient_id").orderBy("svc_dt", "claim_key")
+    known = fills.where(F.col("provider_id").isNotNull() & (F.col("patient_id") != UNMATCHED_PATIENT))
+    steps = known.select("provider_id", F.lead("provider_id").over(in_turn).alias("taker")) \
+        .groupBy("provider_id", "taker").agg(F.count(F.lit(1)).alias("patients")).checkpoint()
+    moves = steps.where("taker <> provider_id")
+    given = F.sum(F.when(F.col("taker") != F.col("provider_id"), F.col("patients")))
+    taken = moves.groupBy(F.col("taker").alias("provider_id")).agg(F.sum("patients").alias("taken_over"))
+    people = steps.groupBy("provider_id").agg(F.coalesce(given, F.lit(0)).alias("handed_over")) \
+        .join(taken, "provider_id", "left").fillna(0, ["taken_over"])
+    count = steps.select("provider_id").distinct().count()
+    least = (1 - damping) / max(count, 1)
+    ranks = people.withColumn("influence", F.lit(1 / max(count, 1))).checkpoint()
+    moved = float("inf")
+    while count and moved > tolerance * least:
+        kept = ranks.where("handed_over = 0").agg(F.sum("influence")).first()[0] or 0.0
+        sent = moves.join(ranks, "provider_id") \
+            .groupBy(F.col("taker").alias("provider_id")) \
+            .agg(F.sum(F.col("influence") * F.col("patients") / F.col("handed_over")).alias("received"))
+        after = least + damping * (F.coalesce("received", F.lit(0.0)) + kept / count)
+        ranks = ranks.join(sent, "provider_id", "left") \
+            .select("provider_id", "handed_over", "taken_over", after.alias("influence"),
+                    F.abs(after - F.col("influence")).alias("moved")).checkpoint()
+        moved = ranks.agg(F.max("moved")).first()[0]
+    return ranks.select("provider_id", "handed_over", "taken_over", "influence")

@@ -404,6 +404,12 @@ def prescriber_deciles(spark, data_dir):
     return prescribers.prescriber_deciles(therapy.paid_fills(src, cfg, "provider_id"), cfg)
 
 
+def prescriber_influence(spark, data_dir):
+    """Prescribers ranked by how they take over patients from other influential ones."""
+    return prescribers.prescriber_influence(
+        therapy.paid_fills(_src(spark, data_dir), study_config(), "provider_id"))
+
+
 def cohort_retention(spark, data_dir):
     """Share of each monthly new-to-brand cohort still filling 0-12 months later."""
     src, cfg, fills = _fills(spark, data_dir)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimpath.config import PAID, JourneyConfig
-from claimpath.functions.codes import month_start
+from claimpath.config import PAID, REJECTED, STAGE_STATUSES, JourneyConfig
+from claimpath.functions.codes import month_start, resolve_reject_code
 from claimpath.functions.joins import sized
 from claimpath.operators.basket import basket_products
 from claimpath.operators.current import merge_claims
@@ -157,3 +157,107 @@ def daily_first_fills(spark: SparkSession, out_dir: str, cfg: JourneyConfig) ->
     groups = log.groupBy("patient_id", cfg.product_col).agg(F.min("first_seen").alias("first_seen"))
     return (groups.groupBy(cfg.product_col, F.to_date("first_seen").alias("discovery_date"))
             .agg(F.count(F.lit(1)).alias("new_fills")))
+
+
+# Stalled starts ---------------------------------------------------------------------
+
+def _pairs_schema(cfg: JourneyConfig) -> T.StructType:
+    """A patient and product with its first rejection, first fill and newest load time."""
+    rejection = T.StructType([
+        T.StructField("load_ts", T.TimestampNTZType()), T.StructField("no_id", T.BooleanType()),
+        T.StructField("prim_claim_id", T.LongType()), T.StructField("provider_id", T.LongType()),
+        T.StructField("rej_code", T.StringType())])
+    return T.StructType([
+        T.StructField("patient_id", T.LongType()), T.StructField(cfg.product_col, T.StringType()),
+        T.StructField("rejection", rejection), T.StructField("filled_ts", T.TimestampNTZType()),
+        T.StructField("newest_ts", T.TimestampNTZType())])
+
+
+def _alerts_schema(cfg: JourneyConfig) -> T.StructType:
+    return T.StructType([
+        T.StructField("patient_id", T.LongType()), T.StructField(cfg.product_col, T.StringType()),
+        T.StructField("provider_id", T.LongType()), T.StructField("rej_code", T.StringType()),
+        T.StructField("rejected_ts", T.TimestampNTZType()), T.StructField("alert_ts", T.TimestampNTZType())])
+
+
+def _raise_due_alerts(spark: SparkSession, table: str, cfg: JourneyConfig, wait_hours: int):
+    """A ``foreachBatch`` sink that raises alerts as the clock passes them.
+
+    ``table/waiting`` holds, per batch, the rejections that were not due yet, so a batch
+    reads those of the batch before and its own changes, never the whole history.  A row
+    without patient carries the clock.
+    """
+    prod = cfg.product_col
+    alert_ts = F.expr(f"rejection.load_ts + interval {int(wait_hours)} hours")
+
+    def newest(rows: DataFrame) -> str | None:
+        return rows.agg(F.max("newest_ts").cast("string")).first()[0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = f"{table}/changed/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(changed)
+        pairs = spark.read.schema(_pairs_schema(cfg)).parquet(changed)
+        before = None
+        if batch_id:
+            waiting = spark.read.schema(_pairs_schema(cfg)).parquet(f"{table}/waiting/batch_id={batch_id - 1}")
+            before = newest(waiting)
+            pairs = pairs.union(waiting)
+        clock = F.lit(newest(pairs)).cast("timestamp_ntz")
+        open_pairs = pairs.groupBy("patient_id", prod) \
+            .agg(*[F.min(c).alias(c) for c in ("rejection", "filled_ts")]) \
+            .where("rejection is not null").withColumn("alert_ts", alert_ts)
+        if before is not None:
+            # Earlier batches have decided on everything that was due before.
+            open_pairs = open_pairs.where(F.col("alert_ts") >= F.lit(before).cast("timestamp_ntz"))
+        open_pairs = open_pairs.where("filled_ts is null or filled_ts > alert_ts")
+        open_pairs.where(F.col("alert_ts") < clock) \
+            .select("patient_id", prod, "rejection.provider_id", "rejection.rej_code",
+                    F.col("rejection.load_ts").alias("rejected_ts"), "alert_ts") \
+            .write.mode("overwrite").parquet(f"{table}/alerts/batch_id={batch_id}")
+        tick = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in _pairs_schema(cfg)[:4]],
+                                     clock.alias("newest_ts"))
+        open_pairs.where(~F.coalesce(F.col("alert_ts") < clock, F.lit(False))) \
+            .select("patient_id", prod, "rejection", "filled_ts",
+                    F.lit(None).cast("timestamp_ntz").alias("newest_ts")) \
+            .union(tick).write.mode("overwrite").parquet(f"{table}/waiting/batch_id={batch_id}")
+
+    return write
+
+
+def stalled_starts_writer(spark: SparkSession, landing: str, products: DataFrame, cfg: JourneyConfig,
+                          table: str, checkpoint: str, wait_hours: int = 14 * 24,
+                          max_files_per_trigger: int = 1) -> DataStreamWriter:
+    """Alerts on patients whose product was rejected and not paid within ``wait_hours``.
+
+    The clock is the newest load time of any claim, so an alert is raised as soon as any
+    claim shows that its time has passed.  Files must land in the order of their load
+    times.  A patient and product get at most one alert, for their first rejection; a
+    paid claim from before the alert's time, even one before the rejection, prevents it.
+    Read the alerts with ``stalled_starts``.
+
+    State is one row per patient and product.  Claims outside the basket share one row
+    without patient, which only moves the clock.
+    """
+    prods = sized(basket_products(products, cfg, "basket").select("ndc", cfg.product_col).distinct(),
+                  cfg.max_broadcast_rows)
+    stream = claims_stream(spark, landing, max_files_per_trigger).where("load_ts is not null")
+    flag = F.col("encounter_final_claim_yn")
+    counts = F.coalesce(F.col("claim_typ").isin(*STAGE_STATUSES["rx"]) & F.col("patient_id").isNotNull()
+                        & F.col(cfg.product_col).isNotNull()
+                        & (flag == "Y" if cfg.final_only else flag.isNotNull()), F.lit(False))
+    rejection = F.struct("load_ts", F.col("prim_claim_id").isNull().alias("no_id"), "prim_claim_id",
+                         "provider_id", resolve_reject_code().alias("rej_code"))
+    pairs = (stream.join(prods, F.col("ndc_cd") == prods["ndc"], "left").withColumn("counts", counts)
+             .groupBy(*[F.when(F.col("counts"), F.col(c)).alias(c) for c in ("patient_id", cfg.product_col)])
+             .agg(F.min(F.when(F.col("counts") & (F.col("claim_typ") == REJECTED), rejection)).alias("rejection"),
+                  F.min(F.when(F.col("counts") & (F.col("claim_typ") == PAID), F.col("load_ts"))).alias("filled_ts"),
+                  F.max("load_ts").alias("newest_ts")))
+    return (pairs.writeStream.outputMode("update")
+            .foreachBatch(_raise_due_alerts(spark, table, cfg, wait_hours))
+            .option("checkpointLocation", checkpoint))
+
+
+def stalled_starts(spark: SparkSession, table: str, cfg: JourneyConfig) -> DataFrame:
+    """The alerts raised so far."""
+    schema = _alerts_schema(cfg)
+    return spark.read.schema(schema).parquet(f"{table}/alerts").select(*schema.names)

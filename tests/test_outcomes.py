@@ -7,13 +7,14 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from claimpath.config import JourneyConfig
 from claimpath.functions.running import with_total_before
 from claimpath.operators import outcomes, quality, therapy
 from claimpath.operators.journey import journey_all_ties
-from claimpath.operators.prescribers import prescriber_deciles
+from claimpath.operators.prescribers import prescriber_deciles, prescriber_influence
 from pyspark.sql import functions as F
 from tests.fixture import D, sources
 from tests.test_therapy import fills_df, made_up_fills, walk
@@ -160,6 +161,32 @@ def test_prescribers_are_graded_by_volume(spark):
     assert prescriber_deciles(fills.limit(0), CFG).count() == 0
 
 
+def test_influence_solves_its_equations(spark):
+    """Made-up fills; prescriber 99 sees one patient only and hands nobody over."""
+    rng = random.Random(5)
+    rows = [(p % 12, g, day, key, s, rng.choice([None, 1, 1, 1, 2, *range(3, 12)]))
+            for p, g, day, key, s in made_up_fills(5, patients=30)]
+    rows += [(50, "A", D(2019, 1, 1), "1", 30, 99), (50, "B", D(2019, 1, 1), "2", 30, 99),
+             (51, "A", D(2019, 1, 1), "10", 30, 98), (51, "A", D(2019, 1, 1), "9", 30, 97)]
+    schema = "patient_id long, product_group string, svc_dt date, claim_key string, s int, provider_id long"
+    own = sorted((r for r in rows if r[0] and r[5]), key=lambda r: (r[0], r[2], r[3]))
+    people = sorted({r[5] for r in own})
+    moves = np.zeros((len(people), len(people)))
+    for a, b in zip(own, own[1:]):
+        if a[0] == b[0] and a[5] != b[5]:
+            moves[people.index(a[5]), people.index(b[5])] += 1
+    given = moves.sum(axis=1)
+    share = np.where(given[:, None] > 0, moves / np.maximum(given, 1)[:, None], 1 / len(people))
+    exact = np.linalg.solve(np.eye(len(people)) - 0.85 * share.T, np.full(len(people), 0.15 / len(people)))
+    fills = spark.createDataFrame(rows, schema)
+    got = {r.provider_id: r for r in prescriber_influence(fills).collect()}
+    assert sorted(got) == people and moves[people.index(98), people.index(97)] == 1
+    for i, provider in enumerate(people):
+        assert (got[provider].handed_over, got[provider].taken_over) == (given[i], moves[:, i].sum())
+        assert got[provider].influence == pytest.approx(exact[i], rel=0.01)
+    assert prescriber_influence(fills.limit(0)).count() == 0
+
+
 def test_tie_counts_equal_the_rows_that_joins_make(spark):
     cfg = JourneyConfig(basket=("ALPHA", "BETA"))
     day = D(2018, 3, 1)

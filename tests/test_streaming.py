@@ -103,3 +103,32 @@ def test_empty_feed_gives_empty_results(spark, scratch):
     feed.run_until_caught_up(feed.first_fill_discovery_writer(
         spark, landing, sources(spark, []).products, cfg, f"{scratch}/groups", f"{scratch}/ck2"))
     assert feed.daily_first_fills(spark, f"{scratch}/groups", cfg).count() == 0
+
+
+def test_stalled_starts_alert_once_when_due(spark, scratch):
+    """Made-up rejections and fills; the clock is often moved by other patients' claims."""
+    def claim(cid, patient, day, status, ndc="N1", final="Y", codes=("69", "75", None)):
+        return (cid, patient, ndc, dt.date(2018, 1, 1), status, final, *codes, T0 + dt.timedelta(days=day))
+
+    files = [
+        [claim(11, 1, 0, "RJ"), claim(10, 1, 0, "RJ"), claim(10, 1, 0, "RJ"),       # stalled; smaller id counts
+         claim(20, 2, 0, "RJ"), claim(30, 3, 0, "PD"), claim(40, 4, 1, "RJ", "N3"), claim(41, 4, 1, "PD", "N1"),
+         claim(70, 7, 1, "RJ", final=None), claim(80, None, 1, "RJ"), claim(90, 9, 1, "RJ", "NX")],
+        [claim(21, 2, 14, "PD"),                                                   # paid in the last moment
+         claim(31, 3, 14, "RJ")],                                                  # paid before the rejection
+        [claim(50, 5, 15, "XX", "NX")],                                            # alerts 1, not yet 4
+        [claim(12, 1, 16, "PD"), claim(13, 1, 16, "RJ"), claim(42, 4, 16, "PD", "N3"),
+         claim(60, 6, 16, "RJ", codes=("70", "75", None))],                        # not due when the feed ends
+    ]
+    cfg = JourneyConfig(basket=("ALPHA", "BETA"))
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/starts", f"{scratch}/ck"
+    products = sources(spark, []).products
+    seen = []
+    for number, rows in enumerate(files):
+        land(spark, landing, [(number, rows)])
+        feed.run_until_caught_up(feed.stalled_starts_writer(spark, landing, products, cfg, table, ck))
+        seen.append(sorted((r.patient_id, r.product_group) for r in feed.stalled_starts(spark, table, cfg).collect()))
+    assert seen == [[], [], [(1, "ALPHA")], [(1, "ALPHA"), (4, "BETA")]]
+    first, second = feed.stalled_starts(spark, table, cfg).orderBy("patient_id").collect()
+    assert tuple(first)[2:] == (1010, "75", T0, T0 + dt.timedelta(days=14))
+    assert second.alert_ts == T0 + dt.timedelta(days=15)
