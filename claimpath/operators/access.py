@@ -67,7 +67,7 @@ def rejection_episodes(src: ClaimSources, cfg: JourneyConfig, max_days: int = 60
     newest_service = src.claims.agg(F.max("svc_dt").cast("date")).scalar()
     outcome = (F.when(F.col("end.next_paid") <= until, "PAID").when(F.col("end.next_reversed") <= until, "REVERSED")
                .when(switched, "SWITCHED").when(until >= newest_service, "OPEN").otherwise("GIVEN_UP"))
-    return episodes.join(firsts, "patient_id", "left").withColumn("outcome", outcome).select(
+    return episodes.join(firsts.hint("merge"), "patient_id", "left").withColumn("outcome", outcome).select(
         "patient_id", prod, "start_dt", "last_dt", "tries", F.col("end.last.rej_code").alias("last_rej_code"), "outcome",
         F.when(F.col("outcome") == "PAID", F.datediff("end.next_paid", "start_dt")).alias("days_to_paid"))
 

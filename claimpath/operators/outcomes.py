@@ -73,7 +73,7 @@ def matched_adherence_comparison(journey: DataFrame, days: DataFrame, patients:
     person = patients.select("patient_id", "gender_cd", (F.floor(F.col("birth_year") / 10) * 10).alias("decade")) \
         .where("patient_id is not null").dropDuplicates(["patient_id"])
     stratum = ["gender_cd", "decade", "year"]
-    strata = first_year_coverage(journey, days, cfg).join(person, "patient_id", "left") \
+    strata = first_year_coverage(journey, days, cfg).join(person.hint("merge"), "patient_id", "left") \
         .groupBy("gender_cd", "decade", F.year("first_fill_date").alias("year"), F.col(prod).alias("product")) \
         .agg(F.count(F.lit(1)).alias("patients"), F.avg("pdc").alias("pdc"))
     products = strata.groupBy(*stratum).agg(F.collect_list(F.struct("product", "patients", "pdc")).alias("all"))

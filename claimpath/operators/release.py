@@ -58,7 +58,7 @@ def journey_release(journey: DataFrame, patients: DataFrame, cfg: JourneyConfig,
         F.min(F.struct("gender_cd", (F.floor(F.col("birth_year") / 10) * 10).cast("int").alias("birth_decade"),
                        "state_cd")).alias("p")).select("patient_id", "p.*")
     starts = journey.groupBy("patient_id").agg(F.min("first_rx_date").alias("_start")) \
-        .withColumn("start_year", F.year("_start")).join(people, "patient_id", "left")
+        .withColumn("start_year", F.year("_start")).join(people.hint("merge"), "patient_id", "left")
     kinds = ["start_year", *TRAITS]
     groups = shared_traits(starts.groupBy(*kinds).agg(F.count(F.lit(1)).alias("patients")), smallest) \
         .where("lost is not null").select(*[F.col(k).alias(f"_{k}") for k in kinds], "lost")
@@ -67,7 +67,7 @@ def journey_release(journey: DataFrame, patients: DataFrame, cfg: JourneyConfig,
         "patient_id", "_start", "start_year",
         *[F.when(F.col("lost") <= n, F.col(trait)).alias(trait) for n, trait in enumerate(TRAITS)])
     token = patient_token(journey.sparkSession, F.col("patient_id"), secret)
-    return journey.select("patient_id", cfg.product_col, "first_rx_date", *COPIED).join(blurred, "patient_id").select(
+    return journey.select("patient_id", cfg.product_col, "first_rx_date", *COPIED).join(blurred.hint("merge"), "patient_id").select(
         token.alias("patient_token"), cfg.product_col, "start_year",
         F.datediff("first_rx_date", "_start").alias("start_day"), *COPIED, *reversed(TRAITS))
 

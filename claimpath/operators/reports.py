@@ -233,7 +233,7 @@ def same_day_rival_count(journey: DataFrame, src: ClaimSources, cfg: JourneyConf
             .agg(F.min("prim_claim_id").alias("lo_id"), F.max("prim_claim_id").alias("hi_id")))
     rows = journey.select("patient_id", prod, "first_rx_date",
                           claim_id_from_key("first_rx_seq").alias("winner_id"))
-    joined = rows.join(days, ["patient_id", prod, "first_rx_date"], "left")
+    joined = rows.join(days.hint("merge"), ["patient_id", prod, "first_rx_date"], "left")
     rival = (F.col("lo_id") != F.col("winner_id")) | (F.col("hi_id") != F.col("winner_id"))
     return joined.groupBy(prod).agg(_count().alias("first_attempts"),
                                     _count(rival).alias("with_rival"))
@@ -243,11 +243,12 @@ def lookback_eligible_nbrx(journey: DataFrame, src: ClaimSources, cfg: JourneyCo
                            lookback_days: int = 365) -> DataFrame:
     """Whether the patient was observable for a full look-back before the attempt."""
     prod = cfg.product_col
-    # Activity rows of one patient are copies, so one row per patient suffices.
+    # Activity rows of one patient are copies, so one row per patient suffices; patients
+    # are too many to be sent to every executor.
     activity = (src.patient_activity.select("patient_id", "first_activity_dt", "last_activity_dt")
                 .dropDuplicates(["patient_id"]))
     joined = journey.select("patient_id", prod, "first_rx_date").join(
-        activity, "patient_id", "left")
+        activity.hint("merge"), "patient_id", "left")
     eligible = (F.col("first_activity_dt") <= F.date_sub("first_rx_date", lookback_days)) \
         & (F.col("last_activity_dt") >= F.col("first_rx_date"))
     return joined.select("patient_id", prod, "first_rx_date",
@@ -276,7 +277,7 @@ def nbrx_by_demographics(journey: DataFrame, src: ClaimSources, cfg: JourneyConf
     people = (src.patient_activity.select("patient_id", "gender_cd", "birth_year")
               .dropDuplicates(["patient_id"]))
     rows = journey.select("patient_id", prod, "first_rx_date", "first_fill_date") \
-        .join(people, "patient_id", "left")
+        .join(people.hint("merge"), "patient_id", "left")
     band = age_band(F.year("first_rx_date") - F.col("birth_year"))
     return (rows.groupBy(prod, "gender_cd", band.alias("age_band"))
             .agg(_count().alias("journeys"), _count(_filled()).alias("filled")))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 from claimpath.operators.journey import journey
+from claimpath.operators.studies import study_steps
 from claimpath.plans.study import study_config
 from claimpath.sources.tables import load_sources
 
@@ -31,6 +33,15 @@ def test_journey_plan(spark, sf001):
     assert plan.count("+- SortMergeJoin") == 0
 
 
+def test_patients_are_never_sent_to_every_executor(spark, sf001):
+    src, cfg = load_sources(spark, sf001), study_config()
+    # The test tables are far below Spark's own limit for a broadcast.
+    steps = formatted(study_steps(journey(src, cfg), src, cfg))
+    assert steps.count("SortMergeJoin LeftOuter") >= 3
+    for joins in re.findall(r"BroadcastHashJoin.*?Left keys \[\d+\]: ([^\n]*)", steps, re.S):
+        assert "patient_id" not in joins
+
+
 def test_written_journey_is_clustered_and_sorted(spark, sf001, scratch):
     from pyspark.sql import functions as F
 
