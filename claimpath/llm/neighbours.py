@@ -180,7 +180,9 @@ def _compared(index: DataFrame, probes: DataFrame, cfg: NeighbourConfig) -> Data
     def parts(rows, name):
         return rows.groupBy(*key).agg(F.ceil(F.count("*") / cfg.part).cast("int").alias(name))
 
-    sizes = parts(index, "index_parts").join(parts(probes, "query_parts"), key)
+    # Hashed on the side of the sizes: copies of a query's vector compress so well that Spark
+    # would take all queries for small and collect them to broadcast them.
+    sizes = parts(index, "index_parts").join(parts(probes, "query_parts").hint("merge"), key).hint("shuffle_hash")
     own = F.expr("pmod(xxhash64(ids), index_parts)").cast("int")
     left = index.join(sizes, key).select(
         *key, own.alias("i"), F.explode(F.expr("sequence(0, query_parts - 1)")).alias("q"), "ids", "vector")
@@ -245,8 +247,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame,
     probes = probes_needed(_true_neighbours(distinct, asked, cfg), bits, cfg)
     found = search(asked, bits, cfg.tables, probes).checkpoint()
     done = found.where(F.col("rank") == cfg.k).select(F.array("query_id").alias("ids"))
-    short = asked.join(done, "ids", "left_anti").checkpoint()
+    short = asked.join(done.hint("merge"), "ids", "left_anti").checkpoint()
     if short.isEmpty():
         return found
-    return found.join(short.select(F.col("ids")[0].alias("query_id")), "query_id", "left_anti") \
+    return found.join(short.select(F.col("ids")[0].alias("query_id")).hint("merge"), "query_id", "left_anti") \
         .unionByName(search(short, 0, 1, 1))

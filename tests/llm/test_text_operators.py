@@ -8,13 +8,14 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimpath.llm import quality, webpages
 from claimpath.llm.chat import read_back, training_examples
 from claimpath.llm.decontamination import contaminated
 from claimpath.llm.language import dictionaries, identified
-from claimpath.llm.neighbours import NeighbourConfig, nearest_neighbours
+from claimpath.llm.neighbours import NeighbourConfig, _compared, _in_cells, nearest_neighbours
 from claimpath.llm.packing import default_ranks_file, packing_runs, placed, token_pieces
 from claimpath.llm.passages import without_repeats
 from claimpath.llm.substrings import without_repeated_strings
@@ -155,6 +156,15 @@ def test_neighbours_reach_recall_and_skip_unsound_vectors(spark):
     assert nearest_neighbours(few, few.where("vec_id = 0")).count() == 3
 
 
+def test_neighbours_never_send_vectors_to_every_executor(spark):
+    vectors = spark.range(300).select(F.array("id").alias("ids"), F.array(
+        F.lit(1.0).cast("float"), F.col("id").cast("float")).alias("vector"))
+    # So small a table is below Spark's own limit for a broadcast.
+    compared = _compared(*[_in_cells(vectors, 1, 2, 1).limit(50) for _ in range(2)], NeighbourConfig())
+    plan = spark._jvm.PythonSQLUtils.explainString(compared._jdf.queryExecution(), "simple")
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_neighbours_are_found_in_many_small_cells(spark):
     vectors = np.random.default_rng(3).normal(size=(4000, 64)).astype(np.float32)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
