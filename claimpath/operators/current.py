@@ -3,7 +3,9 @@
 Each load is stored by itself (``load=<number>``), so a small load writes little
 more than itself.  Readers take the newest delivery of a claim over all loads.  Now
 and then everything so far is compacted into one folder (``until=<number>``), from
-which readers go on.  Loads and compactions that stopped halfway are not seen by
+which readers go on.  That waits until the loads since the last compaction have half
+its size, so all compactions together write a small multiple of the table, however
+many loads there are.  Loads and compactions that stopped halfway are not seen by
 readers and are replaced when they are repeated.
 """
 
@@ -12,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimpath.operators.feed import claims_latest_version
-from claimpath.operators.tables import list_folders, path_exists
+from claimpath.operators.tables import list_folders, path_exists, stored_bytes
 from claimpath.sources.schemas import CLAIMS_SCHEMA
 
-# Loads that readers put together before they are compacted.
+# Loads that readers put together, at least, before they are compacted.
 COMPACT_AFTER = 16
 
 
@@ -54,9 +56,10 @@ def merge_claims(spark: SparkSession, load: DataFrame, table: str, number: int,
     whole, loads = _finished(spark, table, "until"), _finished(spark, table, "load")
     start = max((n for n in whole if n < number), default=-1)
     parts = [whole[start]] if start >= 0 else []
-    parts += [path for n, path in loads.items() if start < n <= number]
-    if number in whole or len(parts) > compact_after:
-        _current(spark, parts).write.mode("overwrite").parquet(f"{table}/until={number}")
+    new = [path for n, path in loads.items() if start < n <= number]
+    due = len(parts + new) > compact_after and 2 * stored_bytes(spark, *new) >= stored_bytes(spark, *parts)
+    if number in whole or due:
+        _current(spark, parts + new).write.mode("overwrite").parquet(f"{table}/until={number}")
 
 
 def current_claims(spark: SparkSession, table: str) -> DataFrame:

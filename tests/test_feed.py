@@ -165,6 +165,21 @@ def test_merges_keep_the_newest_delivery_in_any_order(spark, scratch):
                             16: set()}[compact_after]
 
 
+def test_small_loads_do_not_rewrite_a_large_table(spark, scratch):
+    t, day = dt.datetime(2020, 1, 1), dt.date(2019, 1, 1)
+
+    def load(first, count):
+        return spark.createDataFrame([claim_row(i, i * 7919 % 10007, "N1", day, "PD", "Y", None, None, None, t)
+                                      for i in range(first, first + count)], CLAIMS_SCHEMA)
+
+    table = f"{scratch}/current"
+    for number, rows in enumerate([load(0, 5000), load(5000, 5000), load(10000, 3), load(10003, 3)]):
+        merge_claims(spark, rows, table, number, 1)
+    assert path_exists(spark, f"{table}/until=1")
+    assert not path_exists(spark, f"{table}/until=2") and not path_exists(spark, f"{table}/until=3")
+    assert current_claims(spark, table).count() == 10006
+
+
 def test_tracker_counts_what_stored_tables_hold(spark, scratch):
     build = build_journey(spark, sources(spark), CFG, f"{scratch}/run", keep_steps=True)
     kept = f"{scratch}/fewer"
