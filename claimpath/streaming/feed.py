@@ -1,9 +1,9 @@
 """Streaming maintenance of the claims feed.
 
 The feed lands as Parquet files in a folder, one file (or a few) per load,
-and is read as a stream in arrival order.  Each job keeps its state in the
-checkpoint folder, so a stopped job restarts where it left off without
-losing or double counting rows.  Sinks are idempotent: they write a folder per
+and is read as a stream in arrival order.  The checkpoint folder holds which
+files are done and the job's table holds what it knows, so a stopped job restarts
+where it left off without losing or double counting rows.  Sinks are idempotent: they write a folder per
 batch id that a replayed batch overwrites.
 """
 
@@ -134,8 +134,8 @@ def first_fill_discovery_writer(spark: SparkSession, landing: str, products: Dat
                                 max_files_per_trigger: int = 1) -> DataStreamWriter:
     """Earliest load time of an eligible paid claim per patient and product.
 
-    State is one row per patient and product; update mode emits a group
-    when its earliest load time first appears or moves earlier.
+    Each batch stores one row per patient and product in it; ``daily_first_fills``
+    takes the earliest over all batches.
     """
     prods = sized(basket_products(products, cfg, "basket"), cfg.max_broadcast_rows)
     stream = claims_stream(spark, landing, max_files_per_trigger)
@@ -145,10 +145,12 @@ def first_fill_discovery_writer(spark: SparkSession, landing: str, products: Dat
                              & F.col("patient_id").isNotNull() & F.col("svc_dt").isNotNull()
                              & F.col("prim_claim_id").isNotNull())
                 .join(prods, F.col("ndc_cd") == prods["ndc"]))
-    groups = (eligible.groupBy("patient_id", cfg.product_col)
-              .agg(F.min("load_ts").alias("first_seen")))
-    return (groups.writeStream.outputMode("update").foreachBatch(_batch_folder(out_dir))
-            .option("checkpointLocation", checkpoint))
+    write = _batch_folder(out_dir)
+
+    def groups(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("patient_id", cfg.product_col).agg(F.min("load_ts").alias("first_seen")), batch_id)
+
+    return eligible.writeStream.foreachBatch(groups).option("checkpointLocation", checkpoint)
 
 
 def daily_first_fills(spark: SparkSession, out_dir: str, cfg: JourneyConfig) -> DataFrame:
@@ -162,7 +164,7 @@ def daily_first_fills(spark: SparkSession, out_dir: str, cfg: JourneyConfig) ->
 # Stalled starts ---------------------------------------------------------------------
 
 def _pairs_schema(cfg: JourneyConfig) -> T.StructType:
-    """A patient and product with its first rejection, first fill and newest load time."""
+    """A patient and product with the first rejection, first fill and newest load time of a batch."""
     rejection = T.StructType([
         T.StructField("load_ts", T.TimestampNTZType()), T.StructField("no_id", T.BooleanType()),
         T.StructField("prim_claim_id", T.LongType()), T.StructField("provider_id", T.LongType()),
@@ -170,7 +172,7 @@ def _pairs_schema(cfg: JourneyConfig) -> T.StructType:
     return T.StructType([
         T.StructField("patient_id", T.LongType()), T.StructField(cfg.product_col, T.StringType()),
         T.StructField("rejection", rejection), T.StructField("filled_ts", T.TimestampNTZType()),
-        T.StructField("newest_ts", T.TimestampNTZType())])
+        T.StructField("newest_ts", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
 
 
 def _alerts_schema(cfg: JourneyConfig) -> T.StructType:
@@ -183,47 +185,51 @@ def _alerts_schema(cfg: JourneyConfig) -> T.StructType:
 def _raise_due_alerts(spark: SparkSession, table: str, cfg: JourneyConfig, wait_hours: int):
     """A ``foreachBatch`` sink that raises alerts as the clock passes them.
 
-    ``table/waiting`` holds, per batch, the rejections that were not due yet, so a batch
-    reads those of the batch before and its own changes, never the whole history.  A row
-    without patient carries the clock.
+    ``table/pairs`` holds, per batch, one row for each patient and product with claims in
+    it.  A batch adds its own and raises the alerts that came due since the batch before.
+    The row without patient carries the clock.
     """
-    prod = cfg.product_col
-    alert_ts = F.expr(f"rejection.load_ts + interval {int(wait_hours)} hours")
-
-    def newest(rows: DataFrame) -> str | None:
-        return rows.agg(F.max("newest_ts").cast("string")).first()[0]
+    key = ["patient_id", cfg.product_col]
+    wait = F.expr(f"interval {int(wait_hours)} hours")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = f"{table}/changed/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(changed)
-        pairs = spark.read.schema(_pairs_schema(cfg)).parquet(changed)
-        before = None
-        if batch_id:
-            waiting = spark.read.schema(_pairs_schema(cfg)).parquet(f"{table}/waiting/batch_id={batch_id - 1}")
-            before = newest(waiting)
-            pairs = pairs.union(waiting)
-        clock = F.lit(newest(pairs)).cast("timestamp_ntz")
-        open_pairs = pairs.groupBy("patient_id", prod) \
-            .agg(*[F.min(c).alias(c) for c in ("rejection", "filled_ts")]) \
-            .where("rejection is not null").withColumn("alert_ts", alert_ts)
+        _pairs(batch, cfg).write.mode("overwrite").parquet(f"{table}/pairs/batch_id={batch_id}")
+        pairs = spark.read.schema(_pairs_schema(cfg)).parquet(f"{table}/pairs").where(F.col("batch_id") <= batch_id)
+        newest = F.col("newest_ts")
+        before, clock = pairs.agg(F.max(F.when(F.col("batch_id") < batch_id, newest)).cast("string"),
+                                  F.max(newest).cast("string")).first()
+        due = F.col("rejection.load_ts") < F.lit(clock).cast("timestamp_ntz") - wait
         if before is not None:
             # Earlier batches have decided on everything that was due before.
-            open_pairs = open_pairs.where(F.col("alert_ts") >= F.lit(before).cast("timestamp_ntz"))
-        open_pairs = open_pairs.where("filled_ts is null or filled_ts > alert_ts")
-        open_pairs.where(F.col("alert_ts") < clock) \
-            .select("patient_id", prod, "rejection.provider_id", "rejection.rej_code",
-                    F.col("rejection.load_ts").alias("rejected_ts"), "alert_ts") \
-            .write.mode("overwrite").parquet(f"{table}/alerts/batch_id={batch_id}")
-        tick = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in _pairs_schema(cfg)[:4]],
-                                     clock.alias("newest_ts"))
-        open_pairs.where(~F.coalesce(F.col("alert_ts") < clock, F.lit(False))) \
-            .select("patient_id", prod, "rejection", "filled_ts",
-                    F.lit(None).cast("timestamp_ntz").alias("newest_ts")) \
-            .union(tick).write.mode("overwrite").parquet(f"{table}/waiting/batch_id={batch_id}")
+            due &= F.col("rejection.load_ts") >= F.lit(before).cast("timestamp_ntz") - wait
+        # Only pairs with a rejection of that time can get an alert; what came before it decides.
+        waiting = pairs.where(due & F.col("patient_id").isNotNull()).select(*key).distinct()
+        (pairs.join(waiting, key, "left_semi").groupBy(*key)
+         .agg(*[F.min(c).alias(c) for c in ("rejection", "filled_ts")])
+         .where(due).withColumn("alert_ts", F.col("rejection.load_ts") + wait)
+         .where("filled_ts is null or filled_ts > alert_ts")
+         .select(*key, "rejection.provider_id", "rejection.rej_code",
+                 F.col("rejection.load_ts").alias("rejected_ts"), "alert_ts")
+         .write.mode("overwrite").parquet(f"{table}/alerts/batch_id={batch_id}"))
 
     return write
 
 
+def _pairs(claims: DataFrame, cfg: JourneyConfig) -> DataFrame:
+    """First rejection and fill per patient and product; all other claims share a row without patient."""
+    flag = F.col("encounter_final_claim_yn")
+    counts = F.coalesce(F.col("claim_typ").isin(*STAGE_STATUSES["rx"]) & F.col("patient_id").isNotNull()
+                        & F.col(cfg.product_col).isNotNull()
+                        & (flag == "Y" if cfg.final_only else flag.isNotNull()), F.lit(False))
+    rejection = F.struct("load_ts", F.col("prim_claim_id").isNull().alias("no_id"), "prim_claim_id",
+                         "provider_id", resolve_reject_code().alias("rej_code"))
+    return (claims.withColumn("counts", counts)
+            .groupBy(*[F.when(F.col("counts"), F.col(c)).alias(c) for c in ("patient_id", cfg.product_col)])
+            .agg(F.min(F.when(F.col("counts") & (F.col("claim_typ") == REJECTED), rejection)).alias("rejection"),
+                 F.min(F.when(F.col("counts") & (F.col("claim_typ") == PAID), F.col("load_ts"))).alias("filled_ts"),
+                 F.max("load_ts").alias("newest_ts")))
+
+
 def stalled_starts_writer(spark: SparkSession, landing: str, products: DataFrame, cfg: JourneyConfig,
                           table: str, checkpoint: str, wait_hours: int = 14 * 24,
                           max_files_per_trigger: int = 1) -> DataStreamWriter:
@@ -235,24 +241,13 @@ def stalled_starts_writer(spark: SparkSession, landing: str, products: DataFrame
     paid claim from before the alert's time, even one before the rejection, prevents it.
     Read the alerts with ``stalled_starts``.
 
-    State is one row per patient and product.  Claims outside the basket share one row
-    without patient, which only moves the clock.
+    Each batch stores one row per patient and product in it.  Claims outside the basket
+    share one row without patient, which only moves the clock.
     """
     prods = sized(basket_products(products, cfg, "basket").select("ndc", cfg.product_col).distinct(),
                   cfg.max_broadcast_rows)
     stream = claims_stream(spark, landing, max_files_per_trigger).where("load_ts is not null")
-    flag = F.col("encounter_final_claim_yn")
-    counts = F.coalesce(F.col("claim_typ").isin(*STAGE_STATUSES["rx"]) & F.col("patient_id").isNotNull()
-                        & F.col(cfg.product_col).isNotNull()
-                        & (flag == "Y" if cfg.final_only else flag.isNotNull()), F.lit(False))
-    rejection = F.struct("load_ts", F.col("prim_claim_id").isNull().alias("no_id"), "prim_claim_id",
-                         "provider_id", resolve_reject_code().alias("rej_code"))
-    pairs = (stream.join(prods, F.col("ndc_cd") == prods["ndc"], "left").withColumn("counts", counts)
-             .groupBy(*[F.when(F.col("counts"), F.col(c)).alias(c) for c in ("patient_id", cfg.product_col)])
-             .agg(F.min(F.when(F.col("counts") & (F.col("claim_typ") == REJECTED), rejection)).alias("rejection"),
-                  F.min(F.when(F.col("counts") & (F.col("claim_typ") == PAID), F.col("load_ts"))).alias("filled_ts"),
-                  F.max("load_ts").alias("newest_ts")))
-    return (pairs.writeStream.outputMode("update")
+    return (stream.join(prods, F.col("ndc_cd") == prods["ndc"], "left").writeStream
             .foreachBatch(_raise_due_alerts(spark, table, cfg, wait_hours))
             .option("checkpointLocation", checkpoint))
 

@@ -7,6 +7,7 @@ import datetime as dt
 from claimpath.config import JourneyConfig
 from claimpath.operators.current import current_claims
 from claimpath.operators.feed import claims_dedup, claims_latest_version
+from claimpath.operators.tables import path_exists
 from claimpath.sources.schemas import CLAIMS_SCHEMA
 from claimpath.streaming import feed
 from tests.compare import rows_of_spark
@@ -132,3 +133,5 @@ def test_stalled_starts_alert_once_when_due(spark, scratch):
     first, second = feed.stalled_starts(spark, table, cfg).orderBy("patient_id").collect()
     assert tuple(first)[2:] == (1010, "75", T0, T0 + dt.timedelta(days=14))
     assert second.alert_ts == T0 + dt.timedelta(days=15)
+    # Spark's state store would load and copy every patient in each batch.
+    assert not path_exists(spark, f"{ck}/state")
