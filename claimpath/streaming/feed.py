@@ -19,7 +19,7 @@ from claimpath.functions.codes import month_start, resolve_reject_code
 from claimpath.functions.joins import sized
 from claimpath.operators.basket import basket_products
 from claimpath.operators.current import merge_claims
-from claimpath.operators.feed import DELIVERY_KEY, claims_dedup, load_lag_days
+from claimpath.operators.feed import DELIVERY_KEY, load_lag_days
 from claimpath.operators.tables import path_exists
 from claimpath.sources.schemas import CLAIMS_SCHEMA
 
@@ -60,25 +60,35 @@ def _append_new_deliveries(spark: SparkSession, table: str, columns: list[str]):
     """A ``foreachBatch`` sink that appends deliveries which ``table`` does not hold yet.
 
     Copies of a delivery share its load time, so only the batch's load months of
-    the table are read, however old they are.  A replayed batch replaces what
-    its own earlier attempt wrote.
+    the table are read, however old they are.  The batch and the keys stored before
+    meet in one shuffle, and the order that finds the copies is also the order of the
+    files.  A replayed batch replaces what its own earlier attempt wrote.
     """
     month = F.coalesce(F.date_format("load_ts", "yyyyMM").cast("int"), F.lit(0))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = claims_dedup(batch.select(*columns)).withColumn("load_month", month)
+        rows = batch.select(*columns, month.alias("load_month"), F.lit(False).alias("_stored"))
         if path_exists(spark, table):
-            months = [r[0] for r in new.select("load_month").distinct().collect()]
-            seen = (spark.read.schema(_stored(columns)).parquet(table)
-                    .where(F.col("load_month").isin(months) & (F.col("batch_id") != batch_id))
-                    .select(*[F.col(k).alias(f"_{k}") for k in DELIVERY_KEY]))
-            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DELIVERY_KEY]
-            new = new.join(seen, same[0] & same[1], "left_anti")
-        new.write.mode("overwrite").partitionBy("load_month").parquet(f"{table}/batch_id={batch_id}")
+            months = [r[0] for r in rows.select("load_month").distinct().collect()]
+            stored = (spark.read.schema(_stored(columns)).parquet(table)
+                      .where(F.col("load_month").isin(months) & (F.col("batch_id") != batch_id))
+                      .select(*DELIVERY_KEY, "load_month", F.lit(True).alias("_stored")))
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        _not_stored(rows).select(*columns, "load_month").write.mode("overwrite").partitionBy("load_month") \
+            .parquet(f"{table}/batch_id={batch_id}")
 
     return write
 
 
+def _not_stored(rows: DataFrame) -> DataFrame:
+    """One row for each delivery of which no copy is marked ``_stored``."""
+    key = ["load_month", *DELIVERY_KEY]
+    return (rows.repartition(*DELIVERY_KEY).groupBy(*key)
+            .agg(F.max("_stored").alias("_stored"), *[F.first(c).alias(c) for c in rows.columns
+                                                      if c not in (*key, "_stored")])
+            .where(~F.col("_stored")))
+
+
 def _stored(columns: list[str]) -> T.StructType:
     return T.StructType([CLAIMS_SCHEMA[c] for c in columns] + [
         T.StructField("batch_id", T.LongType()), T.StructField("load_month", T.IntegerType())])

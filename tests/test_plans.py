@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from claimpath.operators.journey import journey
 from claimpath.operators.studies import study_steps
 from claimpath.plans.study import study_config
-from claimpath.sources.tables import load_sources
+from claimpath.sources.tables import load_sources, read_table
+from claimpath.streaming import feed
 
 
 def formatted(df) -> str:
@@ -63,3 +66,15 @@ def test_written_journey_is_clustered_and_sorted(spark, sf001, scratch):
         keys = list(zip(part.patient_id, part.product_group))
         assert keys == sorted(keys)
     assert len(rows) == j.count()
+
+
+def sorts_and_shuffles(df) -> list[str]:
+    """Sorts and shuffles of a plan with one input, from its end to the input."""
+    tree = formatted(df).split("\n\n")[0]
+    return re.findall(r"\b(Sort|Exchange)\b", tree)
+
+
+def test_stream_batch_is_shuffled_and_sorted_once(spark, sf001):
+    rows = read_table(spark, sf001, "rx_claims").withColumns(
+        {"load_month": F.date_format("load_ts", "yyyyMM").cast("int"), "_stored": F.lit(False)})
+    assert sorts_and_shuffles(feed._not_stored(rows).sortWithinPartitions("load_month")) == ["Sort", "Exchange"]
