@@ -37,9 +37,9 @@ def ingest_by_load_month(spark: SparkSession, files: str, table_path: str) -> Da
     """
     rows = read_claims_checked(spark, files).withColumn(
         "load_month", month_start(F.to_date("load_ts")))
-    # No shuffle: the feed arrives in rough load order, so each task holds few
-    # months; sorting within tasks writes one file per month and task.
-    (rows.sortWithinPartitions("load_month")
+    # A month's file is written from sorted rows.  Ranges of load time keep what a task
+    # sorts small, whatever the size and order of the files, and give a month few files.
+    (rows.repartitionByRange("load_ts")
      .write.mode("append").option("maxRecordsPerFile", 5_000_000)
      .partitionBy("load_month").parquet(table_path))
     return read_ingested(spark, table_path)

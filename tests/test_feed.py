@@ -209,3 +209,13 @@ def test_sources_from_a_catalog_database(spark, scratch):
     assert named.payer_plans is None
     assert journey(named, CFG).count() == journey(src, CFG).count()
     spark.sql("DROP DATABASE claims_inputs CASCADE")
+
+
+def test_ingest_sorts_by_load_time_not_by_file(spark, scratch):
+    """Made-up claims: every file holds claims of every month, yet a month is written as one file."""
+    for number in range(4):
+        rows = [claim_row(10 * number + m, 1, "N1", dt.date(2018, 1, 1), "PD", "Y", None, None, None,
+                          dt.datetime(2018, m, 1 + number)) for m in (1, 2, 3)]
+        spark.createDataFrame(rows, CLAIMS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/files/part={number}")
+    table = ingest_by_load_month(spark, f"{scratch}/files/*", f"{scratch}/table")
+    assert table.count() == 12 and len(table.inputFiles()) == 3
