@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from claimpath.operators.feed import claims_dedup, claims_latest_version
 from claimpath.operators.journey import journey
 from claimpath.operators.studies import study_steps
 from claimpath.plans.study import study_config
@@ -74,6 +75,12 @@ def sorts_and_shuffles(df) -> list[str]:
     return re.findall(r"\b(Sort|Exchange)\b", tree)
 
 
+def test_whole_claims_are_sorted_only_after_their_shuffle(spark, sf001):
+    claims = read_table(spark, sf001, "rx_claims")
+    for versions in (claims_latest_version(claims), claims_dedup(claims)):
+        assert sorts_and_shuffles(versions) == ["Sort", "Exchange"]
+
+
 def test_stream_batch_is_shuffled_and_sorted_once(spark, sf001):
     rows = read_table(spark, sf001, "rx_claims").withColumns(
         {"load_month": F.date_format("load_ts", "yyyyMM").cast("int"), "_stored": F.lit(False)})
